@@ -1,39 +1,3 @@
--- Hourly pickup-zone demand over clean trips, in exact integer arithmetic.
--- Money and distance are whole cents; each mean is rounded half away from zero.
-WITH clean AS (
-  SELECT PULocationID AS zone_id,
-         date_trunc('hour', CAST(tpep_pickup_datetime AT TIME ZONE 'UTC' AS TIMESTAMP)) AS hour_start,
-         CAST(round(fare_amount * 100) AS HUGEINT) AS fare_c,
-         CAST(round(trip_distance * 100) AS HUGEINT) AS dist_c,
-         CAST(round(total_amount * 100) AS HUGEINT) AS total_c,
-         CAST(round(tip_amount * 100) AS HUGEINT) AS tip_c,
-         CAST(floor(epoch(tpep_dropoff_datetime)) - floor(epoch(tpep_pickup_datetime)) AS HUGEINT) AS secs
-  FROM trips
-  WHERE tpep_pickup_datetime >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
-    AND tpep_pickup_datetime < TIMESTAMPTZ '2025-01-01 00:00:00+00'
-    AND fare_amount > 0 AND fare_amount < 500 AND NOT isnan(fare_amount)
-    AND trip_distance > 0 AND trip_distance < 200 AND NOT isnan(trip_distance)
-    AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
-), pct AS (
-  SELECT *,
-         -- per-trip tip percentage in units of 1e-16, rounded half away from zero
-         sign(tip_c) * ((2 * abs(tip_c) * CAST(1000000000000000000 AS HUGEINT) + fare_c) // (2 * fare_c)) AS tip_q
-  FROM clean
-), g AS (
-  SELECT zone_id, hour_start, count(*) AS n,
-         sum(fare_c) AS fare_s, count(fare_c) AS fare_n,
-         sum(dist_c) AS dist_s, count(dist_c) AS dist_n,
-         sum(total_c) AS total_s,
-         sum(secs) AS secs_s, count(secs) AS secs_n,
-         sum(tip_q) AS tip_s, count(tip_q) AS tip_n
-  FROM pct GROUP BY ALL
-)
-SELECT zone_id,
-       hour_start AT TIME ZONE 'UTC' AS hour_start,
-       CAST(n AS BIGINT) AS trip_count,
-       CAST(sign(fare_s) * ((2 * abs(fare_s) + fare_n) // (2 * NULLIF(fare_n, 0))) AS DOUBLE) / 100 AS avg_fare,
-       CAST(sign(dist_s) * ((2 * abs(dist_s) + dist_n) // (2 * NULLIF(dist_n, 0))) AS DOUBLE) / 100 AS avg_distance,
-       CAST(sign(secs_s) * ((2 * abs(secs_s) * 100 + 60 * secs_n) // (120 * NULLIF(secs_n, 0))) AS DOUBLE) / 100 AS avg_duration_minutes,
-       CAST(total_s AS DOUBLE) / 100 AS total_revenue,
-       CAST(sign(tip_s) * ((2 * abs(tip_s) + tip_n * CAST(100000000000000 AS HUGEINT)) // (2 * NULLIF(tip_n, 0) * CAST(100000000000000 AS HUGEINT))) AS DOUBLE) / 100 AS avg_tip_percentage
-FROM g
+-- The hourly pickup-zone demand mart.
+SELECT zone_id, hour_start, trip_count, avg_fare, avg_distance, avg_duration_minutes, total_revenue, avg_tip_percentage
+FROM hourly

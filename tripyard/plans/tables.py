@@ -1,18 +1,27 @@
-"""Jobs over a folder of tables, one ``<name>.parquet`` per table.
+"""Jobs and reports over a folder of tables, one ``<name>.parquet`` per table.
 
 Each function takes a session and the folder and returns a DataFrame. Jobs that
 publish a dataset write a new snapshot under the session's output root (see
-``tripyard.session.output_root``) and return the snapshot read back.
+``tripyard.session.output_root``) and return that snapshot read back. Reports
+build the mart they need from the trips in the same lazy plan.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripyard.plans import jobs
+from tripyard.operators import insights, marts, reports
+from tripyard.operators.joins import materialize
+from tripyard.plans import jobs, pages
 from tripyard.session import output_root, prepare_session
+from tripyard.sources.text import read_text_lines
 from tripyard.sources.trips import scan_trips
 
+# The report range used by the dashboard queries: the whole of 2024.
+YEAR_FROM = "2024-01-01"
+YEAR_TO = "2024-12-31"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -22,10 +31,33 @@ def dataset_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/tripyard/{name}"
 
 
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return prepare_session(spark).read.parquet(table_path(tables_dir, name))
+
+
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_trips(prepare_session(spark), table_path(tables_dir, "trips"))
 
 
+def zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "zones")
+
+
+def trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "trip_lines").select("file_name", "line_no", "line")
+
+
+def hourly_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.hourly_zone_demand(trips(spark, tables_dir))
+
+
+def daily_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.daily_summary(trips(spark, tables_dir))
+
+
+# Batch jobs -----------------------------------------------------------------
+
+
 def hourly_zone_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly zone demand mart, published and read back."""
     prepare_session(spark)
@@ -33,3 +65,177 @@ def hourly_zone_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, table_path(tables_dir, "trips"), dataset_path(spark, "hourly_zone_demand")
     )
     return spark.read.parquet(snap.path)
+
+
+def daily_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue and payment-mix mart, published and read back."""
+    prepare_session(spark)
+    snap = jobs.daily_summary_job(
+        spark, table_path(tables_dir, "trips"), dataset_path(spark, "daily_summary")
+    )
+    return spark.read.parquet(snap.path)
+
+
+def fare_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare-model features as Snappy Parquet, published and read back."""
+    prepare_session(spark)
+    snap = jobs.fare_features_job(
+        spark, table_path(tables_dir, "trips"), dataset_path(spark, "fare_features")
+    )
+    return spark.read.parquet(snap.path)
+
+
+def route_avg_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean fare and trip count per directed route over clean trips."""
+    return marts.zone_pair_avg_fare(trips(spark, tables_dir))
+
+
+def zone_hour_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone-hour statistics from the exported CSV lines, published and read back."""
+    snap = jobs.zone_hour_stats_job(trip_lines(spark, tables_dir), dataset_path(spark, "zone_hour_stats"))
+    return spark.read.parquet(snap.path)
+
+
+def payment_fare_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment-code statistics from the exported CSV lines, published and read back."""
+    snap = jobs.payment_fare_stats_job(
+        trip_lines(spark, tables_dir), dataset_path(spark, "payment_fare_stats")
+    )
+    return spark.read.parquet(snap.path)
+
+
+def zone_hour_stats_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone-hour statistics from typed trip rows."""
+    return marts.zone_hour_stats(trips(spark, tables_dir))
+
+
+def payment_fare_stats_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment-code statistics from typed trip rows."""
+    return marts.payment_fare_stats(trips(spark, tables_dir))
+
+
+# Reports over the marts -------------------------------------------------------
+
+
+def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.date_bounds(hourly_mart(spark, tables_dir))
+
+
+def trailing_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.trailing_range(hourly_mart(spark, tables_dir), days=7)
+
+
+def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.trip_summary(hourly_mart(spark, tables_dir), YEAR_FROM, YEAR_TO)
+
+
+def zone_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.zone_hour_profile(
+        hourly_mart(spark, tables_dir), zones(spark, tables_dir), YEAR_FROM, YEAR_TO
+    )
+
+
+def payment_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.payment_breakdown(daily_mart(spark, tables_dir), YEAR_FROM, YEAR_TO)
+
+
+def tip_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.tip_by_hour(hourly_mart(spark, tables_dir), YEAR_FROM, YEAR_TO)
+
+
+def fare_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.fare_distribution(hourly_mart(spark, tables_dir), YEAR_FROM, YEAR_TO, 5)
+
+
+def fare_bins_capped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.fare_bins_capped(fare_distribution(spark, tables_dir), 10, 100)
+
+
+def zone_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.zone_peak_hours(zone_hour_profile(spark, tables_dir), 5)
+
+
+def demand_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.demand_heatmap(zone_hour_profile(spark, tables_dir), 20)
+
+
+def payment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.payment_share(payment_breakdown(spark, tables_dir))
+
+
+def tip_vs_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.tip_vs_average(tip_by_hour(spark, tables_dir))
+
+
+def hourly_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.hourly_trips(
+        hourly_mart(spark, tables_dir), "2024-03-01", "2024-03-31", zone_id=161, hour_from=7, hour_to=9
+    )
+
+
+def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_revenue(daily_mart(spark, tables_dir), YEAR_FROM, YEAR_TO)
+
+
+def top_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_zones(
+        hourly_mart(spark, tables_dir), zones(spark, tables_dir), YEAR_FROM, YEAR_TO, 10
+    )
+
+
+def peak_fare_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.peak_fare_bin(fare_bins_capped(spark, tables_dir))
+
+
+def peak_tip_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.peak_tip_hour(tip_by_hour(spark, tables_dir))
+
+
+def payment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.payment_labels(trips(spark, tables_dir))
+
+
+def overview_kpis(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Headline of the trailing ``days`` of data: range, KPIs and cash and card shares.
+
+    The marts are computed once each. The range (two dates) and the two shares
+    are fetched as scalars, so the KPI query filters with literals that reach
+    the scan and no join is needed to put the pieces in one row.
+    """
+    hourly = materialize(hourly_mart(spark, tables_dir))
+    daily = materialize(daily_mart(spark, tables_dir))
+    date_from, date_to = reports.range_values(reports.trailing_range(hourly, days))
+    if date_from is None:
+        kpis = reports.trip_summary(hourly.limit(0), "1970-01-01", "1970-01-01")
+        shares = {"cash": 0.0, "credit_card": 0.0}
+    else:
+        kpis = reports.trip_summary(hourly, date_from, date_to)
+        share_rows = insights.payment_share(reports.payment_breakdown(daily, date_from, date_to))
+        shares = {r["payment_type"]: r["pct"] for r in share_rows.collect()}
+    return kpis.select(
+        F.lit(date_from).cast("date").alias("date_from"),
+        F.lit(date_to).cast("date").alias("date_to"),
+        "*",
+        F.lit(shares["cash"]).cast("double").alias("cash_pct"),
+        F.lit(shares["credit_card"]).cast("double").alias("credit_pct"),
+    )
+
+
+def zone_analytics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone page for 2024: hour profile, peak hours and heatmap."""
+    return pages.as_page(
+        pages.zone_analytics_page(
+            hourly_mart(spark, tables_dir), zones(spark, tables_dir), YEAR_FROM, YEAR_TO
+        )
+    )
+
+
+def fare_insights_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fare page for 2024: histogram, bins, peak bin, tips by hour and peak tip hour."""
+    return pages.as_page(pages.fare_insights_page(hourly_mart(spark, tables_dir), YEAR_FROM, YEAR_TO))
+
+
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw CSV text files as lines, for the text jobs run on exported files."""
+    return read_text_lines(prepare_session(spark), path)
+
