@@ -106,4 +106,35 @@ breakdown AS (
          CAST(coalesce((2 * sum(CAST(total_trips AS HUGEINT) * CAST(round(credit_payment_pct * 100) AS HUGEINT)) + 10000) // 20000, 0) AS BIGINT),
          coalesce(CAST(sum(CAST(round(total_revenue * 100) AS HUGEINT) * CAST(round(credit_payment_pct * 100) AS HUGEINT)) AS DOUBLE) / 1000000, 0.0)
   FROM daily_2024
+),
+text_lines AS (
+  SELECT file_name, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM trip_lines
+),
+text_fields AS (
+  SELECT file_name, line_no,
+         list_transform(string_split(t, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f
+  FROM text_lines
+  WHERE t <> '' AND NOT starts_with(t, 'VendorID') AND NOT starts_with(t, 'vendorid')
+),
+text_parsed AS (
+  SELECT *,
+         replace(f[2], ' ', 'T') AS pickup_t,
+         coalesce(length(replace(f[2], ' ', 'T')) >= 13, false) AS hour_ok,
+         coalesce(regexp_full_match(f[5], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'), false) AS dist_ok,
+         coalesce(regexp_full_match(f[11], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'), false) AS fare_ok,
+         coalesce(regexp_full_match(f[14], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'), false) AS tip_ok,
+         coalesce(f[8] = '' OR regexp_full_match(f[8], '[+-]?[0-9]+'), false) AS zone_ok,
+         coalesce(f[10] = '' OR regexp_full_match(f[10], '[+-]?[0-9]+'), false) AS pay_ok
+  FROM text_fields
+),
+text_values AS (
+  SELECT *,
+         CASE WHEN dist_ok THEN CAST(CAST(f[5] AS DECIMAL(20,6)) * 1000000 AS HUGEINT) END AS dist_u,
+         CASE WHEN fare_ok THEN CAST(CAST(f[11] AS DECIMAL(20,6)) * 1000000 AS HUGEINT) END AS fare_u,
+         CASE WHEN tip_ok THEN CAST(CAST(f[14] AS DECIMAL(20,6)) * 1000000 AS HUGEINT) END AS tip_u,
+         CASE WHEN f[8] <> '' AND zone_ok THEN CAST(f[8] AS INTEGER) END AS zone_v,
+         CASE WHEN f[10] <> '' AND pay_ok THEN CAST(f[10] AS BIGINT) END AS pay_v,
+         hour_ok AND fare_ok AND dist_ok AND zone_ok AS zone_parsed,
+         fare_ok AND tip_ok AND pay_ok AS pay_parsed
+  FROM text_parsed
 )

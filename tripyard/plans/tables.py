@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators import insights, marts, reports
+from tripyard.operators import insights, marts, quality, quantiles, reports
 from tripyard.operators.joins import materialize
 from tripyard.plans import jobs, pages
 from tripyard.session import output_root, prepare_session
+from tripyard.sources import export
+from tripyard.sources import zones as zone_source
 from tripyard.sources.text import read_text_lines
 from tripyard.sources.trips import scan_trips
 
@@ -239,3 +241,45 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw CSV text files as lines, for the text jobs run on exported files."""
     return read_text_lines(prepare_session(spark), path)
 
+
+
+# Text statistics and data quality ---------------------------------------------
+
+
+def count_bad_text_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.count_bad_text_rows(trip_lines(spark, tables_dir))
+
+
+def event_key_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_event_keys(read_table(spark, tables_dir, "trip_events"))
+
+
+def validate_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation report of the listed monthly files (the job form raises on failures)."""
+    return quality.validate_trip_files(
+        read_table(spark, tables_dir, "trip_files"), trips(spark, tables_dir)
+    )
+
+
+def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_constraints(
+        zones(spark, tables_dir), hourly_mart(spark, tables_dir), daily_mart(spark, tables_dir)
+    )
+
+
+def load_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replaces the zone dimension from the zone source and returns it read back."""
+    snap = zone_source.load_zones(
+        prepare_session(spark), table_path(tables_dir, "zones"), dataset_path(spark, "zones")
+    )
+    return spark.read.parquet(snap.path)
+
+
+def zone_fare_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quantiles.zone_fare_quantiles(trips(spark, tables_dir))
+
+
+def export_trips_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports all trip rows as headed CSV (at most four files) and reads them back."""
+    snap = export.export_csv(trips(spark, tables_dir), dataset_path(spark, "trips_csv"), files=4)
+    return export.read_exported(spark, snap.path)

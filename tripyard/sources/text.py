@@ -75,34 +75,50 @@ def key_or_fail(c: Column, type_: str) -> tuple[Column, Column]:
     return val, ok & ((c == "") | val.isNotNull())
 
 
-def parse_zone_hour_fields(split: DataFrame) -> DataFrame:
-    """Fields of the zone-hour profile: ``zone_id, hour, fare, distance, parsed``."""
+def zone_hour_columns() -> dict[str, Column]:
+    """Expressions of the zone-hour profile over ``fields``.
+
+    ``zone_id``, ``hour`` (pickup text with spaces turned to ``T``, first 13
+    characters), ``fare``, ``distance`` and ``parsed`` (all required fields are
+    present and well formed).
+    """
     pickup = F.regexp_replace(field(PICKUP_FIELD), " ", "T")
     hour_ok = pickup.isNotNull() & (F.length(pickup) >= 13)
     fare, fare_ok = number_or_fail(field(FARE_FIELD))
     dist, dist_ok = number_or_fail(field(DISTANCE_FIELD))
     zone, zone_ok = key_or_fail(field(ZONE_FIELD), "int")
-    parsed = F.coalesce(hour_ok & fare_ok & dist_ok & zone_ok, F.lit(False))
-    return split.select(
-        *[c for c in split.columns if c != "fields"],
-        zone.alias("zone_id"),
-        F.substring(pickup, 1, 13).alias("hour"),
-        fare.alias("fare"),
-        dist.alias("distance"),
-        parsed.alias("parsed"),
-    )
+    return {
+        "zone_id": zone,
+        "hour": F.substring(pickup, 1, 13),
+        "fare": fare,
+        "distance": dist,
+        "parsed": F.coalesce(hour_ok & fare_ok & dist_ok & zone_ok, F.lit(False)),
+    }
 
 
-def parse_payment_fields(split: DataFrame) -> DataFrame:
-    """Fields of the payment profile: ``payment_type, fare, tip, parsed``."""
+def payment_columns() -> dict[str, Column]:
+    """Expressions of the payment profile over ``fields``: ``payment_type, fare, tip, parsed``."""
     fare, fare_ok = number_or_fail(field(FARE_FIELD))
     tip, tip_ok = number_or_fail(field(TIP_FIELD))
     pay, pay_ok = key_or_fail(field(PAYMENT_FIELD), "bigint")
-    parsed = F.coalesce(fare_ok & tip_ok & pay_ok, F.lit(False))
-    return split.select(
-        *[c for c in split.columns if c != "fields"],
-        pay.alias("payment_type"),
-        fare.alias("fare"),
-        tip.alias("tip"),
-        parsed.alias("parsed"),
-    )
+    return {
+        "payment_type": pay,
+        "fare": fare,
+        "tip": tip,
+        "parsed": F.coalesce(fare_ok & tip_ok & pay_ok, F.lit(False)),
+    }
+
+
+def _with(split: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    keep = [c for c in split.columns if c != "fields"]
+    return split.select(*keep, *[v.alias(k) for k, v in cols.items()])
+
+
+def parse_zone_hour_fields(split: DataFrame) -> DataFrame:
+    """Split lines with the zone-hour profile's fields."""
+    return _with(split, zone_hour_columns())
+
+
+def parse_payment_fields(split: DataFrame) -> DataFrame:
+    """Split lines with the payment profile's fields."""
+    return _with(split, payment_columns())
