@@ -48,15 +48,15 @@ def hour_text(ts: Column | str) -> Column:
     return F.date_format(col_(ts), "yyyy-MM-dd'T'HH")
 
 
+# Accepted pickup texts: 'YYYY-MM-DD HH:MM:SS', or ISO 8601 with 'T' and an
+# optional fraction of a second.
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)$"
+
+
 def parse_event_time(text: Column | str) -> Column:
-    """Pickup text as a UTC timestamp.
+    """Pickup text as a UTC timestamp; ``None``, null and other text give null.
 
-    Accepts ``YYYY-MM-DD HH:MM:SS`` and ISO 8601 with ``T`` and an optional
-    fraction (and an optional trailing ``Z``). ``None``, null and other text give
-    null; nothing raises.
+    Nothing raises: impossible dates such as month 13 also give null.
     """
-    t = F.trim(col_(text))
-    return F.coalesce(
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S][XXX][X]")),
-    )
+    t = col_(text)
+    return F.when(t.rlike(EVENT_TIME_PATTERN), t).try_cast("timestamp")

@@ -137,4 +137,56 @@ text_values AS (
          hour_ok AND fare_ok AND dist_ok AND zone_ok AS zone_parsed,
          fare_ok AND tip_ok AND pay_ok AS pay_parsed
   FROM text_parsed
+),
+event_values AS (
+  SELECT "partition", "offset",
+         CASE WHEN coalesce(try(json_type(try(decode(value))) = 'OBJECT'), false) THEN decode(value) END AS v
+  FROM trip_events
+),
+decoded AS (
+  SELECT "partition", "offset",
+         CASE WHEN json_type(v, '$.VendorID') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(v, '$.VendorID') AS INTEGER) END AS VendorID,
+         CASE WHEN json_type(v, '$.tpep_pickup_datetime') = 'VARCHAR' THEN json_extract_string(v, '$.tpep_pickup_datetime') END AS tpep_pickup_datetime,
+         CASE WHEN json_type(v, '$.tpep_dropoff_datetime') = 'VARCHAR' THEN json_extract_string(v, '$.tpep_dropoff_datetime') END AS tpep_dropoff_datetime,
+         CASE WHEN json_type(v, '$.passenger_count') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(v, '$.passenger_count') AS INTEGER) END AS passenger_count,
+         CASE WHEN json_type(v, '$.trip_distance') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(json_extract(v, '$.trip_distance') AS DOUBLE) END AS trip_distance,
+         CASE WHEN json_type(v, '$.PULocationID') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(v, '$.PULocationID') AS INTEGER) END AS PULocationID,
+         CASE WHEN json_type(v, '$.DOLocationID') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(v, '$.DOLocationID') AS INTEGER) END AS DOLocationID,
+         CASE WHEN json_type(v, '$.payment_type') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(v, '$.payment_type') AS INTEGER) END AS payment_type,
+         CASE WHEN json_type(v, '$.fare_amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(json_extract(v, '$.fare_amount') AS DOUBLE) END AS fare_amount,
+         CASE WHEN json_type(v, '$.tip_amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(json_extract(v, '$.tip_amount') AS DOUBLE) END AS tip_amount,
+         CASE WHEN json_type(v, '$.total_amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(json_extract(v, '$.total_amount') AS DOUBLE) END AS total_amount
+  FROM event_values
+),
+decoded_events AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(tpep_pickup_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)')
+              THEN try_cast(replace(tpep_pickup_datetime, 'T', ' ') AS TIMESTAMP) END AS event_utc
+  FROM decoded
+  WHERE fare_amount > 0
+),
+windowed AS (
+  SELECT PULocationID AS zone_id,
+         time_bucket(INTERVAL 5 MINUTE, event_utc) - INTERVAL 5 MINUTE * k AS window_start_utc,
+         fare_amount
+  FROM decoded_events, range(3) AS r(k)
+  WHERE event_utc IS NOT NULL
+),
+sliding AS (
+  SELECT zone_id,
+         window_start_utc AT TIME ZONE 'UTC' AS window_start,
+         (window_start_utc + INTERVAL 15 MINUTE) AT TIME ZONE 'UTC' AS window_end,
+         window_start_utc,
+         CAST(count(*) AS BIGINT) AS trip_count,
+         CAST(sign(sum(CAST(round(fare_amount * 100) AS HUGEINT))) * ((2 * abs(sum(CAST(round(fare_amount * 100) AS HUGEINT))) + count(*)) // (2 * count(*))) AS DOUBLE) / 100 AS avg_fare
+  FROM windowed GROUP BY zone_id, window_start_utc
+),
+live_rows AS (
+  SELECT zone_id, window_start, window_end, window_start_utc, trip_count, avg_fare FROM sliding WHERE zone_id IS NOT NULL
+),
+live_recent AS (
+  SELECT l.zone_id, l.window_start, l.window_end, l.trip_count, l.avg_fare, z.zone_name, z.borough
+  FROM live_rows l LEFT JOIN zones z ON z.location_id = l.zone_id
+  WHERE l.window_start_utc >= (SELECT max(window_start_utc) FROM live_rows) - INTERVAL 1 HOUR
+  ORDER BY l.window_start DESC, l.zone_id LIMIT 500
 )

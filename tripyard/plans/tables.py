@@ -18,7 +18,10 @@ from tripyard.session import output_root, prepare_session
 from tripyard.sources import export
 from tripyard.sources import zones as zone_source
 from tripyard.sources.text import read_text_lines
+from tripyard.sources.store import new_run_id
 from tripyard.sources.trips import scan_trips
+from tripyard.streaming import events, live
+from tripyard.streaming import publish as publish_events
 
 # The report range used by the dashboard queries: the whole of 2024.
 YEAR_FROM = "2024-01-01"
@@ -283,3 +286,65 @@ def export_trips_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports all trip rows as headed CSV (at most four files) and reads them back."""
     snap = export.export_csv(trips(spark, tables_dir), dataset_path(spark, "trips_csv"), files=4)
     return export.read_exported(spark, snap.path)
+
+
+# Trip events and the live stream ----------------------------------------------
+
+
+def trip_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "trip_events")
+
+
+def publish_trip_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encodes every trip as a keyed JSON event, publishes them and reads them back.
+
+    Without a message broker the topic is a snapshot folder of ``key, value``
+    messages; with one, ``tripyard.streaming.publish.publish_events`` writes to it.
+    """
+    snap = publish_events.publish_events(
+        events.encode_events(trips(spark, tables_dir)), dataset_path(spark, "trip_topic")
+    )
+    return spark.read.parquet(snap.path).select("key", "value")
+
+
+def decode_trip_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.decode_events(trip_events(spark, tables_dir))
+
+
+def sliding_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.sliding_zone_demand(decode_trip_events(spark, tables_dir))
+
+
+def _run_live(spark: SparkSession, tables_dir: str, mode: str) -> str:
+    """Runs the live stream over the raw messages until they are consumed.
+
+    Each call uses a fresh checkpoint and table, so the whole topic arrives as
+    one micro-batch. Returns the live table's location.
+    """
+    prepare_session(spark)
+    run = new_run_id()
+    base = dataset_path(spark, f"live_{mode}/run={run}")
+    raw = live.read_event_stream(
+        spark, tables_dir, fmt="parquet", options={"pathGlobFilter": "trip_events.parquet"}
+    )
+    q = live.run_live_demand(raw, f"{base}/table", f"{base}/checkpoint", mode=mode, available_now=True)
+    q.awaitTermination()
+    return f"{base}/table"
+
+
+def live_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live table (upsert mode) after the stream consumed all messages."""
+    return live.read_live_table(spark, _run_live(spark, tables_dir, "upsert"), "upsert")
+
+
+def live_zone_demand_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live table in replace mode: only the last micro-batch's changed windows."""
+    return live.read_live_table(spark, _run_live(spark, tables_dir, "replace"), "replace")
+
+
+def live_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return live.live_demand(live_zone_demand(spark, tables_dir), zones(spark, tables_dir))
+
+
+def live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return live.live_feed(live_zone_demand(spark, tables_dir), zones(spark, tables_dir))
