@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tripyard.operators import insights, marts, quality, quantiles, reports
 from tripyard.operators.joins import materialize
-from tripyard.plans import jobs, pages
+from tripyard.plans import ingest, jobs, pages
 from tripyard.session import output_root, prepare_session
-from tripyard.sources import export
+from tripyard.sources import export, landing
 from tripyard.sources import zones as zone_source
 from tripyard.sources.text import read_text_lines
 from tripyard.sources.store import new_run_id
@@ -348,3 +348,53 @@ def live_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.live_feed(live_zone_demand(spark, tables_dir), zones(spark, tables_dir))
+
+
+# Landing, ingest and refresh ---------------------------------------------------
+
+
+def land_monthly_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands all trip rows partitioned by file-name type, year and month; reads them back."""
+    snap = landing.land_monthly(trips(spark, tables_dir), dataset_path(spark, "landed_monthly"))
+    return landing.read_landed_run(spark, snap.path)
+
+
+def _landing_area(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """A fresh landing area whose manifest starts as the given landing log."""
+    base = dataset_path(spark, f"landing/run={new_run_id()}")
+    manifest = f"{base}/_manifest"
+    read_table(spark, tables_dir, "landing_log").select(
+        "file_name", "size_bytes", "landed_at", "target_path"
+    ).write.mode("append").parquet(manifest)
+    return f"{base}/raw", manifest
+
+
+def land_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One idempotent landing run against the landing log; the action per listed file."""
+    root, manifest = _landing_area(spark, tables_dir)
+    return landing.land_incremental(
+        spark, read_table(spark, tables_dir, "trip_files"), trips(spark, tables_dir), root, manifest
+    )
+
+
+def ingest_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate-then-land status per listed file (rejections are reported, not raised)."""
+    root, manifest = _landing_area(spark, tables_dir)
+    return ingest.ingest_validated(
+        spark,
+        read_table(spark, tables_dir, "trip_files"),
+        trips(spark, tables_dir),
+        root,
+        manifest,
+        fail_on_reject=False,
+    )
+
+
+def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuilds and checks the three marts; returns the check rows."""
+    out = ingest.MartLocations(
+        dataset_path(spark, "zone_hour_stats_typed"),
+        dataset_path(spark, "hourly_zone_demand"),
+        dataset_path(spark, "daily_summary"),
+    )
+    return ingest.refresh_marts(trips(spark, tables_dir), out)
