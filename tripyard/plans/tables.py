@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators import insights, marts, quality, quantiles, reports
+from tripyard.operators import insights, marts, model, quality, quantiles, reports
+from tripyard.operators.features import fare_features
 from tripyard.operators.joins import materialize
 from tripyard.plans import ingest, jobs, pages
 from tripyard.session import output_root, prepare_session
@@ -398,3 +399,14 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
         dataset_path(spark, "daily_summary"),
     )
     return ingest.refresh_marts(trips(spark, tables_dir), out)
+
+
+# Fare model ----------------------------------------------------------------------
+
+
+def fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains on feature rows before December 2024 and predicts the December rows."""
+    features = materialize(fare_features(trips(spark, tables_dir)))
+    train, test = model.split_by_time(features, "2024-12-01", "2025-01-01")
+    fitted = model.train_fare_model(train)
+    return model.predict_fares(fitted, test)
