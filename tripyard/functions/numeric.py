@@ -30,6 +30,28 @@ def amount(c: Column | str) -> Column:
     return F.when(is_finite(c), c).try_cast(AMOUNT_TYPE)
 
 
+def cents(c: Column | str, scale: int = 100) -> Column:
+    """A two-decimal double as whole cents (``long``); NaN, infinity and overflow become null.
+
+    Summing cents as longs is exact and stays in generated code, unlike wide
+    decimal sums.
+    """
+    c = col_(c)
+    return F.when(is_finite(c), F.round(c * scale)).try_cast("bigint")
+
+
+def mean_of_cents(cents_col: Column, places: int, scale: int = 100) -> Column:
+    """Exact mean of a cents column in units, rounded half-up to ``places``, as double."""
+    total = F.sum(cents_col).cast("decimal(20,0)")
+    n = (F.count(cents_col) * F.lit(scale)).cast("decimal(22,0)")
+    return F.round(F.try_divide(total, n), places).cast("double")
+
+
+def sum_of_cents(cents_col: Column, scale: int = 100) -> Column:
+    """Exact sum of a cents column in units, as double."""
+    return (F.sum(cents_col).cast("decimal(20,0)") / F.lit(scale)).cast("double")
+
+
 def exact_mean(dec: Column, places: int) -> Column:
     """Mean of a decimal column, rounded half-up to ``places``, as double.
 

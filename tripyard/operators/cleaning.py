@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.dates import day_start, duration_seconds
 from tripyard.functions.labels import payment_label, payment_slug
-from tripyard.functions.numeric import amount
+from tripyard.functions.numeric import cents
 from tripyard.schema import (
     DISTANCE,
     DROPOFF,
@@ -66,14 +66,18 @@ def trip_metrics(trips: DataFrame) -> DataFrame:
     fare is positive; ``is_credit`` and ``is_cash`` flags (null code counts as
     neither).
     """
-    fare = amount(F.col(FARE))
+    fare = cents(FARE)
     return trips.withColumns(
         {
             "hour_start": F.date_trunc("hour", F.col(PICKUP)),
             "trip_date": F.to_date(F.col(PICKUP)),
             "duration_seconds": duration_seconds(PICKUP, DROPOFF),
             "tip_pct": F.when(
-                fare > 0, F.try_divide(amount(F.col(TIP)) * F.lit(100).cast("decimal(3,0)"), fare)
+                fare > 0,
+                F.try_divide(
+                    cents(TIP).cast("decimal(18,0)") * F.lit(100).cast("decimal(3,0)"),
+                    fare.cast("decimal(18,0)"),
+                ),
             ),
             "is_credit": F.coalesce(F.col(PAYMENT) == 1, F.lit(False)),
             "is_cash": F.coalesce(F.col(PAYMENT) == 2, F.lit(False)),

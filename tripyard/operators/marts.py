@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.dates import hour_text
-from tripyard.functions.numeric import amount, exact_mean, exact_sum, is_finite
+from tripyard.functions.numeric import cents, exact_mean, is_finite, mean_of_cents, sum_of_cents
 from tripyard.operators.cleaning import clean_trips, trip_metrics
 from tripyard.schema import (
     DISTANCE,
@@ -65,8 +65,8 @@ def hourly_zone_demand(trips: DataFrame, cleaned: bool = False) -> DataFrame:
         t.groupBy(F.col(PICKUP_ZONE).alias("zone_id"), "hour_start")
         .agg(
             F.count(F.lit(1)).alias("trip_count"),
-            exact_mean(amount(FARE), 2).alias("avg_fare"),
-            exact_mean(amount(DISTANCE), 2).alias("avg_distance"),
+            mean_of_cents(cents(FARE), 2).alias("avg_fare"),
+            mean_of_cents(cents(DISTANCE), 2).alias("avg_distance"),
             F.round(
                 F.try_divide(
                     F.sum(secs).cast("decimal(20,0)"),
@@ -76,7 +76,7 @@ def hourly_zone_demand(trips: DataFrame, cleaned: bool = False) -> DataFrame:
             )
             .cast("double")
             .alias("avg_duration_minutes"),
-            exact_sum(amount(TOTAL)).alias("total_revenue"),
+            sum_of_cents(cents(TOTAL)).alias("total_revenue"),
             exact_mean(F.col("tip_pct"), 2).alias("avg_tip_percentage"),
         )
         .select(*HOURLY_COLUMNS)
@@ -97,9 +97,9 @@ def daily_summary(trips: DataFrame, cleaned: bool = False) -> DataFrame:
         t.groupBy("trip_date")
         .agg(
             n.alias("total_trips"),
-            exact_sum(amount(TOTAL)).alias("total_revenue"),
-            exact_mean(amount(FARE), 2).alias("avg_fare"),
-            exact_mean(amount(DISTANCE), 2).alias("avg_trip_distance"),
+            sum_of_cents(cents(TOTAL)).alias("total_revenue"),
+            mean_of_cents(cents(FARE), 2).alias("avg_fare"),
+            mean_of_cents(cents(DISTANCE), 2).alias("avg_trip_distance"),
             F.round(
                 F.try_divide(F.count_if("is_cash").cast("decimal(20,0)") * 100, n.cast("decimal(20,0)")), 2
             )
@@ -110,7 +110,7 @@ def daily_summary(trips: DataFrame, cleaned: bool = False) -> DataFrame:
             )
             .cast("double")
             .alias("credit_payment_pct"),
-            exact_mean(F.col(PASSENGERS).cast("decimal(20,0)"), 2).alias("avg_passenger_count"),
+            mean_of_cents(F.col(PASSENGERS), 2, scale=1).alias("avg_passenger_count"),
         )
         .select(*DAILY_COLUMNS)
     )
@@ -149,8 +149,8 @@ def zone_hour_stats(trips: DataFrame) -> DataFrame:
         F.col(PICKUP_ZONE).alias("zone_id"), hour_text(PICKUP).alias("hour")
     ).agg(
         F.count(F.lit(1)).alias("trip_count"),
-        _round4(F.try_divide(F.sum(amount(FARE)), F.count(F.lit(1)))).alias("avg_fare"),
-        _round4(F.try_divide(F.sum(amount(DISTANCE)), F.count(F.lit(1)))).alias("avg_distance"),
+        mean_of_cents(cents(FARE), 4).alias("avg_fare"),
+        mean_of_cents(cents(DISTANCE), 4).alias("avg_distance"),
     )
 
 
@@ -163,8 +163,8 @@ def payment_fare_stats(trips: DataFrame) -> DataFrame:
     kept = trips.where((F.col(FARE) > 0) & is_finite(FARE) & is_finite(TIP))
     return kept.groupBy(F.col(PAYMENT).alias("payment_type")).agg(
         F.count(F.lit(1)).alias("trip_count"),
-        _round4(F.try_divide(F.sum(amount(FARE)), F.count(F.lit(1)))).alias("avg_fare"),
-        _round4(F.try_divide(F.sum(amount(TIP)), F.count(F.lit(1)))).alias("avg_tip"),
+        mean_of_cents(cents(FARE), 4).alias("avg_fare"),
+        mean_of_cents(cents(TIP), 4).alias("avg_tip"),
     )
 
 

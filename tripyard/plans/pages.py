@@ -14,13 +14,14 @@ from tripyard.operators import insights, reports
 from tripyard.operators.joins import materialize
 
 
-def _section(name: str, df: DataFrame, order: list) -> DataFrame:
+def _section(name: str, df: DataFrame, order: list[str]) -> DataFrame:
     """One section in page form; the row number follows the display order.
 
     Sections are bounded report outputs (at most zones x 24 rows), so numbering
     them with one ordered window is cheap.
     """
-    rn = F.row_number().over(Window.orderBy(*order))
+    keys = [F.col(c[1:]).desc() if c.startswith("-") else F.col(c) for c in order]
+    rn = F.row_number().over(Window.orderBy(*keys))
     return df.select(
         F.lit(name).alias("section"),
         rn.alias("row_no"),
@@ -60,10 +61,10 @@ def fare_insights_page(hourly: DataFrame, date_from, date_to, bucket_size: int =
     }
 
 
-# Display order of each section's rows.
+# Display order of each section's rows; a leading "-" sorts descending.
 SECTION_ORDER = {
     "profile": ["zone_id", "hour"],
-    "peak_hours": [F.col("peak_value").desc(), "zone_id"],
+    "peak_hours": ["-peak_value", "zone_id"],
     "heatmap": ["zone_id", "hour"],
     "fare_distribution": ["fare_bucket"],
     "fare_bins": ["bin"],

@@ -17,6 +17,8 @@ def scan_trips(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     paths = [path] if isinstance(path, str) else list(path)
     df = spark.read.schema(TRIP_TABLE_SCHEMA).parquet(*paths)
-    return df.withColumn(
-        SOURCE_FILE, F.coalesce(F.col(SOURCE_FILE), F.col("_metadata.file_name"))
-    )
+    # Only the footer schema is read here. Tables with the column keep their own
+    # value and the scan never touches file metadata.
+    if SOURCE_FILE in spark.read.parquet(*paths).columns:
+        return df
+    return df.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
