@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.schema import TRIP_TABLE_SCHEMA
 from tripyard.sources.store import Published, publish
 
-# Timestamps keep microseconds and their UTC offset in the text.
+# Timestamps keep microseconds and their UTC offset in the text; blanks around
+# values are data (file and zone names can end in one), so nothing is trimmed.
 CSV_OPTIONS = {
     "header": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
