@@ -158,3 +158,29 @@ def test_encoded_events_round_trip(spark):
     raw = spark.createDataFrame([(o["key"].encode(), o["value"].encode(), "t", 0, i, dt.datetime(2024, 6, 3), 0) for i, o in enumerate(out)], RAW_EVENT_SCHEMA)
     back = sorted(rows(events.decode_events(raw)), key=lambda r: r["offset"])
     assert back[1]["event_time"] == dt.datetime(2024, 6, 3, 9, 0) and back[1]["fare_amount"] == 10.0
+
+
+def test_feed_is_recomputed_after_each_batch(spark):
+    base = tempfile.mkdtemp(prefix="live-")
+    src = os.path.join(base, "src")
+    os.makedirs(src)
+    write_batches(spark, src, BATCHES)
+    zones = spark.createDataFrame([(1, "B", "Alpha", "Core Zone")], "location_id int, borough string, zone_name string, service_zone string")
+    raw = live.read_event_stream(spark, src, fmt="parquet", options={"maxFilesPerTrigger": "1", "pathGlobFilter": "*.parquet"})
+    feed_dir = os.path.join(base, "feed")
+    q = live.run_live_demand(raw, os.path.join(base, "table"), os.path.join(base, "ckpt"), available_now=True,
+                             feed_target=feed_dir, zones=zones)
+    q.awaitTermination()
+    feeds = sorted(rows(spark.read.parquet(feed_dir)), key=lambda r: r["batch_id"])
+    assert [r["batch_id"] for r in feeds] == [0, 1, 2, 3]
+    last = json.loads(feeds[-1]["feed"])
+    assert [(x["zone_id"], x["window_start"][11:16]) for x in last] == [(2, "08:30"), (2, "08:25"), (2, "08:20")]
+
+
+def test_capped_publish_takes_the_earliest_pickups(spark):
+    from helpers import trip, trips_df
+    from tripyard.streaming.publish import publish_events
+    t = trips_df(spark, [trip(f"2024-06-0{d} 08:00:00", None, PULocationID=d) for d in (5, 3, 4, 1, 2)])
+    snap = publish_events(t, tempfile.mkdtemp(prefix="topic-"), max_events=2)
+    keys = sorted(r["key"] for r in spark.read.parquet(snap.path).collect())
+    assert keys == ["1", "2"]

@@ -13,6 +13,17 @@ from tripyard.sources import landing
 from tripyard.sources.store import publish
 
 
+def validate_files(listing: DataFrame, trips: DataFrame, fail: bool = True) -> DataFrame:
+    """The validation report of the listed files, computed once.
+
+    With ``fail``, the run fails when no file is listed or any file fails.
+    """
+    report = materialize(quality.validate_trip_files(listing, trips))
+    if fail:
+        quality.require_all_passed(report)
+    return report
+
+
 def ingest_validated(
     spark: SparkSession,
     listing: DataFrame,

@@ -302,9 +302,7 @@ def publish_trip_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     Without a message broker the topic is a snapshot folder of ``key, value``
     messages; with one, ``tripyard.streaming.publish.publish_events`` writes to it.
     """
-    snap = publish_events.publish_events(
-        events.encode_events(trips(spark, tables_dir)), dataset_path(spark, "trip_topic")
-    )
+    snap = publish_events.publish_events(trips(spark, tables_dir), dataset_path(spark, "trip_topic"))
     return spark.read.parquet(snap.path).select("key", "value")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripyard.schema import PICKUP
 from tripyard.sources.store import Published, publish
+from tripyard.streaming.events import encode_events
 
 # Producer settings that make retries safe: the broker drops a re-sent batch.
 KAFKA_PRODUCER_OPTIONS = {
@@ -20,13 +21,17 @@ def earliest(trips: DataFrame, max_events: int) -> DataFrame:
     return trips.orderBy(F.col(PICKUP).asc_nulls_last()).limit(max_events)
 
 
-def publish_events(events: DataFrame, target: str) -> Published:
-    """Writes ``key, value`` messages as a new snapshot of the topic folder ``target``.
+def publish_events(trips: DataFrame, target: str, max_events: int = 0) -> Published:
+    """Encodes trips and writes the messages as a new snapshot of the topic folder ``target``.
 
-    A retried run writes a new snapshot and readers see exactly one, so retries
+    ``max_events`` caps the publish to the earliest pickups; 0 means no cap. A
+    retried run writes a new snapshot and readers see exactly one, so retries
     never duplicate messages.
     """
-    return publish(events.select("key", "value"), target)
+    if max_events < 0:
+        raise ValueError("max_events must not be negative")
+    rows = earliest(trips, max_events) if max_events else trips
+    return publish(encode_events(rows), target)
 
 
 def publish_to_kafka(events: DataFrame, topic: str, bootstrap_servers: str, options: dict | None = None) -> None:
