@@ -60,24 +60,6 @@ def exact_mean(dec: Column, places: int) -> Column:
     return F.round(F.try_divide(F.sum(dec), F.count(dec)), places).cast("double")
 
 
-def exact_sum(dec: Column, places: int = 2) -> Column:
-    """Sum of a decimal column rounded half-up to ``places``, as double."""
-    return F.round(F.sum(dec), places).cast("double")
-
-
-def round_half_up(c: Column | str, places: int) -> Column:
-    """Round a double on its decimal value, half away from zero."""
-    c = col_(c)
-    return F.round(F.when(is_finite(c), c).try_cast("decimal(38,12)"), places).cast(
-        "double"
-    )
-
-
-def ratio_pct(part: Column, whole: Column) -> Column:
-    """100 * part / whole on decimals; null when ``whole`` is zero or null."""
-    return F.try_divide(part * F.lit(100), whole)
-
-
 def quantize(c: Column | str, places: int = 9) -> Column:
     """A double fixed to ``places`` decimals, for stable comparisons of sums."""
     return F.round(col_(c), places)

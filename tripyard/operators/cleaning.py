@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.dates import day_start, duration_seconds
+from tripyard.functions.dates import day_start, duration_seconds, within_date_column, within_dates
 from tripyard.functions.labels import payment_label, payment_slug
 from tripyard.functions.numeric import cents
 from tripyard.schema import (
@@ -121,3 +121,14 @@ def label_payments(df: DataFrame, code: str = PAYMENT) -> DataFrame:
     """
     slug = payment_slug(code)
     return df.withColumns({"payment_slug": slug, "payment_label": payment_label(slug)})
+
+
+def slice_dates(df: DataFrame, column: str, date_from, date_to) -> DataFrame:
+    """Rows whose calendar date of ``column`` lies in [date_from, date_to], both included.
+
+    Works on timestamp and date columns; a reversed range is empty. The bounds
+    are plain comparisons on the column, so they reach the scan.
+    """
+    is_date = dict(df.dtypes)[column] == "date"
+    cond = within_date_column(column, date_from, date_to) if is_date else within_dates(column, date_from, date_to)
+    return df.where(cond)

@@ -14,15 +14,16 @@ from tripyard.session import checkpoint_root
 ZONE_BROADCAST_ROWS = 100_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
     """Compute ``df`` once for reuse.
 
-    With a shared checkpoint folder the rows are checkpointed there, so losing an
-    executor does not lose them; otherwise they are persisted to memory and disk
-    and recomputed from lineage if lost.
+    By default the rows are persisted to memory and disk; partitions lost with
+    an executor are recomputed from their lineage. With ``reliable`` and a
+    shared checkpoint folder they are checkpointed there instead, which also
+    cuts the lineage, for results reused many times (model training).
     """
     root = checkpoint_root(df.sparkSession)
-    if root is not None:
+    if reliable and root is not None:
         if not df.sparkSession.sparkContext.getCheckpointDir():
             df.sparkSession.sparkContext.setCheckpointDir(root)
         return df.checkpoint(eager=True)

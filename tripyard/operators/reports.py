@@ -14,13 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.dates import to_date_value, within_date_column, within_dates
+from tripyard.functions.dates import within_date_column, within_dates
 from tripyard.functions.numeric import amount
 from tripyard.operators.joins import enrich_zones
 
-# Trailing-range presets offered by the dashboard, in days (None means all data).
-RANGE_PRESETS = (7, 30, 90, None)
-
 
 def _check(cond: bool, msg: str) -> None:
     if not cond:
@@ -238,7 +235,3 @@ def range_values(range_row: DataFrame) -> tuple[dt.date | None, dt.date | None]:
     if r is None:
         return None, None
     return r["date_from"], r["date_to"]
-
-
-def as_date(value) -> dt.date:
-    return to_date_value(value)

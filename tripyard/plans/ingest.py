@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripyard.operators import marts, quality
 from tripyard.operators.joins import materialize
-from tripyard.sources import landing
+from tripyard.sources import landing, listing
 from tripyard.sources.store import publish
 
 
@@ -87,3 +87,16 @@ def refresh_marts(trips: DataFrame, out: MartLocations, fail_on_check: bool = Tr
     if fail_on_check:
         quality.require_checks_passed(checks)
     return checks
+
+
+def ingest_folder(
+    spark: SparkSession, folder: str, root: str, manifest_path: str, fail_on_reject: bool = True
+) -> DataFrame:
+    """Validates and lands the monthly files found in ``folder``.
+
+    The listing (sizes and footer schemas) is built on the executors and kept
+    for the run; trip rows are read per footer schema and cast to the contract.
+    """
+    listing_df = materialize(listing.list_trip_files(spark, folder))
+    trips = listing.read_trip_files(spark, listing_df)
+    return ingest_validated(spark, listing_df, trips, root, manifest_path, fail_on_reject)

@@ -404,7 +404,7 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trains on feature rows before December 2024 and predicts the December rows."""
-    features = materialize(fare_features(trips(spark, tables_dir)))
+    features = materialize(fare_features(trips(spark, tables_dir)), reliable=True)
     train, test = model.split_by_time(features, "2024-12-01", "2025-01-01")
     fitted = model.train_fare_model(train)
     return model.predict_fares(fitted, test)
