@@ -43,7 +43,8 @@ def ingest_validated(
     report = quality.validate_trip_files(listing, trips)
     checked = report.select("file_name", "passed", quality.rejection_reason(report).alias("reason"))
     actions = landing.landing_actions(listing, landing.read_manifest(spark, manifest_path))
-    status = materialize(
+    status = landing.record_decisions(
+        spark,
         actions.join(checked, "file_name", "left").select(
             "file_name",
             "size_bytes",
@@ -52,7 +53,8 @@ def ingest_validated(
             .otherwise(F.col("action"))
             .alias("status"),
             F.when(~F.col("passed"), F.col("reason")).alias("reason"),
-        )
+        ),
+        root,
     )
     landing.land_files(
         spark, status.where(F.col("status").isin("new", "replace")), trips, root, manifest_path

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.operators.joins import broadcast_if_small, materialize
+from tripyard.operators.joins import broadcast_if_small
 from tripyard.schema import SOURCE_FILE, TRIP_COLUMNS
 from tripyard.sources.store import Published, publish
 
@@ -163,11 +163,21 @@ def land_incremental(
     New and changed files are landed; a second run on unchanged input finds
     every file skipped and writes nothing.
     """
-    actions = materialize(landing_actions(listing, read_manifest(spark, manifest_path)))
+    actions = record_decisions(spark, landing_actions(listing, read_manifest(spark, manifest_path)), root)
     land_files(spark, actions.where(F.col("action").isin("new", "replace")), trips, root, manifest_path)
     return actions.drop("size_bytes")
 
 
+def record_decisions(spark: SparkSession, decisions: DataFrame, root: str) -> DataFrame:
+    """Writes a run's per-file decisions under ``<root>/_decisions`` and reads them back.
+
+    The decisions must not change once files start landing (landing appends to
+    the manifest they were computed from), so they are fixed in a written table
+    rather than cached; the table also records what each run did.
+    """
+    return spark.read.parquet(publish(decisions, f"{root.rstrip('/')}/_decisions").path)
+
+
 def read_landed(spark: SparkSession, root: str, manifest_path: str) -> DataFrame:
     """The current landed rows: for each file, the rows of its newest landing run."""
     current = current_manifest(read_manifest(spark, manifest_path)).select(
