@@ -168,27 +168,44 @@ def payment_fare_stats(trips: DataFrame) -> DataFrame:
     )
 
 
+def _mean4(ok, value: str) -> F.Column:
+    return _round4(F.try_divide(F.sum(F.when(ok, F.col(value))), F.count_if(ok)))
+
+
 def zone_hour_stats_from_text(lines: DataFrame) -> DataFrame:
     """Zone-hour statistics from exported CSV lines (``line`` column).
 
     Lines that fail to parse, and lines with fare or distance at or below zero,
-    are dropped; nothing raises.
+    are left out; nothing raises. The rejected lines are excluded inside the
+    aggregation rather than by a filter before it, so each line is split once
+    (see ``sources.text.split_lines``); groups left with no trips are dropped.
     """
     p = parse_zone_hour_fields(split_lines(lines))
-    kept = p.where(F.col("parsed") & (F.col("fare") > 0) & (F.col("distance") > 0))
-    return kept.groupBy("zone_id", "hour").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        _round4(F.try_divide(F.sum("fare"), F.count(F.lit(1)))).alias("avg_fare"),
-        _round4(F.try_divide(F.sum("distance"), F.count(F.lit(1)))).alias("avg_distance"),
+    ok = F.col("parsed") & (F.col("fare") > 0) & (F.col("distance") > 0)
+    return (
+        p.groupBy("zone_id", "hour")
+        .agg(
+            F.count_if(ok).alias("trip_count"),
+            _mean4(ok, "fare").alias("avg_fare"),
+            _mean4(ok, "distance").alias("avg_distance"),
+        )
+        .where(F.col("trip_count") > 0)
     )
 
 
 def payment_fare_stats_from_text(lines: DataFrame) -> DataFrame:
-    """Payment-code fare and tip statistics from exported CSV lines."""
+    """Payment-code fare and tip statistics from exported CSV lines.
+
+    Lines that fail to parse are left out, then lines with fare at or below zero.
+    """
     p = parse_payment_fields(split_lines(lines))
-    kept = p.where(F.col("parsed") & (F.col("fare") > 0))
-    return kept.groupBy("payment_type").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        _round4(F.try_divide(F.sum("fare"), F.count(F.lit(1)))).alias("avg_fare"),
-        _round4(F.try_divide(F.sum("tip"), F.count(F.lit(1)))).alias("avg_tip"),
+    ok = F.col("parsed") & (F.col("fare") > 0)
+    return (
+        p.groupBy("payment_type")
+        .agg(
+            F.count_if(ok).alias("trip_count"),
+            _mean4(ok, "fare").alias("avg_fare"),
+            _mean4(ok, "tip").alias("avg_tip"),
+        )
+        .where(F.col("trip_count") > 0)
     )

@@ -28,9 +28,14 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 TEXT_NUMBER_TYPE = "decimal(20,6)"
 
 
+# Characters trimmed around lines and fields: space, tab, line feed, vertical
+# tab, form feed and carriage return.
+WHITESPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove surrounding white space, carriage returns and tabs included."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -40,11 +45,21 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# The fields the text jobs read.
+USED_FIELDS = (PICKUP_FIELD, DISTANCE_FIELD, ZONE_FIELD, PAYMENT_FIELD, FARE_FIELD, TIP_FIELD)
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Trim lines, drop blank and header lines, and split the rest into fields.
 
-    Adds ``fields`` (an array of trimmed strings). Rows kept are the lines a text
-    job considers.
+    Keeps the other input columns and adds one trimmed column per field the
+    text jobs read (null when the line is too short). Rows kept are the lines a
+    text job considers.
+
+    Consumers should not filter on the parsed fields before aggregating: the
+    optimizer pushes such a filter below this projection and inlines the split
+    into each predicate, splitting every line once per reference. Aggregate with
+    conditions instead (see ``operators.marts``).
     """
     t = strip_ws(F.col("line"))
     kept = lines.withColumn("_text", t).where(
@@ -52,14 +67,15 @@ def split_lines(lines: DataFrame) -> DataFrame:
         & ~F.col("_text").startswith("VendorID")
         & ~F.col("_text").startswith("vendorid")
     )
-    return kept.withColumn(
-        "fields", F.transform(F.split(F.col("_text"), ",", -1), strip_ws)
-    ).drop("_text")
+    # Split off only the leading fields that are read; the rest of a long line
+    # stays in the last piece.
+    parts = F.split(F.col("_text"), ",", max(USED_FIELDS) + 2)
+    return kept.select(*lines.columns, *[strip_ws(F.get(parts, i)).alias(f"_f{i}") for i in USED_FIELDS])
 
 
 def field(i: int) -> Column:
-    """Field ``i`` of ``fields``; null when the line is too short."""
-    return F.get(F.col("fields"), i)
+    """Trimmed field ``i`` of a split line; null when the line is too short."""
+    return F.col(f"_f{i}")
 
 
 def number_or_fail(c: Column) -> tuple[Column, Column]:
@@ -110,7 +126,7 @@ def payment_columns() -> dict[str, Column]:
 
 
 def _with(split: DataFrame, cols: dict[str, Column]) -> DataFrame:
-    keep = [c for c in split.columns if c != "fields"]
+    keep = [c for c in split.columns if not c.startswith("_f")]
     return split.select(*keep, *[v.alias(k) for k, v in cols.items()])
 
 

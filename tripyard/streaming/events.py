@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.dates import parse_event_time
-from tripyard.functions.numeric import amount
+from tripyard.functions.numeric import cents, mean_of_cents
 from tripyard.schema import (
     DISTANCE,
     DROPOFF,
     DROPOFF_ZONE,
-    EVENT_FIELDS,
     EVENT_SCHEMA,
     FARE,
     PASSENGERS,
@@ -77,11 +76,12 @@ def decode_events(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset"
     nulls and a field of the wrong JSON type is null on its own; extra keys are
     ignored. ``event_time`` is the pickup text read as UTC; ``None`` and other
     text give null. Rows with a null or non-positive fare are dropped.
+
+    The parsed fields come out of a generator (one row per message), so the fare
+    filter cannot be pushed below the parse and each message is parsed once.
     """
-    parsed = F.from_json(
-        F.col("value").cast("string"), EVENT_SCHEMA, {"mode": "PERMISSIVE"}
-    ).alias("e")
-    flat = raw.select(*keep, parsed).select(*keep, *[F.col(f"e.{f}").alias(f) for f in EVENT_FIELDS])
+    parsed = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    flat = raw.select(*keep, F.inline(F.array(parsed)))
     return flat.withColumn("event_time", parse_event_time(PICKUP)).where(F.col(FARE) > 0)
 
 
@@ -108,9 +108,7 @@ def sliding_zone_demand(events: DataFrame, size: str = WINDOW_SIZE, slide: str =
         .groupBy(F.col(PICKUP_ZONE).alias("zone_id"), w.alias("w"))
         .agg(
             F.count(F.lit(1)).alias("trip_count"),
-            F.round(F.try_divide(F.sum(amount(FARE)), F.count(amount(FARE))), 2)
-            .cast("double")
-            .alias("avg_fare"),
+            mean_of_cents(cents(FARE), 2).alias("avg_fare"),
         )
         .select(
             "zone_id",
