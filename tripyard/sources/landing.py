@@ -56,10 +56,20 @@ def landing_partition(name: Column) -> dict[str, Column]:
     }
 
 
-def landable_rows(trips: DataFrame) -> DataFrame:
-    """Trip rows of files with a recognised name, with their partition columns."""
+def file_partitions(names: DataFrame) -> DataFrame:
+    """``source_file`` with its partition columns, for recognised names only."""
     name = F.col(SOURCE_FILE)
-    return trips.where(matches_landing_name(name)).withColumns(landing_partition(name))
+    return names.where(matches_landing_name(name)).select(SOURCE_FILE, *[v.alias(k) for k, v in landing_partition(name).items()])
+
+
+def landable_rows(trips: DataFrame) -> DataFrame:
+    """Trip rows of files with a recognised name, with their partition columns.
+
+    The name is parsed once per distinct file, not once per row; the small
+    per-file table is joined back (broadcast after a size check).
+    """
+    parts = file_partitions(trips.select(SOURCE_FILE).distinct())
+    return trips.join(broadcast_if_small(parts, LISTING_BROADCAST_ROWS), SOURCE_FILE, "inner")
 
 
 def land_rows(rows: DataFrame, root: str) -> Published:
@@ -133,7 +143,9 @@ def land_files(spark: SparkSession, to_land: DataFrame, trips: DataFrame, root:
     names = broadcast_if_small(to_land.select("file_name", "size_bytes"), LISTING_BROADCAST_ROWS)
     if names.isEmpty():
         return None
-    rows = landable_rows(trips.join(names.select(F.col("file_name").alias(SOURCE_FILE)), SOURCE_FILE, "left_semi"))
+    # At most as many rows as ``names``, whose size was just checked.
+    parts = file_partitions(names.select(F.col("file_name").alias(SOURCE_FILE)))
+    rows = trips.join(F.broadcast(parts), SOURCE_FILE, "inner")
     snap = land_rows(rows, root)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     entries = names.select(
