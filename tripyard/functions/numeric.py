@@ -40,6 +40,34 @@ def cents(c: Column | str, scale: int = 100) -> Column:
     return F.when(is_finite(c), F.round(c * scale)).try_cast("bigint")
 
 
+# Per-trip ratios are kept as longs in units of 1e-10.
+RATIO_UNITS = 10**10
+# Below this many cents a numerator times 2 * RATIO_UNITS fits in a long.
+RATIO_SAFE_CENTS = 4 * 10**8
+
+
+def ratio_units(num: str, den: str) -> Column:
+    """``num / den`` of two whole-cent columns (by name) as a long in units of 1e-10.
+
+    Rounded half away from zero with exact integer arithmetic, so sums of these
+    do not depend on order. Null when the denominator is not positive or the
+    numerator is too large to scale within a long.
+    """
+    u2 = 2 * RATIO_UNITS
+    magnitude = f"(abs({num}) * {u2} + {den}) div (2 * {den})"
+    return F.expr(
+        f"CASE WHEN {den} > 0 AND abs({num}) < {RATIO_SAFE_CENTS} "
+        f"THEN CASE WHEN {num} < 0 THEN -{magnitude} ELSE {magnitude} END END"
+    )
+
+
+def mean_of_units(units: Column, places: int, scale: int) -> Column:
+    """Exact mean of a long column divided by ``scale``, rounded half-up, as double."""
+    total = F.sum(units).cast("decimal(20,0)")
+    n = (F.count(units) * F.lit(scale)).cast("decimal(30,0)")
+    return F.round(F.try_divide(total, n), places).cast("double")
+
+
 def mean_of_cents(cents_col: Column, places: int, scale: int = 100) -> Column:
     """Exact mean of a cents column in units, rounded half-up to ``places``, as double."""
     total = F.sum(cents_col).cast("decimal(20,0)")
@@ -52,14 +80,6 @@ def sum_of_cents(cents_col: Column, scale: int = 100) -> Column:
     return (F.sum(cents_col).cast("decimal(20,0)") / F.lit(scale)).cast("double")
 
 
-def exact_mean(dec: Column, places: int) -> Column:
-    """Mean of a decimal column, rounded half-up to ``places``, as double.
-
-    Nulls are skipped; a group without input gives null.
-    """
-    return F.round(F.try_divide(F.sum(dec), F.count(dec)), places).cast("double")
-
-
 def quantize(c: Column | str, places: int = 9) -> Column:
     """A double fixed to ``places`` decimals, for stable comparisons of sums."""
     return F.round(col_(c), places)

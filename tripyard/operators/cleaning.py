@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.dates import day_start, duration_seconds, within_date_column, within_dates
 from tripyard.functions.labels import payment_label, payment_slug
-from tripyard.functions.numeric import cents
+from tripyard.functions.numeric import cents, ratio_units
 from tripyard.schema import (
     DISTANCE,
     DROPOFF,
@@ -62,27 +62,22 @@ def trip_metrics(trips: DataFrame) -> DataFrame:
     """Adds the per-trip measures the marts aggregate.
 
     ``hour_start`` and ``trip_date`` of the pickup; ``duration_seconds`` (whole
-    seconds, may be negative); ``tip_pct`` as an exact decimal, null unless the
-    fare is positive; ``is_credit`` and ``is_cash`` flags (null code counts as
+    seconds, may be negative); ``tip_ratio``, tip / fare as a long in units of
+    1e-10 (so the tip percentage is ``tip_ratio / 1e8``), null unless the fare
+    is positive; ``is_credit`` and ``is_cash`` flags (null code counts as
     neither).
     """
-    fare = cents(FARE)
-    return trips.withColumns(
+    with_cents = trips.withColumns({"_tip_c": cents(TIP), "_fare_c": cents(FARE)})
+    return with_cents.withColumns(
         {
             "hour_start": F.date_trunc("hour", F.col(PICKUP)),
             "trip_date": F.to_date(F.col(PICKUP)),
             "duration_seconds": duration_seconds(PICKUP, DROPOFF),
-            "tip_pct": F.when(
-                fare > 0,
-                F.try_divide(
-                    cents(TIP).cast("decimal(18,0)") * F.lit(100).cast("decimal(3,0)"),
-                    fare.cast("decimal(18,0)"),
-                ),
-            ),
+            "tip_ratio": ratio_units("_tip_c", "_fare_c"),
             "is_credit": F.coalesce(F.col(PAYMENT) == 1, F.lit(False)),
             "is_cash": F.coalesce(F.col(PAYMENT) == 2, F.lit(False)),
         }
-    )
+    ).drop("_tip_c", "_fare_c")
 
 
 def calendar_features(trips: DataFrame) -> DataFrame:

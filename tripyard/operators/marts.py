@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.dates import hour_text
-from tripyard.functions.numeric import cents, exact_mean, is_finite, mean_of_cents, sum_of_cents
+from tripyard.functions.numeric import (
+    RATIO_UNITS,
+    cents,
+    is_finite,
+    mean_of_cents,
+    mean_of_units,
+    sum_of_cents,
+)
 from tripyard.operators.cleaning import clean_trips, trip_metrics
 from tripyard.schema import (
     DISTANCE,
@@ -77,7 +84,7 @@ def hourly_zone_demand(trips: DataFrame, cleaned: bool = False) -> DataFrame:
             .cast("double")
             .alias("avg_duration_minutes"),
             sum_of_cents(cents(TOTAL)).alias("total_revenue"),
-            exact_mean(F.col("tip_pct"), 2).alias("avg_tip_percentage"),
+            mean_of_units(F.col("tip_ratio"), 2, RATIO_UNITS // 100).alias("avg_tip_percentage"),
         )
         .select(*HOURLY_COLUMNS)
     )
