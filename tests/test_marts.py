@@ -122,3 +122,12 @@ def test_typed_statistics_keep_null_groups_and_skip_nan(spark):
     assert None not in pf  # the only null-code row has a null tip
     assert pf[1]["trip_count"] == 2
     assert not any(math.isnan(r["avg_fare"]) for r in pf.values())
+
+
+def test_slice_dates_on_timestamps_and_dates(spark):
+    ts = [trip(f"2024-01-{d:02d} 23:59:59", None) for d in (1, 2, 3)]
+    df = trips_df(spark, ts)
+    assert cleaning.slice_dates(df, "tpep_pickup_datetime", "2024-01-02", "2024-01-03").count() == 2
+    assert cleaning.slice_dates(df, "tpep_pickup_datetime", "2024-01-03", "2024-01-02").count() == 0
+    days = df.selectExpr("to_date(tpep_pickup_datetime) AS d")
+    assert cleaning.slice_dates(days, "d", "2024-01-01", "2024-01-01").count() == 1
