@@ -326,7 +326,14 @@ def _run_live(spark: SparkSession, tables_dir: str, mode: str) -> str:
     raw = live.read_event_stream(
         spark, tables_dir, fmt="parquet", options={"pathGlobFilter": "trip_events.parquet"}
     )
-    q = live.run_live_demand(raw, f"{base}/table", f"{base}/checkpoint", mode=mode, available_now=True)
+    q = live.run_live_demand(
+        raw,
+        f"{base}/table",
+        f"{base}/checkpoint",
+        mode=mode,
+        available_now=True,
+        state_partitions=spark.sparkContext.defaultParallelism,
+    )
     q.awaitTermination()
     return f"{base}/table"
 

@@ -40,6 +40,7 @@ LIVE_COLUMNS = [f.name for f in LIVE_SCHEMA.fields]
 # The stored log: live rows plus the micro-batch that wrote them.
 LOG_SCHEMA = T.StructType(LIVE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 MODES = ("upsert", "replace")
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_event_stream(
@@ -107,16 +108,19 @@ def run_live_demand(
     processing_time: str | None = None,
     feed_target: str | None = None,
     zones: DataFrame | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Starts the restartable live demand stream.
 
     Offsets and window state live in ``checkpoint``, so a restart resumes where
     the last committed batch ended without counting anything twice. ``mode``
     only changes how the table is read (see ``read_live_table``); both modes
-    keep the full log.
+    keep the full log. ``state_partitions`` sets how many partitions hold the
+    window state; a stream keeps the number it first started with.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
+    spark = raw_stream.sparkSession
     writer = (
         live_windows(raw_stream)
         .writeStream.outputMode("update")
@@ -127,7 +131,15 @@ def run_live_demand(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    # The started query keeps its own copy of the session settings.
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def read_live_table(spark: SparkSession, target: str, mode: str = "upsert") -> DataFrame:
