@@ -184,3 +184,24 @@ def test_capped_publish_takes_the_earliest_pickups(spark):
     snap = publish_events(t, tempfile.mkdtemp(prefix="topic-"), max_events=2)
     keys = sorted(r["key"] for r in spark.read.parquet(snap.path).collect())
     assert keys == ["1", "2"]
+
+
+def test_compaction_keeps_the_view(spark):
+    base = tempfile.mkdtemp(prefix="live-")
+    table = os.path.join(base, "table")
+    writer = live.live_batch_writer(table)
+
+    def batch(rows):
+        return spark.createDataFrame(
+            [(z, dt.datetime(2024, 6, 3, 8, m), dt.datetime(2024, 6, 3, 8, m + 15), n, f) for z, m, n, f in rows],
+            live.LIVE_SCHEMA,
+        )
+
+    writer(batch([(1, 0, 1, 10.0), (2, 0, 1, 20.0)]), 0)
+    writer(batch([(1, 0, 2, 15.0)]), 1)
+    live.compact_live_table(spark, table, upto_batch=1)
+    writer(batch([(2, 0, 2, 25.0), (3, 5, 1, 5.0)]), 2)
+    assert table_rows(spark, table, "upsert") == [(1, "08:00", 2, 15.0), (2, "08:00", 2, 25.0), (3, "08:05", 1, 5.0)]
+    live.compact_live_table(spark, table, upto_batch=2)
+    assert table_rows(spark, table, "upsert") == [(1, "08:00", 2, 15.0), (2, "08:00", 2, 25.0), (3, "08:05", 1, 5.0)]
+    assert table_rows(spark, table, "replace") == [(2, "08:00", 2, 25.0), (3, "08:05", 1, 5.0)]

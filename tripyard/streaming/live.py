@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.operators.joins import enrich_zones
 from tripyard.schema import RAW_EVENT_SCHEMA
+from tripyard.sources.store import latest_run, publish
 from tripyard.streaming.events import (
     LATENESS,
     WINDOW_SIZE,
@@ -157,6 +158,8 @@ def read_live_table(spark: SparkSession, target: str, mode: str = "upsert") -> D
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], LIVE_SCHEMA)
         raise
+    if mode == "upsert":
+        log = _with_compacted(spark, target, log)
     if mode == "replace":
         newest = log.where(F.col("batch_id") == log.select(F.max("batch_id")).scalar())
         return newest.select(*LIVE_COLUMNS).dropDuplicates(["zone_id", "window_start"])
@@ -168,6 +171,38 @@ def read_live_table(spark: SparkSession, target: str, mode: str = "upsert") -> D
     )
 
 
+def _compacted_path(target: str) -> str:
+    return f"{target.rstrip('/')}/_compacted"
+
+
+def _with_compacted(spark: SparkSession, target: str, log: DataFrame) -> DataFrame:
+    """The newest compacted snapshot plus only the batches written after it."""
+    snap = latest_run(spark, _compacted_path(target))
+    if snap is None:
+        return log
+    base = spark.read.parquet(snap.path)
+    upto = base.select(F.max("compacted_upto")).first()[0]
+    if upto is None:
+        return log
+    newer = log.where(F.col("batch_id") > F.lit(upto))
+    return base.select(*LOG_SCHEMA.names).unionByName(newer)
+
+
+def compact_live_table(spark: SparkSession, target: str, upto_batch: int):
+    """Folds all batches up to ``upto_batch`` into one snapshot of the upsert view.
+
+    Readers then read the snapshot plus only later batches, so a long-running
+    stream does not make every read scan its whole history. ``upto_batch`` must
+    be a batch the stream has finished writing (for example the last progress
+    reported by the query). Nothing is deleted.
+    """
+    log = spark.read.schema(LOG_SCHEMA).parquet(target).where(F.col("batch_id") <= F.lit(upto_batch))
+    log = _with_compacted(spark, target, log)
+    latest = Window.partitionBy("zone_id", "window_start").orderBy(F.col("batch_id").desc())
+    view = log.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1).drop("_rn")
+    return publish(view.withColumn("compacted_upto", F.lit(upto_batch).cast("bigint")), _compacted_path(target))
+
+
 def live_demand(live: DataFrame, zones: DataFrame, lookback: str = "1 hour", limit: int = 500) -> DataFrame:
     """Recent live windows with zone names, newest first, then by zone.
 
