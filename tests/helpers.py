@@ -1,4 +1,7 @@
-"""Small hand-built inputs for the operator tests."""
+"""Small hand-built inputs for the operator tests.
+
+All trip rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -11,6 +11,7 @@ from tripyard.operators import quality
 from tripyard.plans import ingest
 from tripyard.sources import landing
 
+# File listings and trips below are made up for the tests.
 LISTING_SCHEMA = "file_name string, size_bytes bigint, modified_at timestamp, column_names array<string>, column_types array<string>"
 REQUIRED = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID", "fare_amount", "trip_distance", "total_amount"]
 NOW = dt.datetime(2024, 7, 1)

@@ -7,6 +7,7 @@ import pytest
 from helpers import rows
 from tripyard.operators import insights, reports
 
+# Mart rows and zones below are made up for the tests.
 HOURLY_SCHEMA = (
     "zone_id int, hour_start timestamp, trip_count bigint, avg_fare double, avg_distance double, "
     "avg_duration_minutes double, total_revenue double, avg_tip_percentage double"
