@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, used to test the queries.
+"""DuckDB queries stating what each query returns, used to test them.
 
 ``base.sql`` holds shared definitions (clean trips, the hourly and daily marts,
 the zone profile); each other file is one query written against them.
@@ -16,7 +16,7 @@ def _read(name: str) -> str:
         return f.read()
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The full DuckDB query for ``name`` over views named after the tables."""
     return "WITH " + _read("base") + "\nSELECT * FROM (\n" + _read(name) + "\n) AS result"
 

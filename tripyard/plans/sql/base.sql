@@ -1,4 +1,4 @@
--- Shared definitions for the reference queries, in exact integer arithmetic.
+-- Shared definitions for the expected-result queries, in exact integer arithmetic.
 -- Money and distance become whole cents; a mean s / n of such integers is rounded
 -- half away from zero as sign(s) * ((2 * |s| + n) // (2 * n)).
 clean AS (
