@@ -42,7 +42,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scan_trips(prepare_session(spark), table_path(tables_dir, "trips"))
+    return scan_trips(prepare_session(spark), table_path(tables_dir, "trips"), has_source_file=True)
 
 
 def zones(spark: SparkSession, tables_dir: str) -> DataFrame:
