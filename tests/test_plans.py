@@ -7,6 +7,9 @@ from tripyard.plans import tables
 
 
 def plan(df) -> str:
+    # Earlier queries in the session may have persisted equivalent plans; look
+    # at the plan Spark builds from the files.
+    df.sparkSession.catalog.clearCache()
     df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "100000")
     return df._jdf.queryExecution().executedPlan().toString()
 
