@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators import marts, quality
-from tripyard.operators.joins import materialize
 from tripyard.sources import landing, listing
 from tripyard.sources.store import publish
 
 
 def validate_files(listing: DataFrame, trips: DataFrame, fail: bool = True) -> DataFrame:
-    """The validation report of the listed files, computed once.
+    """The validation report of the listed files.
 
     With ``fail``, the run fails when no file is listed or any file fails.
     """
-    report = materialize(quality.validate_trip_files(listing, trips))
+    report = quality.validate_trip_files(listing, trips)
     if fail:
         quality.require_all_passed(report)
     return report
@@ -96,9 +95,12 @@ def ingest_folder(
 ) -> DataFrame:
     """Validates and lands the monthly files found in ``folder``.
 
-    The listing (sizes and footer schemas) is built on the executors and kept
-    for the run; trip rows are read per footer schema and cast to the contract.
+    The listing (sizes and footer schemas) is built on the executors and
+    written under ``<root>/_listings`` for the run, so every step of the run
+    sees the same listing even if the folder changes meanwhile; trip rows are
+    read per footer schema and cast to the contract.
     """
-    listing_df = materialize(listing.list_trip_files(spark, folder))
+    listed = publish(listing.list_trip_files(spark, folder), f"{root.rstrip('/')}/_listings")
+    listing_df = spark.read.parquet(listed.path)
     trips = listing.read_trip_files(spark, listing_df)
     return ingest_validated(spark, listing_df, trips, root, manifest_path, fail_on_reject)

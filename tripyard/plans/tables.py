@@ -8,13 +8,16 @@ build the mart they need from the trips in the same lazy plan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators import insights, marts, model, quality, quantiles, reports
+from tripyard.operators import cleaning, insights, marts, model, quality, quantiles, reports
 from tripyard.operators.features import fare_features
 from tripyard.operators.joins import materialize
 from tripyard.plans import ingest, jobs, pages
+from tripyard.schema import PICKUP
 from tripyard.session import output_root, prepare_session
 from tripyard.sources import export, landing
 from tripyard.sources import zones as zone_source
@@ -204,17 +207,24 @@ def payment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overview_kpis(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Headline of the trailing ``days`` of data: range, KPIs and cash and card shares.
 
-    The marts are computed once each. The range (two dates) and the two shares
-    are fetched as scalars, so the KPI query filters with literals that reach
-    the scan and no join is needed to put the pieces in one row.
+    The range comes from the first and last clean pickup (the dates of the
+    hourly mart's first and last hours) with one aggregation that needs no
+    shuffle of rows. The range and the two shares are fetched as scalars, so
+    the KPI query filters with literals and no join puts the pieces together.
     """
-    hourly = materialize(hourly_mart(spark, tables_dir))
-    daily = materialize(daily_mart(spark, tables_dir))
-    date_from, date_to = reports.range_values(reports.trailing_range(hourly, days))
-    if date_from is None:
-        kpis = reports.trip_summary(hourly.limit(0), "1970-01-01", "1970-01-01")
+    clean = cleaning.clean_trips(trips(spark, tables_dir))
+    bounds = clean.agg(
+        F.to_date(F.min(PICKUP)).alias("min_date"), F.to_date(F.max(PICKUP)).alias("max_date")
+    ).first()
+    if bounds["max_date"] is None:
+        date_from = date_to = None
+        kpis = reports.trip_summary(hourly_mart(spark, tables_dir).limit(0), "1970-01-01", "1970-01-01")
         shares = {"cash": 0.0, "credit_card": 0.0}
     else:
+        date_to = bounds["max_date"]
+        date_from = max(bounds["min_date"], date_to - dt.timedelta(days=days - 1))
+        hourly = marts.hourly_zone_demand(clean, cleaned=True)
+        daily = marts.daily_summary(clean, cleaned=True)
         kpis = reports.trip_summary(hourly, date_from, date_to)
         share_rows = insights.payment_share(reports.payment_breakdown(daily, date_from, date_to))
         shares = {r["payment_type"]: r["pct"] for r in share_rows.collect()}
