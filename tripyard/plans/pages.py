@@ -1,7 +1,7 @@
 """Dashboard pages: several report queries computed in one run.
 
-The mart slice a page reads is materialised once and every section is derived
-from it. A page comes back as one DataFrame of ``section, row_no, data`` where
+The mart slice a page reads is materialised once (checkpointed in the shared
+checkpoint folder when one is set) and every section is derived from it. A page comes back as one DataFrame of ``section, row_no, data`` where
 ``data`` is the section row as JSON, in the section's display order.
 """
 
@@ -33,7 +33,7 @@ def zone_analytics_page(
     hourly: DataFrame, zones: DataFrame, date_from, date_to, peak_n: int = 5, heat_n: int = 20
 ) -> dict[str, DataFrame]:
     """Hour profile, peak hours of the top zones and the demand heatmap for a range."""
-    profile = materialize(reports.zone_hour_profile(hourly, zones, date_from, date_to))
+    profile = materialize(reports.zone_hour_profile(hourly, zones, date_from, date_to), reliable=True)
     return {
         "profile": profile,
         "peak_hours": insights.zone_peak_hours(profile, peak_n),
@@ -46,7 +46,8 @@ def fare_insights_page(hourly: DataFrame, date_from, date_to, bucket_size: int =
     rows = materialize(
         hourly.where(reports.within_dates("hour_start", date_from, date_to)).select(
             "hour_start", "trip_count", "avg_fare", "avg_tip_percentage"
-        )
+        ),
+        reliable=True,
     )
     dist = reports.fare_distribution(rows, date_from, date_to, bucket_size)
     bins = insights.fare_bins_capped(dist)
