@@ -52,8 +52,8 @@ def run(spark, source, table, checkpoint, mode="upsert"):
     q.awaitTermination()
 
 
-def table_rows(spark, table, mode):
-    out = rows(live.read_live_table(spark, table, mode))
+def table_rows(spark, table, mode, compacted=False):
+    out = rows(live.read_live_table(spark, table, mode, compacted))
     return sorted((r["zone_id"], r["window_start"].strftime("%H:%M"), r["trip_count"], r["avg_fare"]) for r in out)
 
 
@@ -201,7 +201,9 @@ def test_compaction_keeps_the_view(spark):
     writer(batch([(1, 0, 2, 15.0)]), 1)
     live.compact_live_table(spark, table, upto_batch=1)
     writer(batch([(2, 0, 2, 25.0), (3, 5, 1, 5.0)]), 2)
-    assert table_rows(spark, table, "upsert") == [(1, "08:00", 2, 15.0), (2, "08:00", 2, 25.0), (3, "08:05", 1, 5.0)]
+    expected = [(1, "08:00", 2, 15.0), (2, "08:00", 2, 25.0), (3, "08:05", 1, 5.0)]
+    assert table_rows(spark, table, "upsert", compacted=True) == expected
     live.compact_live_table(spark, table, upto_batch=2)
-    assert table_rows(spark, table, "upsert") == [(1, "08:00", 2, 15.0), (2, "08:00", 2, 25.0), (3, "08:05", 1, 5.0)]
+    assert table_rows(spark, table, "upsert", compacted=True) == expected
+    assert table_rows(spark, table, "upsert") == expected
     assert table_rows(spark, table, "replace") == [(2, "08:00", 2, 25.0), (3, "08:05", 1, 5.0)]

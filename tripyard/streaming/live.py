@@ -143,12 +143,14 @@ def run_live_demand(
         spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
-def read_live_table(spark: SparkSession, target: str, mode: str = "upsert") -> DataFrame:
+def read_live_table(spark: SparkSession, target: str, mode: str = "upsert", compacted: bool = False) -> DataFrame:
     """The live table as readers see it.
 
     ``upsert``: per (zone, window) the row written by the newest batch.
     ``replace``: the rows of the newest batch only, as when each batch replaced
-    the whole table.
+    the whole table. With ``compacted`` (for tables maintained with
+    ``compact_live_table``) an upsert read starts from the newest compacted
+    snapshot and scans only the batches written after it.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -158,7 +160,7 @@ def read_live_table(spark: SparkSession, target: str, mode: str = "upsert") -> D
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], LIVE_SCHEMA)
         raise
-    if mode == "upsert":
+    if mode == "upsert" and compacted:
         log = _with_compacted(spark, target, log)
     if mode == "replace":
         newest = log.where(F.col("batch_id") == log.select(F.max("batch_id")).scalar())
@@ -197,7 +199,8 @@ def compact_live_table(spark: SparkSession, target: str, upto_batch: int):
     reported by the query). Nothing is deleted.
     """
     log = spark.read.schema(LOG_SCHEMA).parquet(target).where(F.col("batch_id") <= F.lit(upto_batch))
-    log = _with_compacted(spark, target, log)
+    if latest_run(spark, _compacted_path(target)) is not None:
+        log = _with_compacted(spark, target, log)
     latest = Window.partitionBy("zone_id", "window_start").orderBy(F.col("batch_id").desc())
     view = log.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1).drop("_rn")
     return publish(view.withColumn("compacted_upto", F.lit(upto_batch).cast("bigint")), _compacted_path(target))
