@@ -19,8 +19,9 @@ BATCHES = [
 
 
 def message(zone, clock, fare, offset):
+    pickup = clock if "-" in clock else f"2024-06-03 {clock}"
     value = {
-        "VendorID": 1, "tpep_pickup_datetime": f"2024-06-03 {clock}", "tpep_dropoff_datetime": None,
+        "VendorID": 1, "tpep_pickup_datetime": pickup, "tpep_dropoff_datetime": None,
         "passenger_count": 1, "trip_distance": 1.0, "PULocationID": zone, "DOLocationID": 5,
         "payment_type": 1, "fare_amount": fare, "tip_amount": 0.0, "total_amount": fare,
     }
@@ -207,3 +208,25 @@ def test_compaction_keeps_the_view(spark):
     assert table_rows(spark, table, "upsert", compacted=True) == expected
     assert table_rows(spark, table, "upsert") == expected
     assert table_rows(spark, table, "replace") == [(2, "08:00", 2, 25.0), (3, "08:05", 1, 5.0)]
+
+
+def test_time_bounds_keep_a_far_future_event_out(spark):
+    # The middle event carries a far-future pickup, as a bad clock would send.
+    far = [[(1, "08:02:00", 10.0)], [(9, "2031-06-03 08:03:00", 10.0)], [(1, "08:04:00", 20.0)]]
+    src = os.path.join(tempfile.mkdtemp(prefix="live-"), "src")
+    os.makedirs(src)
+    write_batches(spark, src, far)
+
+    def run_bounded(bounds):
+        raw = live.read_event_stream(spark, src, fmt="parquet", options={"maxFilesPerTrigger": "1", "pathGlobFilter": "*.parquet"})
+        table = os.path.join(tempfile.mkdtemp(prefix="live-"), "table")
+        q = (live.live_windows(raw, time_bounds=bounds).writeStream.outputMode("update")
+             .option("checkpointLocation", table + "-ckpt").foreachBatch(live.live_batch_writer(table))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        return {(z, m): n for z, m, n, _ in table_rows(spark, table, "upsert")}
+
+    unbounded = run_bounded((None, None))
+    bounded = run_bounded(("2024-01-01 00:00:00", "2030-01-01 00:00:00"))
+    assert any(z == 9 for z, _ in unbounded)
+    assert bounded[(1, "08:00")] == 2 and all(z != 9 for z, _ in bounded)

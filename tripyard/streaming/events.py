@@ -69,7 +69,12 @@ def encode_events(trips: DataFrame) -> DataFrame:
     )
 
 
-def decode_events(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def decode_events(
+    raw: DataFrame,
+    keep: tuple[str, ...] = ("partition", "offset"),
+    time_from: str | None = None,
+    time_to: str | None = None,
+) -> DataFrame:
     """Typed trip events with an ``event_time``, keeping positive fares.
 
     The value is read as UTF-8 JSON. A value that is not a JSON object gives all
@@ -79,10 +84,19 @@ def decode_events(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset"
 
     The parsed fields come out of a generator (one row per message), so the fare
     filter cannot be pushed below the parse and each message is parsed once.
+
+    ``time_from`` and ``time_to`` (timestamps as text, UTC) optionally drop
+    events outside [time_from, time_to): one far-future pickup would otherwise
+    move a stream's watermark past every real window and close them all.
     """
     parsed = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
     flat = raw.select(*keep, F.inline(F.array(parsed)))
-    return flat.withColumn("event_time", parse_event_time(PICKUP)).where(F.col(FARE) > 0)
+    out = flat.withColumn("event_time", parse_event_time(PICKUP)).where(F.col(FARE) > 0)
+    if time_from is not None:
+        out = out.where(F.col("event_time") >= F.lit(time_from).cast("timestamp"))
+    if time_to is not None:
+        out = out.where(F.col("event_time") < F.lit(time_to).cast("timestamp"))
+    return out
 
 
 def bound_lateness(events: DataFrame, delay: str = LATENESS) -> DataFrame:

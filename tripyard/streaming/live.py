@@ -65,9 +65,20 @@ def read_event_stream(
     return spark.readStream.format(fmt).schema(RAW_EVENT_SCHEMA).options(**opts).load(source)
 
 
-def live_windows(raw: DataFrame, delay: str = LATENESS, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
-    """Decoded events, lateness-bounded, aggregated into sliding zone windows."""
-    return sliding_zone_demand(bound_lateness(decode_events(raw), delay), size, slide)
+def live_windows(
+    raw: DataFrame,
+    delay: str = LATENESS,
+    size: str = WINDOW_SIZE,
+    slide: str = WINDOW_SLIDE,
+    time_bounds: tuple[str | None, str | None] = (None, None),
+) -> DataFrame:
+    """Decoded events, lateness-bounded, aggregated into sliding zone windows.
+
+    ``time_bounds`` optionally drops events outside a plausible event-time range
+    before they can move the watermark.
+    """
+    events = decode_events(raw, time_from=time_bounds[0], time_to=time_bounds[1])
+    return sliding_zone_demand(bound_lateness(events, delay), size, slide)
 
 
 def live_batch_writer(target: str, feed_target: str | None = None, zones: DataFrame | None = None):
