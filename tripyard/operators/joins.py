@@ -44,8 +44,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 def enrich_zones(df: DataFrame, zones: DataFrame, key: str = "zone_id") -> DataFrame:
     """Left-joins zone names: adds ``zone_name``, ``borough`` and ``zone_label``.
 
-    Unknown zones keep nulls and are labelled ``Zone <id>``. The zone table must
-    hold each id once, which the zone loader checks.
+    Unknown zones keep nulls and are labelled ``Zone <id>``. The zone table
+    should hold each id once (``quality.check_constraints`` counts repeats); a
+    repeated id would repeat the joined rows.
     """
     z = zones.select(
         F.col("location_id").alias("_zone_key"),
