@@ -22,7 +22,7 @@ from tripyard.session import output_root, prepare_session
 from tripyard.sources import export, landing
 from tripyard.sources import zones as zone_source
 from tripyard.sources.text import read_text_lines
-from tripyard.sources.store import new_run_id
+from tripyard.sources.store import new_run_id, read_snapshot
 from tripyard.sources.trips import scan_trips
 from tripyard.streaming import events, live
 from tripyard.streaming import publish as publish_events
@@ -73,7 +73,7 @@ def hourly_zone_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = jobs.hourly_zone_demand_job(
         spark, table_path(tables_dir, "trips"), dataset_path(spark, "hourly_zone_demand")
     )
-    return spark.read.parquet(snap.path)
+    return read_snapshot(spark, snap)
 
 
 def daily_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def daily_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = jobs.daily_summary_job(
         spark, table_path(tables_dir, "trips"), dataset_path(spark, "daily_summary")
     )
-    return spark.read.parquet(snap.path)
+    return read_snapshot(spark, snap)
 
 
 def fare_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def fare_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = jobs.fare_features_job(
         spark, table_path(tables_dir, "trips"), dataset_path(spark, "fare_features")
     )
-    return spark.read.parquet(snap.path)
+    return read_snapshot(spark, snap)
 
 
 def route_avg_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def route_avg_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_hour_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone-hour statistics from the exported CSV lines, published and read back."""
     snap = jobs.zone_hour_stats_job(trip_lines(spark, tables_dir), dataset_path(spark, "zone_hour_stats"))
-    return spark.read.parquet(snap.path)
+    return read_snapshot(spark, snap)
 
 
 def payment_fare_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def payment_fare_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = jobs.payment_fare_stats_job(
         trip_lines(spark, tables_dir), dataset_path(spark, "payment_fare_stats")
     )
-    return spark.read.parquet(snap.path)
+    return read_snapshot(spark, snap)
 
 
 def zone_hour_stats_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +286,7 @@ def load_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = zone_source.load_zones(
         prepare_session(spark), table_path(tables_dir, "zones"), dataset_path(spark, "zones")
     )
-    return spark.read.parquet(snap.path)
+    return read_snapshot(spark, snap)
 
 
 def zone_fare_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,7 +313,7 @@ def publish_trip_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages; with one, ``tripyard.streaming.publish.publish_events`` writes to it.
     """
     snap = publish_events.publish_events(trips(spark, tables_dir), dataset_path(spark, "trip_topic"))
-    return spark.read.parquet(snap.path).select("key", "value")
+    return read_snapshot(spark, snap).select("key", "value")
 
 
 def decode_trip_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,8 @@ class Published:
     path: str
     rows: int
     format: str
+    schema: T.StructType | None = None
+    partitioned: bool = False
 
 
 def new_run_id() -> str:
@@ -79,7 +81,21 @@ def publish(
         COMMIT_SCHEMA,
     )
     commit.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/{COMMITS}")
-    return Published(target, run, path, rows, fmt)
+    return Published(target, run, path, rows, fmt, df.schema, bool(partition_by))
+
+
+def read_snapshot(spark: SparkSession, snap: Published, options: dict | None = None) -> DataFrame:
+    """Reads a snapshot just published, with the schema it was written with.
+
+    Knowing the schema skips reading footers to infer it; partitioned snapshots
+    are read with partition discovery.
+    """
+    reader = spark.read.format(snap.format)
+    if snap.schema is not None and not snap.partitioned:
+        reader = reader.schema(snap.schema)
+    if options:
+        reader = reader.options(**options)
+    return reader.load(snap.path)
 
 
 def latest_run(spark: SparkSession, target: str) -> Published | None:
