@@ -212,7 +212,9 @@ def test_compaction_keeps_the_view(spark):
 
 def test_time_bounds_keep_a_far_future_event_out(spark):
     # The middle event carries a far-future pickup, as a bad clock would send.
-    far = [[(1, "08:02:00", 10.0)], [(9, "2031-06-03 08:03:00", 10.0)], [(1, "08:04:00", 20.0)]]
+    # Spark drops late rows with the previous batch's watermark, so the event
+    # that shows the damage arrives two batches after the far-future one.
+    far = [[(1, "08:02:00", 10.0)], [(9, "2031-06-03 08:03:00", 10.0)], [(7, "08:01:00", 1.0)], [(1, "08:04:00", 20.0)]]
     src = os.path.join(tempfile.mkdtemp(prefix="live-"), "src")
     os.makedirs(src)
     write_batches(spark, src, far)
@@ -228,5 +230,5 @@ def test_time_bounds_keep_a_far_future_event_out(spark):
 
     unbounded = run_bounded((None, None))
     bounded = run_bounded(("2024-01-01 00:00:00", "2030-01-01 00:00:00"))
-    assert any(z == 9 for z, _ in unbounded)
+    assert unbounded[(1, "08:00")] == 1  # the 08:04 event was dropped as late
     assert bounded[(1, "08:00")] == 2 and all(z != 9 for z, _ in bounded)
