@@ -47,9 +47,9 @@ def write_batches(spark, folder, batches, first_offset=0):
     return offset
 
 
-def run(spark, source, table, checkpoint, mode="upsert"):
+def run(spark, source, table, checkpoint, mode="upsert", rocksdb=False):
     raw = live.read_event_stream(spark, source, fmt="parquet", options={"maxFilesPerTrigger": "1", "pathGlobFilter": "*.parquet"})
-    q = live.run_live_demand(raw, table, checkpoint, mode=mode, available_now=True)
+    q = live.run_live_demand(raw, table, checkpoint, mode=mode, available_now=True, rocksdb_state=rocksdb)
     q.awaitTermination()
 
 
@@ -74,6 +74,16 @@ def test_late_events_reach_only_open_windows(spark):
     assert table_rows(spark, os.path.join(base, "table"), "replace") == [(1, "08:10", 1, 40.0)]
 
 
+def test_rocksdb_state_gives_the_same_table(spark):
+    base = tempfile.mkdtemp(prefix="live-")
+    src = os.path.join(base, "src")
+    os.makedirs(src)
+    write_batches(spark, src, BATCHES)
+    run(spark, src, os.path.join(base, "table"), os.path.join(base, "ckpt"), rocksdb=True)
+    assert table_rows(spark, os.path.join(base, "table"), "upsert") == EXPECTED_UPSERT
+    assert spark.conf.get(live.STATE_STORE_PROVIDER, None) != live.ROCKSDB_PROVIDER
+
+
 def test_restart_resumes_without_double_counting(spark):
     base = tempfile.mkdtemp(prefix="live-")
     src = os.path.join(base, "src")

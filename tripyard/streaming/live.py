@@ -42,6 +42,8 @@ LIVE_COLUMNS = [f.name for f in LIVE_SCHEMA.fields]
 LOG_SCHEMA = T.StructType(LIVE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 MODES = ("upsert", "replace")
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_event_stream(
@@ -121,6 +123,7 @@ def run_live_demand(
     feed_target: str | None = None,
     zones: DataFrame | None = None,
     state_partitions: int | None = None,
+    rocksdb_state: bool = False,
 ) -> StreamingQuery:
     """Starts the restartable live demand stream.
 
@@ -129,6 +132,8 @@ def run_live_demand(
     only changes how the table is read (see ``read_live_table``); both modes
     keep the full log. ``state_partitions`` sets how many partitions hold the
     window state; a stream keeps the number it first started with.
+    ``rocksdb_state`` keeps the window state in RocksDB instead of executor
+    memory, for streams with many open windows.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -143,15 +148,23 @@ def run_live_demand(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    if state_partitions is None:
-        return writer.start()
+    settings = {}
+    if state_partitions is not None:
+        settings[SHUFFLE_PARTITIONS] = str(state_partitions)
+    if rocksdb_state:
+        settings[STATE_STORE_PROVIDER] = ROCKSDB_PROVIDER
     # The started query keeps its own copy of the session settings.
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return writer.start()
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def read_live_table(spark: SparkSession, target: str, mode: str = "upsert", compacted: bool = False) -> DataFrame:
