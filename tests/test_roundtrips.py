@@ -56,3 +56,19 @@ def test_zone_load_keeps_values_as_they_are(spark):
     out = sorted(rows(zones.read_zone_source(spark, path)), key=lambda r: r["location_id"])
     assert out[1] == {"location_id": 7, "borough": "Queens", "zone_name": "Astoria, North ", "service_zone": None}
     assert out[2]["zone_name"] == "N/A"
+
+
+def test_read_mart_takes_the_newest_snapshot(spark):
+    from tripyard.sources.jdbc import read_mart
+    target = tempfile.mkdtemp(prefix="mart-")
+    store.publish(spark.range(2), target)
+    store.publish(spark.range(7), target)
+    assert read_mart(spark, target).count() == 7
+
+
+def test_parquet_files_export_to_csv(spark):
+    src = tempfile.mkdtemp(prefix="pq-")
+    spark.createDataFrame([(1, "a b "), (2, None)], "id int, s string").write.mode("append").parquet(src)
+    snap = export.export_parquet_as_csv(spark, src, tempfile.mkdtemp(prefix="csv-"), files=1)
+    back = sorted(rows(export.read_exported(spark, snap.path, schema="id int, s string")), key=lambda r: r["id"])
+    assert back == [{"id": 1, "s": "a b "}, {"id": 2, "s": None}]
