@@ -9,27 +9,23 @@ from tripyard.llm.lineage import written
 def connected_components(pairs: DataFrame) -> DataFrame:
     """(node, component) for every node of ``pairs`` (a, b); the component is its smallest node.
 
-    In each round every node joins the neighbour (or itself) that comes first in
-    a random order, and the graph shrinks to the nodes joined. The number of
-    rounds grows with the logarithm of the graph's size, whatever its shape.
+    Each round links every node's larger neighbours, and then its smaller ones,
+    to its smallest neighbour. That keeps components intact and turns each into a
+    star around its smallest node; long chains halve in every round. Rows with
+    a = b are ignored.
     """
-    edges = pairs.where("a <> b").select("a", "b").distinct()
-    joined, turn = None, 0
+    edges = pairs.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+    before = None
     while True:
-        both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        order = lambda node: F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), F.col(node).alias("node"))
-        target = written(both.groupBy("a").agg(F.least(F.min(order("b")), F.min(order("a"))).alias("first")).select("a", F.col("first.node").alias("to")))
-        if joined is None:
-            joined = target.select(F.col("a").alias("node"), F.col("to").alias("component"))
-        elif target.isEmpty():
+        both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        smallest = both.groupBy("high").agg(F.min("low").alias("first")).select("high", F.least("high", "first").alias("first"))
+        up = both.join(smallest, "high").where("low > high").select(F.col("low").alias("high"), F.col("first").alias("low")).distinct()
+        first = up.groupBy("high").agg(F.min("low").alias("first"))
+        down = up.join(first, "high").where("low <> first").select(F.col("low").alias("high"), F.col("first").alias("low"))
+        edges = written(down.unionByName(first.select("high", F.col("first").alias("low"))).distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-        else:
-            moved = joined.join(target.withColumnRenamed("a", "component"), "component", "left")
-            joined = moved.select("node", F.coalesce("to", "component").alias("component"))
-        ends = edges.join(target.withColumnRenamed("to", "a_to"), "a").join(target.select(F.col("a").alias("b"), F.col("to").alias("b_to")), "b")
-        edges = written(ends.where("a_to <> b_to").select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct())
-        turn += 1
-        if edges.isEmpty():
-            break
-    smallest = joined.groupBy("component").agg(F.min("node").alias("smallest"))
-    return written(joined.join(smallest, "component").select("node", F.col("smallest").alias("component")))
+        before = now
+    nodes = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return nodes.unionByName(edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())

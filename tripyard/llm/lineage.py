@@ -1,4 +1,4 @@
-"""Cutting lineage in the shared checkpoint folder."""
+"""Cutting lineage with tables in the shared checkpoint folder."""
 
 import uuid
 
@@ -13,14 +13,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def written(frame: DataFrame) -> DataFrame:
-    """``frame`` computed once and kept in the checkpoint folder, so lost executors can't take it along."""
-    checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint()
+def written(frame: DataFrame, name: str = "step") -> DataFrame:
+    """``frame`` computed once, written as Parquet to a new folder of the checkpoint folder, and read back.
 
-
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` written as Parquet to a new folder of the checkpoint folder, and read back."""
+    Lost executors can't take it along, and later plans start from its real size.
+    """
     spark = frame.sparkSession
     path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
     frame.write.parquet(path)
