@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripyard.llm.byte_bpe import encode_column, ship_ranks
 from tripyard.llm.decontamination import find_leaks
 from tripyard.llm.language import UNKNOWN, language_column, learn_languages
-from tripyard.llm.lineage import stored
+from tripyard.llm.lineage import written
 from tripyard.llm.secret_scan import mask_secrets, secret_spans
 from tripyard.llm.shingle_join import link_documents
 
@@ -60,5 +60,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applies all stages to the documents table; each result is written before the next stage reads it."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name)
+        docs = written(stage(spark, docs, tables_dir), name)
     return docs
