@@ -7,7 +7,8 @@ the same size and prefix are one group, and only groups enter the join.
 Groups that share a prefix shingle are candidates, and are then expanded to
 their members (one for each different set). But a shingle that thousands
 of near copies share must not pair them all. So candidates are checked in two
-steps. First each member is compared with one leader per shingle, and the links
+steps. First each member is compared with one leader per shingle (the one with
+the fewest rare shingles, which is closest to all others), and the links
 found join members into classes. Then only members of different classes that
 still share a prefix shingle are compared with each other. A pair that is never
 compared is thus always in one class already, and no link is lost.
@@ -68,18 +69,18 @@ def count_shingles(texts: DataFrame, width: int) -> bytes:
 
 
 def prefix_column(counts, text: Column, percent: int, width: int) -> Column:
-    """(n, print, prefix) of ``text``: its number of shingles, a fingerprint of the set, and its first shingles.
+    """(n, rare, print, prefix) of ``text``: how many shingles, how many of them rare, a fingerprint of the set, its first shingles.
 
     A shingle's place in the order is its cell's count in steps of a half power
     of two over the mean, then its hash. Any order gives exact results; this one
     keeps frequent shingles out of the prefixes.
     """
 
-    @F.arrow_udf("n int, print long, prefix array<long>")
+    @F.arrow_udf("n int, rare int, print long, prefix array<long>")
     def prefixes(batch: pa.Array) -> pa.Array:
         cells = np.frombuffer(counts.value, np.uint32)
         mean = max(cells.mean(), 1.0)
-        values, sizes, prints, firsts = batch.to_pylist(), [], [], []
+        values, sizes, rare, prints, firsts = batch.to_pylist(), [], [], [], []
         for low, high in text_blocks(values):
             for own in shingle_sets(values[low:high], width):
                 often = cells[(own >> np.uint64(44)).astype(np.int64)] / mean
@@ -89,10 +90,11 @@ def prefix_column(counts, text: Column, percent: int, width: int) -> Column:
                 length = size - (percent * size + 99) // 100 + 1 if size else 0
                 firsts.append(np.sort(np.partition(keys, length - 1)[:length] if size else keys).astype(np.int64))
                 sizes.append(size)
+                rare.append(int((step == 0).sum()))
                 prints.append(mix(own).sum(dtype=np.uint64))
         offsets = np.cumsum([0] + [len(f) for f in firsts]).astype(np.int32)
         prefix = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*firsts, np.empty(0, np.int64)])))
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.array(np.array(prints, np.uint64).astype(np.int64)), prefix], names=["n", "print", "prefix"])
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.array(rare, pa.int32()), pa.array(np.array(prints, np.uint64).astype(np.int64)), prefix], names=["n", "rare", "print", "prefix"])
 
     return prefixes(text)
 
@@ -120,8 +122,10 @@ def similar(candidates: DataFrame, texts: DataFrame, percent: int, width: int) -
     return both.withColumn("common", common).where(100 * F.col("common") >= percent * (F.size("a_set") + F.size("b_set") - F.col("common"))).select("a", "b")
 
 
-def close_sizes(a: str, b: str, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def may_be_similar(n: str, at: str, other_n: str, other_at: str, percent: int) -> Column:
+    """Whether two sets can be similar if their first common shingle stands at these places: enough must be left from there on."""
+    needed = F.ceil(percent * (F.col(n) + F.col(other_n)) / F.lit(100 + percent) - 1e-6)
+    return F.least(F.col(n) - F.col(at), F.col(other_n) - F.col(other_at)) >= needed
 
 
 def link_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,20 +146,21 @@ def link_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     others = sets.join(groups, ["n", "group_print"]).where("member <> group").select("member", F.col("group").alias("id"))
 
     leaders = groups.select(F.col("group").alias("id_"), "members")
-    postings = signed.where("n > 0").dropDuplicates(["id_"]).join(leaders, "id_").select(F.col("id_").alias("id"), "n", "members", F.explode("prefix").alias("shingle"))
-    heads = postings.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("head"), F.sum("members").alias("size")).where("size > 1")
-    by_group = written(postings.join(heads, "shingle").select("shingle", "id", "n", F.col("head.id").alias("head"), F.col("head.n").alias("head_n")))
-    by_member = by_group.join(others, "id").select("shingle", F.col("member").alias("id"), "n", "head", "head_n")
+    postings = signed.where("n > 0").dropDuplicates(["id_"]).join(leaders, "id_").select(F.col("id_").alias("id"), "n", "rare", "members", F.posexplode("prefix").alias("at", "shingle"))
+    heads = postings.groupBy("shingle").agg(F.min(F.struct("rare", "id", "n", "at")).alias("head"), F.sum("members").alias("size")).where("size > 1")
+    by_group = written(postings.join(heads, "shingle").select("shingle", "id", "n", "at", F.col("head.id").alias("head"), F.col("head.n").alias("head_n"), F.col("head.at").alias("head_at")))
+    by_member = by_group.join(others, "id").select("shingle", F.col("member").alias("id"), "n", "at", "head", "head_n", "head_at")
     shared = by_group.unionByName(by_member)
-    star = shared.where((F.col("id") != F.col("head")) & close_sizes("n", "head_n", percent)).select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    led = shared.where((F.col("id") != F.col("head")) & may_be_similar("n", "at", "head_n", "head_at", percent))
+    star = led.select(F.least("head", "id").alias("a"), F.greatest("head", "id").alias("b")).distinct()
     links = written(similar(star, texts, percent, width))
 
     classes = connected_components(links).select(F.col("node").alias("id"), "component")
-    placed = shared.join(classes, "id", "left").select("shingle", "id", "n", F.coalesce("component", "id").alias("class"))
+    placed = shared.join(classes, "id", "left").select("shingle", "id", "n", "at", F.coalesce("component", "id").alias("class"))
     open_ = placed.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("shingle")
     rest = written(placed.join(open_, "shingle"))
-    other = rest.select("shingle", F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("class").alias("b_class"))
-    across = rest.join(other, "shingle").where((F.col("class") < F.col("b_class")) & close_sizes("n", "b_n", percent))
+    other = rest.select("shingle", F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("at").alias("b_at"), F.col("class").alias("b_class"))
+    across = rest.join(other, "shingle").where((F.col("class") < F.col("b_class")) & may_be_similar("n", "at", "b_n", "b_at", percent))
     untested = across.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
     links = links.unionByName(similar(untested, texts, percent, width))
 
