@@ -11,10 +11,12 @@ matrix would cost the square of their length.
 import base64
 import heapq
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +27,25 @@ from tripyard.llm.word_arrays import text_blocks
 #: Contractions, words, numbers, other symbols and white space, as the rank files expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Texts of these characters only (ASCII and accented Latin letters) can be split by the faster standard library.
+PLAIN_TEXT = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
+PLAIN_CLASSES = {r"\p{L}": "A-Za-zÀ-ÖØ-öø-ÿ", r"\p{N}": "0-9", r"\s": r"\t-\r ", r"\S": r"[^\t-\r ]"}
+
 NO_PAIR = np.int64(1 << 40)
 CACHED_PIECES = 1_000_000
 LONGEST_ROW = 256
+DECODED_IDS = 1 << 18
+
+
+def plain_pattern(pattern: str) -> re.Pattern:
+    """``pattern`` for PLAIN_TEXT: its character classes written out."""
+
+    def spelt(match: re.Match) -> str:
+        inside = pattern.rfind("[", 0, match.start()) > pattern.rfind("]", 0, match.start())
+        letters = PLAIN_CLASSES[match[0]]
+        return letters if inside or letters.startswith("[") else f"[{letters}]"
+
+    return re.compile(re.sub(r"\\p\{[LN]\}|\\[sS]", spelt, pattern))
 
 
 class PairTable:
@@ -72,9 +90,12 @@ class ByteBpe:
     """Encoder and decoder for one rank file's content (base64 token and rank per line)."""
 
     def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN):
-        self.pattern = regex.compile(pattern)
+        self.pattern, self.plain = regex.compile(pattern), plain_pattern(pattern)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines()) if token}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.token_bytes = np.frombuffer(b"".join(self.ranks), np.uint8)
+        sizes, ids = np.array([len(token) for token in self.ranks]), np.fromiter(self.ranks.values(), np.int64)
+        self.token_lengths, self.token_starts = np.zeros((2, int(ids.max()) + 1), np.int64)
+        self.token_lengths[ids], self.token_starts[ids] = sizes, np.cumsum(sizes) - sizes
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = {}
         for token, rank in self.ranks.items():
@@ -88,7 +109,7 @@ class ByteBpe:
 
     def encode(self, texts: list) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers; none for a null or empty text."""
-        split = [self.pattern.findall(text) if text else [] for text in texts]
+        split = [(self.plain if PLAIN_TEXT.fullmatch(text) else self.pattern).findall(text) if text else [] for text in texts]
         new = set().union(*split) - self.cache.keys()
         if len(self.cache) + len(new) > CACHED_PIECES:
             self.cache.clear()
@@ -100,8 +121,12 @@ class ByteBpe:
                 del self.cache[piece]
         return encoded
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids in a row, and how many bytes each id gives."""
+        lengths = self.token_lengths[ids]
+        ends = np.cumsum(lengths)
+        places = np.arange(ends[-1] if len(ids) else 0) + np.repeat(self.token_starts[ids] - ends + lengths, lengths)
+        return self.token_bytes[places], lengths
 
     def _learn(self, pieces: list[str]) -> None:
         classes: dict[int, list[tuple[str, bytes]]] = {}
@@ -209,8 +234,17 @@ def decode_column(ranks: Broadcast, ids: Column, pattern: str = SPLIT_PATTERN) -
 
     @F.arrow_udf("binary")
     def decode(batch: pa.Array) -> pa.Array:
-        bpe = _loaded(ranks.value, pattern)
-        return pa.array([bpe.decode(row.as_py() or []) for row in batch], pa.binary())
+        bpe, decoded = _loaded(ranks.value, pattern), []
+        values, bounds = batch.flatten().to_numpy(), np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(batch), 0).to_numpy()))
+        low = 0
+        while low < len(batch):
+            high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + DECODED_IDS, side="right")) - 1)
+            text, lengths = bpe.decode(values[bounds[low] : bounds[high]])
+            ends = np.append(0, np.cumsum(lengths))[bounds[low : high + 1] - bounds[low]]
+            packed = text.tobytes()
+            decoded += [packed[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+            low = high
+        return pa.array(decoded, pa.binary())
 
     return decode(ids)
 
