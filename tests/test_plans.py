@@ -7,9 +7,6 @@ from tripyard.plans import tables
 
 
 def plan(df) -> str:
-    # Earlier queries in the session may have persisted equivalent plans; look
-    # at the plan Spark builds from the files.
-    df.sparkSession.catalog.clearCache()
     df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "100000")
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -40,3 +37,14 @@ def test_no_python_evaluation_on_trip_rows(spark):
     ):
         text = plan(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_reports_on_few_dates_scan_only_those(spark):
+    text = plan(tables.hourly_trips(spark, sf_dir("sf0.001")))
+    assert "GreaterThanOrEqual(tpep_pickup_datetime,2024-03-01" in text
+    assert "LessThan(tpep_pickup_datetime,2024-04-01" in text
+
+
+def test_zone_reports_scan_trips_once(spark):
+    for report in (tables.zone_peak_hours, tables.demand_heatmap):
+        assert plan(report(spark, sf_dir("sf0.001"))).count("trips.parquet") == 1

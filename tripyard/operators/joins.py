@@ -2,49 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.labels import zone_label
-from tripyard.session import checkpoint_root
-
-# The zone dimension has a few hundred rows; this bound leaves room for growth
-# while keeping a broadcast copy small on every executor.
-ZONE_BROADCAST_ROWS = 100_000
+from tripyard.session import checkpoint_root, output_root
 
 
-def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
-    """Compute ``df`` once for reuse.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for reuse: written to a new folder of its own and read back.
 
-    By default the rows are persisted to memory and disk; partitions lost with
-    an executor are recomputed from their lineage. With ``reliable`` and a
-    shared checkpoint folder they are checkpointed there instead, which also
-    cuts the lineage, for results reused many times (model training).
+    The folder lies in the shared checkpoint folder, else under the output root,
+    so the rows outlive lost executors. A cached DataFrame would not do: Spark
+    finds it again for any later query over the same paths, even when the files
+    there have changed.
     """
-    root = checkpoint_root(df.sparkSession)
-    if reliable and root is not None:
-        if not df.sparkSession.sparkContext.getCheckpointDir():
-            df.sparkSession.sparkContext.setCheckpointDir(root)
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    path = f"{(checkpoint_root(spark) or output_root(spark)).rstrip('/')}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only if it has at most ``max_rows`` rows.
 
-    The side is computed once and counted, so the decision rests on its real
-    size, not on an estimate. A larger side is returned as is and joins by
-    shuffle, where adaptive execution can still split skewed partitions.
+    A larger side is returned as is and joins by shuffle, where adaptive
+    execution can still split skewed partitions. ``df`` is counted here, so
+    materialize it first unless it is a plain scan.
     """
-    m = materialize(df)
-    return F.broadcast(m) if m.count() <= max_rows else m
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def enrich_zones(df: DataFrame, zones: DataFrame, key: str = "zone_id") -> DataFrame:
     """Left-joins zone names: adds ``zone_name``, ``borough`` and ``zone_label``.
 
-    Unknown zones keep nulls and are labelled ``Zone <id>``. The zone table
+    The zone table is read anew by every query, and Spark broadcasts it by its
+    file size. Unknown zones keep nulls and are labelled ``Zone <id>``. The zone table
     should hold each id once (``quality.check_constraints`` counts repeats); a
     repeated id would repeat the joined rows.
     """
@@ -53,7 +48,5 @@ def enrich_zones(df: DataFrame, zones: DataFrame, key: str = "zone_id") -> DataF
         F.col("zone_name"),
         F.col("borough"),
     )
-    joined = df.join(
-        broadcast_if_small(z, ZONE_BROADCAST_ROWS), F.col(key) == F.col("_zone_key"), "left"
-    ).drop("_zone_key")
+    joined = df.join(z, F.col(key) == F.col("_zone_key"), "left").drop("_zone_key")
     return joined.withColumn("zone_label", zone_label(F.col(key), "zone_name", "borough"))

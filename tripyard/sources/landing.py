@@ -63,22 +63,19 @@ def file_partitions(names: DataFrame) -> DataFrame:
 
 
 def landable_rows(trips: DataFrame) -> DataFrame:
-    """Trip rows of files with a recognised name, with their partition columns.
-
-    The name is parsed once per distinct file, not once per row; the small
-    per-file table is joined back (broadcast after a size check).
-    """
-    parts = file_partitions(trips.select(SOURCE_FILE).distinct())
-    return trips.join(broadcast_if_small(parts, LISTING_BROADCAST_ROWS), SOURCE_FILE, "inner")
+    """Trip rows of files with a recognised name, with their partition columns."""
+    name = F.col(SOURCE_FILE)
+    return trips.where(matches_landing_name(name)).withColumns(landing_partition(name))
 
 
 def land_rows(rows: DataFrame, root: str) -> Published:
     """Writes landable rows as a new run of the raw area, partitioned by file name parts.
 
-    Every task reads splits of single source files, so each task writes into few
-    partitions and no shuffle is needed before the write.
+    Rows are rebalanced by partition first, so a task writes few files however
+    the input mixes the months; a large month is still split over tasks.
     """
-    return publish(rows.select(*TRIP_COLUMNS, SOURCE_FILE, *PARTITION_COLUMNS), root, partition_by=PARTITION_COLUMNS)
+    landed = rows.select(*TRIP_COLUMNS, SOURCE_FILE, *PARTITION_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
+    return publish(landed, root, partition_by=PARTITION_COLUMNS)
 
 
 def land_monthly(trips: DataFrame, root: str) -> Published:
