@@ -5,38 +5,40 @@ import math
 from helpers import rows, trip, trips_df
 from tripyard.operators import cleaning, features, marts
 
-HOURLY_SET = [
-    trip("2024-01-01 08:00:00", "2024-01-01 08:15:00", trip_distance=2.0, PULocationID=132,
-         DOLocationID=236, fare_amount=10.0, tip_amount=1.0, total_amount=12.0),
-    trip("2024-01-01 08:30:00", "2024-01-01 08:50:00", trip_distance=4.0, PULocationID=132,
-         DOLocationID=100, fare_amount=20.0, tip_amount=2.0, total_amount=24.0),
-]
-DAILY_SET = [
-    trip("2024-01-01 08:00:00", "2024-01-01 08:15:00", passenger_count=1, trip_distance=2.0,
-         PULocationID=132, DOLocationID=236, payment_type=1, fare_amount=10.0, tip_amount=1.0,
-         total_amount=12.0),
-    trip("2024-01-01 09:00:00", "2024-01-01 09:20:00", passenger_count=2, trip_distance=3.0,
-         PULocationID=100, DOLocationID=200, payment_type=2, fare_amount=15.0, tip_amount=0.0,
-         total_amount=16.0),
+# Made-up trips: three in one zone and hour, one in the next hour.
+EVENING = [
+    trip("2024-07-19 18:05:00", "2024-07-19 18:17:00", trip_distance=1.6, PULocationID=79, DOLocationID=4,
+         passenger_count=1, payment_type=1, fare_amount=9.0, tip_amount=1.8, total_amount=14.3),
+    trip("2024-07-19 18:20:00", "2024-07-19 18:26:00", trip_distance=0.9, PULocationID=79, DOLocationID=107,
+         passenger_count=4, payment_type=2, fare_amount=6.0, tip_amount=0.0, total_amount=9.5),
+    trip("2024-07-19 18:59:59", "2024-07-19 19:29:59", trip_distance=8.0, PULocationID=79, DOLocationID=138,
+         passenger_count=1, payment_type=2, fare_amount=36.0, tip_amount=3.6, total_amount=48.0),
+    trip("2024-07-19 19:00:00", "2024-07-19 19:10:00", trip_distance=2.5, PULocationID=79, DOLocationID=79,
+         passenger_count=2, payment_type=4, fare_amount=13.0, tip_amount=0.0, total_amount=16.2),
 ]
 
 
-def test_hourly_mart_on_two_trips(spark):
-    out = rows(marts.hourly_zone_demand(trips_df(spark, HOURLY_SET)))
-    assert len(out) == 1
-    r = out[0]
-    assert r["zone_id"] == 132 and r["trip_count"] == 2
-    assert (r["avg_fare"], r["avg_distance"], r["avg_duration_minutes"]) == (15.0, 3.0, 17.5)
-    assert (r["total_revenue"], r["avg_tip_percentage"]) == (36.0, 10.0)
+def test_hourly_mart_groups_by_zone_and_hour(spark):
+    out = {r["hour_start"].hour: r for r in rows(marts.hourly_zone_demand(trips_df(spark, EVENING)))}
+    assert {hour: r["trip_count"] for hour, r in out.items()} == {18: 3, 19: 1}
+    r = out[18]
+    assert (r["avg_fare"], r["avg_distance"], r["avg_duration_minutes"]) == (17.0, 3.5, 16.0)
+    assert (r["total_revenue"], r["avg_tip_percentage"]) == (71.8, 10.0)
+
+
+def test_daily_mart_shares_and_means(spark):
+    (r,) = rows(marts.daily_summary(trips_df(spark, EVENING)))
+    assert r["total_trips"] == 4 and r["total_revenue"] == 88.0
+    assert (r["avg_fare"], r["avg_trip_distance"]) == (16.0, 3.25)
+    assert (r["cash_payment_pct"], r["credit_payment_pct"], r["avg_passenger_count"]) == (50.0, 25.0, 2.0)
 
 
-def test_daily_mart_on_two_trips(spark):
-    out = rows(marts.daily_summary(trips_df(spark, DAILY_SET)))
-    assert len(out) == 1
-    r = out[0]
-    assert r["total_trips"] == 2 and r["total_revenue"] == 28.0
-    assert (r["avg_fare"], r["avg_trip_distance"]) == (12.5, 2.5)
-    assert (r["cash_payment_pct"], r["credit_payment_pct"], r["avg_passenger_count"]) == (50.0, 50.0, 1.5)
+def test_tips_of_any_size_count(spark):
+    when = ("2024-05-05 10:00:00", "2024-05-05 10:10:00")
+    big = [trip(*when, fare_amount=10.0, tip_amount=5_000_000.0), trip(*when, fare_amount=10.0, tip_amount=1.0)]
+    assert rows(marts.hourly_zone_demand(trips_df(spark, big)))[0]["avg_tip_percentage"] == 25_000_005.0
+    steep = [trip(*when, fare_amount=0.01, tip_amount=3_900_000.0)] * 4
+    assert rows(marts.hourly_zone_demand(trips_df(spark, steep)))[0]["avg_tip_percentage"] == 3.9e10
 
 
 def test_clean_trips_bounds(spark):
@@ -61,7 +63,7 @@ def test_clean_trips_bounds(spark):
 
 
 def test_repeated_rows_count_each_time(spark):
-    t = HOURLY_SET[0]
+    t = EVENING[0]
     out = rows(marts.hourly_zone_demand(trips_df(spark, [t, t, t])))
     assert out[0]["trip_count"] == 3
 

@@ -11,7 +11,7 @@ def test_ratio_units_round_half_away_from_zero(spark):
         "t long, f long",
     )
     got = [r[0] for r in df.select(ratio_units("t", "f")).collect()]
-    assert got == [3333333333, -3333333333, 6666666667, 1250000000, None, None, None, None]
+    assert got == [3333333333, -3333333333, 6666666667, 1250000000, None, None, 7142857142857142857, None]
 
 
 def test_cents_and_means(spark):

@@ -4,7 +4,7 @@ from helpers import rows
 from tripyard.operators import marts, quality
 
 # Made-up CSV trip lines for the test; the variants below are deliberately malformed.
-LINE = "1,2024-01-15 08:15:00,2024-01-15 08:30:00,1,3.5,1,N,132,236,1,18.5,0.0,0.5,4.5,0.0,1.0,24.5,0.0,0.0"
+LINE = "2,2024-09-03 21:47:12,2024-09-03 22:02:40,2,6.25,1,N,48,170,1,27.75,1.0,0.5,6.3,0.0,1.0,39.05,2.5,0.0"
 HEADER = "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance"
 
 
@@ -14,9 +14,9 @@ def lines_df(spark, lines):
 
 def test_one_line_gives_zone_hour_and_payment_records(spark):
     zh = rows(marts.zone_hour_stats_from_text(lines_df(spark, [LINE])))
-    assert zh == [{"zone_id": 132, "hour": "2024-01-15T08", "trip_count": 1, "avg_fare": 18.5, "avg_distance": 3.5}]
+    assert zh == [{"zone_id": 48, "hour": "2024-09-03T21", "trip_count": 1, "avg_fare": 27.75, "avg_distance": 6.25}]
     pf = rows(marts.payment_fare_stats_from_text(lines_df(spark, [LINE])))
-    assert pf == [{"payment_type": 1, "trip_count": 1, "avg_fare": 18.5, "avg_tip": 4.5}]
+    assert pf == [{"payment_type": 1, "trip_count": 1, "avg_fare": 27.75, "avg_tip": 6.3}]
 
 
 def test_header_blank_and_junk_lines(spark):
@@ -49,12 +49,21 @@ def test_dirty_fields(spark):
         variant(p4="nan"),                    # NaN distance: fails zone-hour only
         variant(p13=""),                      # empty tip: fails payment only
         variant(p10="-5.0"),                  # non-positive fare: dropped, counted in zone-hour
-        variant(p1="2024-01-15"),             # short pickup: fails zone-hour
+        variant(p1="2024-09-03"),             # short pickup: fails zone-hour
         ",".join(fields[:9]),                 # truncated line
     ])
     zh = {r["zone_id"]: r["trip_count"] for r in rows(marts.zone_hour_stats_from_text(df))}
-    assert zh == {132: 2, None: 1}
+    assert zh == {48: 2, None: 1}
     pf = {r["payment_type"]: r["trip_count"] for r in rows(marts.payment_fare_stats_from_text(df))}
     assert pf == {1: 4}
     bad = {r["profile"]: r["bad_rows"] for r in rows(quality.count_bad_text_rows(df))}
     assert bad == {"zone_hour": 5, "payment_fare": 3}
+
+
+def test_numbers_of_any_size_count(spark):
+    fields = LINE.split(",")
+    lines = [",".join([*fields[:10], fare, *fields[11:]]) for fare in ("1000000000000000", "0.0000001")]
+    df = lines_df(spark, lines)
+    out = rows(marts.zone_hour_stats_from_text(df))[0]
+    assert out["trip_count"] == 2 and out["avg_fare"] == 5e14
+    assert {r["bad_rows"] for r in rows(quality.count_bad_text_rows(df))} == {0}

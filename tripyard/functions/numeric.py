@@ -42,28 +42,26 @@ def cents(c: Column | str, scale: int = 100) -> Column:
 
 # Per-trip ratios are kept as longs in units of 1e-10.
 RATIO_UNITS = 10**10
-# Below this many cents a numerator times 2 * RATIO_UNITS fits in a long.
+# Below this many cents a numerator times 2 * RATIO_UNITS fits in a long; larger ones are divided as decimals.
 RATIO_SAFE_CENTS = 4 * 10**8
 
 
 def ratio_units(num: str, den: str) -> Column:
-    """``num / den`` of two whole-cent columns (by name) as a long in units of 1e-10.
+    """``num / den`` of two whole-cent columns (by name) as decimal(38,0) in units of 1e-10.
 
-    Rounded half away from zero with exact integer arithmetic, so sums of these
-    do not depend on order. Null when the denominator is not positive or the
-    numerator is too large to scale within a long.
+    Rounded half away from zero with exact arithmetic, so sums of these do not
+    depend on order. Null when the denominator is not positive.
     """
     u2 = 2 * RATIO_UNITS
     magnitude = f"(abs({num}) * {u2} + {den}) div (2 * {den})"
-    return F.expr(
-        f"CASE WHEN {den} > 0 AND abs({num}) < {RATIO_SAFE_CENTS} "
-        f"THEN CASE WHEN {num} < 0 THEN -{magnitude} ELSE {magnitude} END END"
-    )
+    small = f"CAST(CASE WHEN {num} < 0 THEN -{magnitude} ELSE {magnitude} END AS decimal(38,0))"
+    large = f"CAST(round(CAST({num} AS decimal(19,0)) * {RATIO_UNITS} / CAST({den} AS decimal(19,0)), 0) AS decimal(38,0))"
+    return F.expr(f"CASE WHEN {den} > 0 THEN CASE WHEN abs({num}) < {RATIO_SAFE_CENTS} THEN {small} ELSE {large} END END")
 
 
 def mean_of_units(units: Column, places: int, scale: int) -> Column:
-    """Exact mean of a long column divided by ``scale``, rounded half-up, as double."""
-    total = F.sum(units).cast("decimal(20,0)")
+    """Exact mean of a whole-number column divided by ``scale``, rounded half-up, as double."""
+    total = F.sum(units).cast("decimal(30,0)")
     n = (F.count(units) * F.lit(scale)).cast("decimal(30,0)")
     return F.round(F.try_divide(total, n), places).cast("double")
 

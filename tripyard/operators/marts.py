@@ -188,7 +188,7 @@ def zone_hour_stats_from_text(lines: DataFrame) -> DataFrame:
     (see ``sources.text.split_lines``); groups left with no trips are dropped.
     """
     p = parse_zone_hour_fields(split_lines(lines))
-    ok = F.col("parsed") & (F.col("fare") > 0) & (F.col("distance") > 0)
+    ok = F.col("parsed") & F.col("positive")
     return (
         p.groupBy("zone_id", "hour")
         .agg(
@@ -206,7 +206,7 @@ def payment_fare_stats_from_text(lines: DataFrame) -> DataFrame:
     Lines that fail to parse are left out, then lines with fare at or below zero.
     """
     p = parse_payment_fields(split_lines(lines))
-    ok = F.col("parsed") & (F.col("fare") > 0)
+    ok = F.col("parsed") & F.col("positive")
     return (
         p.groupBy("payment_type")
         .agg(

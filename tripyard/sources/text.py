@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.functions.numeric import is_finite
+from tripyard.sources.trips import read_file_name
+
 # Field positions in an exported trip line.
 PICKUP_FIELD = 1
 DISTANCE_FIELD = 4
@@ -24,8 +27,9 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A whole number, optionally signed.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
-# Exact type for parsed numbers; six decimals keep text values exact.
-TEXT_NUMBER_TYPE = "decimal(20,6)"
+# Exact type for parsed numbers: six decimals and up to 18 digits before the
+# point, which leaves a mean enough places to be rounded exactly.
+TEXT_NUMBER_TYPE = "decimal(24,6)"
 
 
 # Characters trimmed around lines and fields: space, tab, line feed, vertical
@@ -41,7 +45,7 @@ def strip_ws(c: Column) -> Column:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of CSV files as ``file_name, line``."""
     return spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
+        read_file_name().alias("file_name"), F.col("value").alias("line")
     )
 
 
@@ -80,8 +84,13 @@ def field(i: int) -> Column:
 
 def number_or_fail(c: Column) -> tuple[Column, Column]:
     """(value, ok) for a field that must be a finite decimal number."""
-    ok = c.isNotNull() & c.rlike(NUMBER_PATTERN)
-    return F.when(ok, c).try_cast(TEXT_NUMBER_TYPE), ok & F.when(ok, c).try_cast(TEXT_NUMBER_TYPE).isNotNull()
+    number = F.when(c.rlike(NUMBER_PATTERN), c)
+    return number.try_cast(TEXT_NUMBER_TYPE), number.isNotNull() & is_finite(number.try_cast("double"))
+
+
+def is_positive(c: Column) -> Column:
+    """Whether a number field is above zero, however small or large it is."""
+    return F.coalesce(F.when(c.rlike(NUMBER_PATTERN), c).try_cast("double") > 0, F.lit(False))
 
 
 def key_or_fail(c: Column, type_: str) -> tuple[Column, Column]:
@@ -95,7 +104,7 @@ def zone_hour_columns() -> dict[str, Column]:
     """Expressions of the zone-hour profile over ``fields``.
 
     ``zone_id``, ``hour`` (pickup text with spaces turned to ``T``, first 13
-    characters), ``fare``, ``distance`` and ``parsed`` (all required fields are
+    characters), ``fare``, ``distance``, ``positive`` (both above zero) and ``parsed`` (all required fields are
     present and well formed).
     """
     pickup = F.regexp_replace(field(PICKUP_FIELD), " ", "T")
@@ -108,12 +117,13 @@ def zone_hour_columns() -> dict[str, Column]:
         "hour": F.substring(pickup, 1, 13),
         "fare": fare,
         "distance": dist,
+        "positive": is_positive(field(FARE_FIELD)) & is_positive(field(DISTANCE_FIELD)),
         "parsed": F.coalesce(hour_ok & fare_ok & dist_ok & zone_ok, F.lit(False)),
     }
 
 
 def payment_columns() -> dict[str, Column]:
-    """Expressions of the payment profile over ``fields``: ``payment_type, fare, tip, parsed``."""
+    """Expressions of the payment profile over ``fields``: ``payment_type, fare, tip, positive, parsed``."""
     fare, fare_ok = number_or_fail(field(FARE_FIELD))
     tip, tip_ok = number_or_fail(field(TIP_FIELD))
     pay, pay_ok = key_or_fail(field(PAYMENT_FIELD), "bigint")
@@ -121,6 +131,7 @@ def payment_columns() -> dict[str, Column]:
         "payment_type": pay,
         "fare": fare,
         "tip": tip,
+        "positive": is_positive(field(FARE_FIELD)),
         "parsed": F.coalesce(fare_ok & tip_ok & pay_ok, F.lit(False)),
     }
 
