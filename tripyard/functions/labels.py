@@ -42,7 +42,7 @@ def payment_slug(code: Column | str) -> Column:
     """Slug of a payment code; an unmapped code becomes its decimal text."""
     code = col_(code)
     return F.coalesce(
-        F.try_element_at(_literal_map(PAYMENT_SLUGS), code.cast("int")),
+        F.try_element_at(_literal_map(PAYMENT_SLUGS).cast("map<bigint,string>"), code.cast("bigint")),
         code.cast("string"),
     )
 

@@ -2,7 +2,7 @@
 
 The listing has one row per file: name, size, modification time, and the
 column names and physical types its Parquet footer declares (null when the
-footer cannot be read). Footers are read on the executors, a batch of files per
+file is not valid Parquet). Footers are read on the executors, a batch of files per
 task, so listing a large folder does not funnel through the driver.
 
 Monthly files drift: some spell a column differently (``Airport_fee``) or store
@@ -14,14 +14,18 @@ own and cast to the contract, and the groups are unioned.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.schema import SOURCE_FILE, TRIP_SCHEMA
+from tripyard.sources.trips import read_file_name
 
 LISTING_SCHEMA = T.StructType(
     [
@@ -35,21 +39,30 @@ LISTING_SCHEMA = T.StructType(
 )
 
 
-def _local_path(uri: str) -> str:
-    return uri[len("file:"):] if uri.startswith("file:") else uri
+def read_footer(uri: str) -> pa.Schema | None:
+    """The schema in a Parquet file's footer; None for a file that is not valid Parquet.
+
+    The file is opened through the file system its path names. Any other
+    failure, such as an unreachable store, is raised: it says nothing about the
+    file.
+    """
+    if uri.startswith("file:") or "://" not in uri:
+        filesystem, path = fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    else:
+        filesystem, path = fs.FileSystem.from_uri(quote(uri, safe=":/"))
+        path = unquote(path)
+    with filesystem.open_input_file(path) as file:
+        try:
+            return pq.read_schema(file)
+        except pa.ArrowInvalid:
+            return None
 
 
 def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        names, types = [], []
-        for uri in b["path"]:
-            try:
-                schema = pq.read_schema(_local_path(uri))
-                names.append([f.name for f in schema])
-                types.append([str(f.type) for f in schema])
-            except Exception:  # an unreadable file is reported, not raised
-                names.append(None)
-                types.append(None)
+        schemas = [read_footer(uri) for uri in b["path"]]
+        names = [None if s is None else s.names for s in schemas]
+        types = [None if s is None else [str(t) for t in s.types] for s in schemas]
         yield pd.DataFrame(
             {
                 "file_name": b["file_name"],
@@ -86,7 +99,7 @@ def _contract_column(available: list[str], field: T.StructField):
     src = by_lower.get(field.name.lower())
     if src is None:
         return F.lit(None).cast(field.dataType).alias(field.name)
-    return F.col(f"`{src}`").cast(field.dataType).alias(field.name)
+    return F.col(f"`{src}`").try_cast(field.dataType).alias(field.name)
 
 
 def read_trip_files(spark: SparkSession, listing: DataFrame) -> DataFrame:
@@ -105,7 +118,7 @@ def read_trip_files(spark: SparkSession, listing: DataFrame) -> DataFrame:
         parts.append(
             df.select(
                 *[_contract_column(list(names), f) for f in TRIP_SCHEMA.fields],
-                F.col("_metadata.file_name").alias(SOURCE_FILE),
+                read_file_name().alias(SOURCE_FILE),
             )
         )
     if not parts:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.schema import SOURCE_FILE, TRIP_TABLE_SCHEMA
 
 
+def read_file_name() -> Column:
+    """Name of the file a row was read from; file metadata gives it URL-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def scan_trips(spark: SparkSession, path: str | list[str], has_source_file: bool | None = None) -> DataFrame:
     """Trip rows from Parquet, typed by the 19-column contract plus ``source_file``.
 
@@ -25,4 +30,4 @@ def scan_trips(spark: SparkSession, path: str | list[str], has_source_file: bool
     # file metadata.
     if has_source_file:
         return df
-    return df.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+    return df.withColumn(SOURCE_FILE, read_file_name())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.dates import parse_event_time
-from tripyard.functions.numeric import cents, mean_of_cents
+from tripyard.functions.numeric import cents, is_finite, mean_of_cents
 from tripyard.schema import (
     DISTANCE,
     DROPOFF,
@@ -31,6 +31,9 @@ WINDOW_SIZE = "15 minutes"
 WINDOW_SLIDE = "5 minutes"
 LATENESS = "10 minutes"
 
+# Only what the JSON standard allows: no NaN or infinite numbers, no single quotes.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
 
 def _zero_if_missing(c: str) -> Column:
     """Null or NaN become 0, as the event format has no missing numbers."""
@@ -89,9 +92,9 @@ def decode_events(
     events outside [time_from, time_to): one far-future pickup would otherwise
     move a stream's watermark past every real window and close them all.
     """
-    parsed = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA, JSON_OPTIONS)
     flat = raw.select(*keep, F.inline(F.array(parsed)))
-    out = flat.withColumn("event_time", parse_event_time(PICKUP)).where(F.col(FARE) > 0)
+    out = flat.withColumn("event_time", parse_event_time(PICKUP)).where((F.col(FARE) > 0) & is_finite(FARE))
     if time_from is not None:
         out = out.where(F.col("event_time") >= F.lit(time_from).cast("timestamp"))
     if time_to is not None:
