@@ -53,15 +53,23 @@ def peak_tip_hour(tips: DataFrame) -> DataFrame:
 
 
 def busiest_zones(profile: DataFrame, n: int) -> DataFrame:
-    """The ``n`` zones with the largest summed ``avg_trip_count``, ties to the smaller id."""
+    """The ``n`` zones with the largest summed ``avg_trip_count``, ties to the smaller id.
+
+    Each keeps its name, borough and ``hours`` (at most 24 of them), so that
+    reports on these zones need the profile only once.
+    """
     if n < 1:
         raise ValueError("n must be positive")
     return (
         profile.groupBy("zone_id")
-        .agg(quantize(F.sum("avg_trip_count")).alias("_total"))
+        .agg(
+            quantize(F.sum("avg_trip_count")).alias("_total"),
+            F.min("zone_name").alias("zone_name"),
+            F.min("borough").alias("borough"),
+            F.collect_list(F.struct("hour", "avg_trip_count")).alias("hours"),
+        )
         .orderBy(F.col("_total").desc(), F.col("zone_id").asc())
         .limit(n)
-        .select("zone_id", "_total")
     )
 
 
@@ -71,27 +79,18 @@ def zone_peak_hours(profile: DataFrame, n: int = 5) -> DataFrame:
     Zones rank by the sum of their profile means. ``name`` falls back to
     ``Zone <id>``.
     """
-    top = busiest_zones(profile, n)
-    by_zone = Window.partitionBy("zone_id").orderBy(
-        F.col("avg_trip_count").desc(), F.col("hour").asc()
-    )
-    peaks = (
-        profile.join(top, "zone_id", "left_semi")
-        .withColumn("_rn", F.row_number().over(by_zone))
-        .where(F.col("_rn") == 1)
-    )
+    best = F.array_max(F.transform("hours", lambda h: F.struct(h["avg_trip_count"].alias("value"), (-h["hour"]).alias("early"), h["hour"].alias("hour"))))
     return (
-        peaks.join(top, "zone_id")
+        busiest_zones(profile, n)
+        .withColumn("_peak", best)
+        .orderBy(F.col("_total").desc(), F.col("zone_id").asc())
         .select(
             "zone_id",
             zone_display_name("zone_id", "zone_name").alias("name"),
             "borough",
-            F.col("hour").alias("peak_hour"),
-            F.col("avg_trip_count").alias("peak_value"),
-            "_total",
+            F.col("_peak.hour").alias("peak_hour"),
+            F.col("_peak.value").alias("peak_value"),
         )
-        .orderBy(F.col("_total").desc(), F.col("zone_id").asc())
-        .drop("_total")
     )
 
 
@@ -101,20 +100,15 @@ def demand_heatmap(profile: DataFrame, top_n: int = 20) -> DataFrame:
     ``value`` is the profile mean, 0 where the profile has no row;
     ``intensity = value / max(1, largest value in the grid)``.
     """
-    top = busiest_zones(profile, top_n)
-    names = profile.select("zone_id", "zone_name").dropDuplicates(["zone_id"])
-    grid = top.select("zone_id", "_total", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    cells = grid.join(
-        profile.select("zone_id", "hour", "avg_trip_count"), ["zone_id", "hour"], "left"
-    ).join(names, "zone_id", "left")
-    value = F.coalesce(F.col("avg_trip_count"), F.lit(0.0))
+    grid = busiest_zones(profile, top_n).withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    found = F.get(F.filter("hours", lambda h: h["hour"] == F.col("hour")), 0)["avg_trip_count"]
     whole = Window.partitionBy()
     return (
-        cells.select(
+        grid.select(
             "zone_id",
             zone_display_name("zone_id", "zone_name").alias("name"),
             "hour",
-            value.alias("value"),
+            F.coalesce(found, F.lit(0.0)).alias("value"),
             "_total",
         )
         .withColumn(

@@ -177,8 +177,9 @@ def tip_vs_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    march = cleaning.clean_trips(trips(spark, tables_dir), start="2024-03-01", end="2024-04-01")
     return reports.hourly_trips(
-        hourly_mart(spark, tables_dir), "2024-03-01", "2024-03-31", zone_id=161, hour_from=7, hour_to=9
+        marts.hourly_zone_demand(march, cleaned=True), "2024-03-01", "2024-03-31", zone_id=161, hour_from=7, hour_to=9
     )
 
 
@@ -223,6 +224,7 @@ def overview_kpis(spark: SparkSession, tables_dir: str, days: int = 30) -> DataF
     else:
         date_to = bounds["max_date"]
         date_from = max(bounds["min_date"], date_to - dt.timedelta(days=days - 1))
+        clean = cleaning.clean_trips(trips(spark, tables_dir), start=date_from, end=date_to + dt.timedelta(days=1))
         hourly = marts.hourly_zone_demand(clean, cleaned=True)
         daily = marts.daily_summary(clean, cleaned=True)
         kpis = reports.trip_summary(hourly, date_from, date_to)
@@ -310,7 +312,7 @@ def publish_trip_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encodes every trip as a keyed JSON event, publishes them and reads them back.
 
     Without a message broker the topic is a snapshot folder of ``key, value``
-    messages; with one, ``tripyard.streaming.publish.publish_events`` writes to it.
+    messages; with one, ``tripyard.streaming.publish.publish_to_kafka`` writes to it.
     """
     snap = publish_events.publish_events(trips(spark, tables_dir), dataset_path(spark, "trip_topic"))
     return read_snapshot(spark, snap).select("key", "value")
@@ -324,18 +326,18 @@ def sliding_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.sliding_zone_demand(decode_trip_events(spark, tables_dir))
 
 
-def _run_live(spark: SparkSession, tables_dir: str, mode: str) -> str:
+def _run_live(spark: SparkSession, tables_dir: str, mode: str, feed: bool = False) -> str:
     """Runs the live stream over the raw messages until they are consumed.
 
     Each call uses a fresh checkpoint and table, so the whole topic arrives as
-    one micro-batch. Returns the live table's location.
+    one micro-batch. With ``feed`` the live feed is written after each batch.
+    Returns the folder that holds the live ``table`` and the ``feed``.
     """
     prepare_session(spark)
     run = new_run_id()
     base = dataset_path(spark, f"live_{mode}/run={run}")
-    raw = live.read_event_stream(
-        spark, tables_dir, fmt="parquet", options={"pathGlobFilter": "trip_events.parquet"}
-    )
+    # The pattern makes the stream read the table as one file or as a folder of files.
+    raw = live.read_event_stream(spark, table_path(tables_dir, "trip_events") + "*", fmt="parquet")
     q = live.run_live_demand(
         raw,
         f"{base}/table",
@@ -343,19 +345,21 @@ def _run_live(spark: SparkSession, tables_dir: str, mode: str) -> str:
         mode=mode,
         available_now=True,
         state_partitions=spark.sparkContext.defaultParallelism,
+        feed_target=f"{base}/feed" if feed else None,
+        zones=zones(spark, tables_dir) if feed else None,
     )
     q.awaitTermination()
-    return f"{base}/table"
+    return base
 
 
 def live_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live table (upsert mode) after the stream consumed all messages."""
-    return live.read_live_table(spark, _run_live(spark, tables_dir, "upsert"), "upsert")
+    return live.read_live_table(spark, _run_live(spark, tables_dir, "upsert") + "/table", "upsert")
 
 
 def live_zone_demand_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live table in replace mode: only the last micro-batch's changed windows."""
-    return live.read_live_table(spark, _run_live(spark, tables_dir, "replace"), "replace")
+    return live.read_live_table(spark, _run_live(spark, tables_dir, "replace") + "/table", "replace")
 
 
 def live_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,7 +367,8 @@ def live_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live.live_feed(live_zone_demand(spark, tables_dir), zones(spark, tables_dir))
+    """The newest feed that the stream wrote while it consumed all messages."""
+    return live.read_feed(spark, _run_live(spark, tables_dir, "upsert", feed=True) + "/feed")
 
 
 # Landing, ingest and refresh ---------------------------------------------------
@@ -421,7 +426,7 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trains on feature rows before December 2024 and predicts the December rows."""
-    features = materialize(fare_features(trips(spark, tables_dir)), reliable=True)
+    features = materialize(fare_features(trips(spark, tables_dir)))
     train, test = model.split_by_time(features, "2024-12-01", "2025-01-01")
     fitted = model.train_fare_model(train)
     return model.predict_fares(fitted, test)

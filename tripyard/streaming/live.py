@@ -11,6 +11,7 @@ rows, and re-appending the same batch changes nothing a reader sees.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +42,7 @@ LIVE_COLUMNS = [f.name for f in LIVE_SCHEMA.fields]
 # The stored log: live rows plus the micro-batch that wrote them.
 LOG_SCHEMA = T.StructType(LIVE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 MODES = ("upsert", "replace")
+COMPACT_EVERY = 100
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -87,7 +89,9 @@ def live_batch_writer(target: str, feed_target: str | None = None, zones: DataFr
     """A ``foreachBatch`` function appending each batch's changed windows.
 
     Empty batches and rows without a zone are skipped. With ``feed_target``, the
-    live feed is recomputed from the table after every written batch.
+    live feed is recomputed from the table after every written batch; the table
+    is compacted every COMPACT_EVERY batches, so that this doesn't reread its
+    whole history.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -105,7 +109,9 @@ def live_batch_writer(target: str, feed_target: str | None = None, zones: DataFr
             rows.unpersist()
         if feed_target is not None and zones is not None:
             spark = batch.sparkSession
-            feed = live_feed(read_live_table(spark, target, "upsert"), zones)
+            if batch_id and batch_id % COMPACT_EVERY == 0:
+                compact_live_table(spark, target, batch_id - 1)
+            feed = live_feed(read_live_table(spark, target, "upsert", compacted=True), zones)
             feed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
                 feed_target
             )
@@ -124,6 +130,7 @@ def run_live_demand(
     zones: DataFrame | None = None,
     state_partitions: int | None = None,
     rocksdb_state: bool = False,
+    time_bounds: tuple[str | None, str | None] = (None, None),
 ) -> StreamingQuery:
     """Starts the restartable live demand stream.
 
@@ -133,13 +140,14 @@ def run_live_demand(
     keep the full log. ``state_partitions`` sets how many partitions hold the
     window state; a stream keeps the number it first started with.
     ``rocksdb_state`` keeps the window state in RocksDB instead of executor
-    memory, for streams with many open windows.
+    memory, for streams with many open windows. ``time_bounds`` keeps events
+    outside a plausible time range from closing all windows (see ``live_windows``).
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     spark = raw_stream.sparkSession
     writer = (
-        live_windows(raw_stream)
+        live_windows(raw_stream, time_bounds=time_bounds)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(live_batch_writer(target, feed_target, zones))
@@ -230,6 +238,17 @@ def compact_live_table(spark: SparkSession, target: str, upto_batch: int):
     return publish(view.withColumn("compacted_upto", F.lit(upto_batch).cast("bigint")), _compacted_path(target))
 
 
+def read_feed(spark: SparkSession, feed_target: str) -> DataFrame:
+    """The newest feed that the stream wrote (``feed``, ``entries``); an empty one if it wrote none."""
+    try:
+        written = spark.read.parquet(feed_target)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.sql("SELECT '[]' AS feed, 0 AS entries")
+    return written.orderBy(F.col("batch_id").desc()).limit(1).select("feed", "entries")
+
+
 def live_demand(live: DataFrame, zones: DataFrame, lookback: str = "1 hour", limit: int = 500) -> DataFrame:
     """Recent live windows with zone names, newest first, then by zone.
 
