@@ -32,7 +32,7 @@ PLAIN_TEXT = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
 PLAIN_CLASSES = {r"\p{L}": "A-Za-zÀ-ÖØ-öø-ÿ", r"\p{N}": "0-9", r"\s": r"\t-\r ", r"\S": r"[^\t-\r ]"}
 
 NO_PAIR = np.int64(1 << 40)
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 400_000
 LONGEST_ROW = 256
 DECODED_IDS = 1 << 18
 
@@ -103,7 +103,6 @@ class ByteBpe:
                 left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
-        self.pairs = pairs
         self.table = PairTable(np.fromiter(pairs, np.int64, len(pairs)), np.fromiter(pairs.values(), np.int64, len(pairs)))
         self.cache: dict[str, bytes] = {}
 
@@ -187,7 +186,8 @@ class ByteBpe:
     def _merge_long(self, raw: bytes) -> list[int]:
         ids = self.byte_ids[np.frombuffer(raw, np.uint8)].tolist()
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        heap = [(self.pairs[key], i, key) for i in range(len(ids) - 1) if (key := ids[i] << 32 | ids[i + 1]) in self.pairs]
+        keys = np.array(ids[:-1]) << 32 | np.array(ids[1:])
+        heap = [(rank, i, key) for i, (rank, key) in enumerate(zip(self.table.find(keys).tolist(), keys.tolist(), strict=True)) if rank < NO_PAIR]
         heapq.heapify(heap)
         while heap:
             rank, i, key = heapq.heappop(heap)
@@ -199,12 +199,15 @@ class ByteBpe:
             if after[i] < len(ids):
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < len(ids) and (key := ids[a] << 32 | ids[b]) in self.pairs:
-                    heapq.heappush(heap, (self.pairs[key], a, key))
+                if a >= 0 and b < len(ids):
+                    key = ids[a] << 32 | ids[b]
+                    rank = int(self.table.find(np.array([key]))[0])
+                    if rank < NO_PAIR:
+                        heapq.heappush(heap, (rank, a, key))
         return [i for i in ids if i >= 0]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _loaded(rank_lines: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(rank_lines, pattern)
 
@@ -224,7 +227,9 @@ def encode_column(ranks: Broadcast, text: Column, pattern: str = SPLIT_PATTERN)
         for first, last in text_blocks(texts):
             ids += bpe.encode(texts[first:last])
         offsets = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        packed = b"".join(ids)
+        ids.clear()
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(packed, np.int32)))
 
     return encode(text)
 
