@@ -36,3 +36,19 @@ def test_fare_model_beats_distance_bucket_baseline(spark):
     mae = model.mean_absolute_error(pred, "predicted_fare")
     base = model.mean_absolute_error(model.bucket_baseline(train, test), "distance_bucket_mean")
     assert mae <= 0.6 * base
+
+
+def test_exact_quantiles_equal_sorted_fares(spark):
+    fares: dict[int, list] = {}
+    trips = tables.trips(spark, sf_dir("sf0.001"))
+    for r in clean_trips(trips).select("PULocationID", "fare_amount").collect():
+        fares.setdefault(r[0], []).append(r[1])
+    found = {r["zone_id"]: r for r in tables.zone_fare_quantiles_exact(spark, sf_dir("sf0.001")).collect()}
+    assert found.keys() == fares.keys()
+    for zone, own in fares.items():
+        own.sort()
+        n, r = len(own), found[zone]
+        assert r["trip_count"] == n
+        for name, rank in (("fare_p50", -(-n // 2)), ("fare_p90", -(-9 * n // 10))):
+            expected = own[rank - 1], own[max(1, rank - n // 100) - 1], own[min(n, rank + n // 100) - 1]
+            assert (r[name], r[f"{name}_low"], r[f"{name}_high"]) == expected

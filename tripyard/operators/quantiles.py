@@ -1,8 +1,8 @@
-"""Approximate fare quantiles per pickup zone."""
+"""Approximate and exact fare quantiles per pickup zone."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.operators.cleaning import clean_trips
@@ -30,3 +30,27 @@ def zone_fare_quantiles(trips: DataFrame, cleaned: bool = False, accuracy: int =
         F.col("_q")[0].alias("fare_p50"),
         F.col("_q")[1].alias("fare_p90"),
     )
+
+
+def zone_fare_quantiles_exact(trips: DataFrame, cleaned: bool = False) -> DataFrame:
+    """Exact median and 90th percentile fare per zone, never interpolated.
+
+    The ``_low`` and ``_high`` columns are the fares one hundredth of the zone's
+    trips below and above: the range an approximate quantile must stay in. Trips
+    are counted per zone and fare before the shuffle, so ranks are found over a
+    zone's distinct fares, of which the fare bound leaves few.
+    """
+    base = trips if cleaned else clean_trips(trips)
+    counts = base.groupBy(F.col(PICKUP_ZONE).alias("zone_id"), F.col(FARE).alias("fare")).agg(F.count(F.lit(1)).alias("n"))
+    zone = Window.partitionBy("zone_id")
+    ranked = counts.select("zone_id", "fare", F.sum("n").over(zone.orderBy("fare")).alias("rank"), F.sum("n").over(zone).alias("total"))
+    ranks = {"fare_p50": "(total + 1) div 2", "fare_p90": "(9 * total + 9) div 10"}
+    at = lambda rank: F.min(F.when(F.col("rank") >= F.expr(rank), F.col("fare")))
+    columns = []
+    for name, rank in ranks.items():
+        columns += [
+            at(rank).alias(name),
+            at(f"greatest(1, {rank} - total div 100)").alias(f"{name}_low"),
+            at(f"least(total, {rank} + total div 100)").alias(f"{name}_high"),
+        ]
+    return ranked.groupBy("zone_id").agg(F.max("total").alias("trip_count"), *columns)

@@ -295,6 +295,11 @@ def zone_fare_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFram
     return quantiles.zone_fare_quantiles(trips(spark, tables_dir))
 
 
+def zone_fare_quantiles_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and 90th percentile fare per zone, with the range approximate ones must keep."""
+    return quantiles.zone_fare_quantiles_exact(trips(spark, tables_dir))
+
+
 def export_trips_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports all trip rows as headed CSV (at most four files) and reads them back."""
     snap = export.export_csv(trips(spark, tables_dir), dataset_path(spark, "trips_csv"), files=4)
