@@ -17,28 +17,52 @@ from tripyard.llm.secret_scan import mask_secrets, secret_spans
 from tripyard.llm.shingle_join import link_documents
 
 
+def new_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key of id and text, and its name: ids may be null, or stand for several texts."""
+    key = new_name(docs, "document_key")
+    return docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text"))), key
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sets ``lang`` to the predicted language; documents without any (no letters, null text) go."""
-    found = docs.withColumn("found_", language_column(learn_languages(docs), F.col("text")))
-    return found.where(F.col("found_.lang_pred") != UNKNOWN).withColumn("lang", F.col("found_.lang_pred")).select(docs.columns)
+    """Sets ``lang`` to the predicted language; documents without any (no letters, null text) go.
+
+    If no document states its language, none can be predicted and all of them go.
+    """
+    found = new_name(docs, "found")
+    judged = docs.withColumn(found, language_column(learn_languages(docs), F.col("text")))
+    return judged.where(F.col(found).lang_pred != UNKNOWN).withColumn("lang", F.col(found).lang_pred).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group (five-word shingles, 80 percent similar)."""
-    firsts = link_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Keeps the document with the smallest id of each near-duplicate group (five-word shingles, 80 percent similar).
+
+    Of repeated rows, one stays. Different texts under one id are documents of their own.
+    """
+    keyed, key = with_key(docs)
+    firsts = link_documents(keyed, id_col=key).where(F.col(key) == F.col("component_id")).select(key)
+    return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark go."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed, key = with_key(docs)
+    leaks = find_leaks(keyed, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_col=key)
+    return keyed.join(leaks.select(key), key, "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces every secret in the texts, and counts the characters anew."""
-    found = docs.withColumn("spans_", secret_spans(F.col("text"))).withColumn("text", mask_secrets(F.col("text"), F.col("spans_")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    spans = new_name(docs, "spans")
+    hidden = docs.withColumn(spans, secret_spans(F.col("text"))).withColumn("text", mask_secrets(F.col("text"), F.col(spans)))
+    return hidden.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

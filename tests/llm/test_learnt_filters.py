@@ -3,7 +3,6 @@
 import random
 import re
 
-import pytest
 from odd_rows import ODD_TEXTS, documents, odd_documents
 
 from tripyard.llm.importance import select_quality
@@ -23,8 +22,8 @@ def test_languages_of_held_out_texts(spark):
     assert found.where("lang_pred <> lang").count() == 0
     odd = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in identify_languages(odd_documents(spark), model).collect()}
     assert len(odd) == len(ODD_TEXTS) and odd[0] == odd[1] == odd[2] == ("und", 0.0)
-    with pytest.raises(ValueError):
-        learn_languages(table.limit(0))
+    unlearnt = identify_languages(table, learn_languages(table.limit(0)))
+    assert unlearnt.where("lang_pred = 'und' and score = 0").count() == table.count()
 
 
 def corpus(spark, mark):
@@ -50,6 +49,8 @@ def test_toxic_sentences_are_found(spark):
     for r in found:
         if r["toxic"]:
             assert [r["text"][s["start"] : s["end"]].strip()[:4] for s in r["offending"]] == ["you "]
+    unlearnt = score_toxicity(docs, learn_toxicity(docs, labels.limit(0)))
+    assert unlearnt.where("score < 0.01 and size(offending) = 0").count() == docs.count()
     odd = score_toxicity(odd_documents(spark), model).collect()
     assert len(odd) == len(ODD_TEXTS) and all(0 <= r["score"] < 0.7 for r in odd)
 

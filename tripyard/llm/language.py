@@ -107,12 +107,13 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     """Languages and their prototypes, from about ``per_language`` texts of each.
 
     The texts are chosen by a hash of the text itself, so the choice does not
-    depend on the partitioning. Rows with a null text or language are left out.
+    depend on the partitioning. Rows with a null text or language are left out;
+    if no letters are left to learn from, there are no languages.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no text with a known language to learn from")
+        return (), b""
     size_of = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("lang")]
     chosen = rows.where(F.pmod(F.xxhash64("text"), size_of) < per_language)
 
@@ -133,7 +134,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     found = counted.toPandas()
     languages, prototypes = tuple(sorted(found["lang"].unique())), []
     if not languages:
-        raise ValueError("no letters in the texts to learn from")
+        return (), b""
     for language in languages:
         own = found[found["lang"] == language]
         grams, counts, bundle = own["gram"].to_numpy(), own["n"].to_numpy(np.float32), np.zeros(DIMENSIONS, np.float32)
@@ -144,7 +145,9 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
 
 def language_column(model: tuple[tuple, bytes], text: Column) -> Column:
-    """(lang_pred, score) of ``text``; ("und", 0) where it is null or has no letters."""
+    """(lang_pred, score) of ``text``; ("und", 0) where it is null or has no letters, or if the model has no languages."""
+    if not model[0]:
+        return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     @F.arrow_udf("lang_pred string, score double")
     def classify(batch: pa.Array) -> pa.Array:

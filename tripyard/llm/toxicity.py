@@ -18,6 +18,9 @@ from tripyard.llm.word_arrays import LETTERS, hash_words, joined_bytes, text_blo
 IS_END = np.zeros(256, dtype=bool)
 IS_END[list(b".!?\n")] = True
 
+#: Log-odds of a sentence when nothing is known to be toxic.
+NEVER = -50.0
+
 
 def sentence_words(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes with the sentence of each, and each sentence's first byte and text.
@@ -103,13 +106,16 @@ def fit_sentences(texts: list, labels: np.ndarray, steps: int = 400, penalty: fl
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_class: int = 4000) -> tuple[bytes, bytes, float]:
-    """Fits the model on at most ``per_class`` labelled documents of each class, chosen by a hash of their id."""
+    """Fits the model on at most ``per_class`` labelled documents of each class, chosen by a hash of their id.
+
+    Without any labelled document, the model finds nothing toxic.
+    """
     marked = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col), F.col(label_col).cast("int").alias("label_"))
     some = lambda label: marked.where(F.col("label_") == label).orderBy(F.xxhash64(id_col), id_col).limit(per_class)
     chosen = F.broadcast(some(0).unionByName(some(1)))
     rows = docs.select(id_col, F.col(text_col).alias("text_")).join(chosen, id_col).select("text_", "label_").toPandas()
     if rows.empty:
-        raise ValueError("no labelled document to learn from")
+        return bytes(8), bytes(8), NEVER
     return fit_sentences(rows["text_"].tolist(), rows["label_"].to_numpy(np.float64))
 
 
