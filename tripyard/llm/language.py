@@ -160,7 +160,8 @@ def language_column(model: tuple[tuple, bytes], text: Column) -> Column:
             [pa.array(names, pa.string()), pa.array(np.concatenate([*scores, np.empty(0)]), pa.float64())], names=["lang_pred", "score"]
         )
 
-    return classify(text)
+    # Spark repeats a deterministic function for every filter on its result.
+    return classify.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, model: tuple[tuple, bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
