@@ -13,7 +13,7 @@ from tripyard.llm.byte_bpe import encode_column, ship_ranks
 from tripyard.llm.decontamination import find_leaks
 from tripyard.llm.language import UNKNOWN, language_column, learn_languages
 from tripyard.llm.lineage import written
-from tripyard.llm.secret_scan import mask_secrets, secret_spans
+from tripyard.llm.secret_scan import mask_secrets
 from tripyard.llm.shingle_join import link_documents
 
 
@@ -60,8 +60,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces every secret in the texts, and counts the characters anew."""
-    spans = new_name(docs, "spans")
-    hidden = docs.withColumn(spans, secret_spans(F.col("text"))).withColumn("text", mask_secrets(F.col("text"), F.col(spans)))
+    hidden = docs.withColumn("text", mask_secrets(F.col("text")))
     return hidden.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -101,25 +101,26 @@ def secret_spans(text: Column, reach: int = 80, surroundings: int = 400, novelty
     return scan(text)
 
 
-def mask_secrets(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """``text`` with every span replaced; overlapping spans become one mask. Null text stays null."""
+def masked(text: str, mask: str) -> str:
+    parts, at = [], 0
+    for _, start, end in find_secrets(text):
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def mask_secrets(text: Column, mask: str = "[secret]") -> Column:
+    """``text`` with every secret replaced; overlapping spans become one mask. Null text stays null.
+
+    Finds and replaces in one pass, so that a task needs one Python worker, not two.
+    """
 
     @F.arrow_udf("string")
-    def hide(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for value, row in zip(texts, found, strict=True):
-            text, spans = value.as_py(), row.as_py()
-            if text and spans:
-                parts, at = [], 0
-                for span in spans:
-                    if span["start"] >= at:
-                        parts += [text[at : span["start"]], mask]
-                    at = max(at, span["end"])
-                text = "".join([*parts, text[at:]])
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    return hide(text, spans)
+    def hide(batch: pa.Array) -> pa.Array:
+        return pa.array([text and masked(text, mask) for text in (value.as_py() for value in batch)], pa.string())
+
+    return hide(text)
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
