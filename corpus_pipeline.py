@@ -26,9 +26,9 @@ def new_name(docs: DataFrame, name: str) -> str:
 
 
 def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a key of id and text, and its name: ids may be null, or stand for several texts."""
+    """``docs`` with a hash of id and text as key, and its name: ids may be null, or stand for several texts."""
     key = new_name(docs, "document_key")
-    return docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text"))), key
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group (five-word shingles, 80 percent similar).
+    """Keeps one document of each near-duplicate group (five-word shingles, 80 percent similar), the one with the smallest key.
 
     Of repeated rows, one stays. Different texts under one id are documents of their own.
     """

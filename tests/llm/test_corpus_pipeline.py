@@ -4,6 +4,7 @@ import random
 
 import pytest
 from odd_rows import ODD_TEXTS
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -42,9 +43,12 @@ def test_stages_take_effect_and_keep_clean_documents(spark, folder):
     rows = [(1, copied), (2, f"{copied} more"), (3, leaked), (4, secret), (5, prose(50, 6)), (5, prose(50, 7)), (6, prose(50, 8)), (6, prose(50, 8)), (None, prose(50, 9)), (None, leaked + " end"), (7, "123 ...")]
     results = stages(spark, table(spark, rows), folder)
     found = {name: sorted(r["doc_id"] or 0 for r in frame.collect()) for name, frame in results.items()}
+    one = results["near_duplicates"].where(F.col("text").startswith(copied)).first()["doc_id"]
+    other = results["near_duplicates"].where(F.col("text").startswith(leaked)).first()["doc_id"] or 0
+    assert one in (1, 2) and other in (0, 3)
     assert found["language"] == [0, 0, 1, 2, 3, 4, 5, 5, 6, 6]
-    assert found["near_duplicates"] == [0, 0, 1, 4, 5, 5, 6]
-    assert found["decontamination"] == found["secrets"] == found["tokens"] == [0, 1, 4, 5, 5, 6]
+    assert found["near_duplicates"] == sorted([0, one, other, 4, 5, 5, 6])
+    assert found["decontamination"] == found["secrets"] == found["tokens"] == [0, one, 4, 5, 5, 6]
     masked = results["secrets"].where("doc_id = 4").first()
     assert masked["text"] == f"{prose(30, 5)} [secret]" and masked["n_chars"] == len(masked["text"])
     assert all(frame.columns == table(spark, []).columns for name, frame in results.items() if name != "tokens")
@@ -54,3 +58,8 @@ def test_odd_and_empty_tables(spark, folder):
     odd = stages(spark, table(spark, [(i % 7 or None, text) for i, text in enumerate(ODD_TEXTS)]), folder)
     assert odd["language"].count() == 7 and odd["tokens"].count() == 6
     assert stages(spark, table(spark, []), folder)["tokens"].count() == 0
+
+
+def test_languages_are_predicted_once_a_document(spark, folder):
+    docs = corpus_pipeline.keep_languages(spark, table(spark, [(1, prose(50, 6))]), folder)
+    assert docs._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
