@@ -23,7 +23,11 @@ HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 #: Words near which a string may be a credential.
 SENSITIVE_WORDS = ("auth", "bearer", "cookie", "credential", "passphrase", "password", "passwd", "private", "secret", "signature", "token", "api_key", "apikey", "access_key")
 SENSITIVE = re.compile("|".join(SENSITIVE_WORDS), re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % SHORTEST)
+#: What follows a sensitive word in the same identifier.
+NAME_REST = re.compile(r"[A-Za-z0-9_]*")
+PLAIN_NAME = re.compile(r"[a-z_]*|[A-Z_]*")
 
 #: Identifiers and words that code and configuration around credentials use; they prime the compressor.
 IDENTIFIERS = (
@@ -56,21 +60,30 @@ def marginal_bytes(before: str, candidate: str, after: str) -> int:
 
 
 def novel_spans(text: str, reach: int, surroundings: int, novelty: float) -> list[tuple[str, int, int]]:
-    """Strings within ``reach`` characters after a sensitive word whose marginal bytes reach ``novelty`` of their length."""
+    """Strings near a sensitive word whose marginal bytes reach ``novelty`` of their length.
+
+    Every long string is tested that starts within ``reach`` characters after the
+    identifier that holds the word. So is the rest of that identifier, unless it
+    is letters of one case, as in ``authorization_header``. A string that is not
+    novel as a whole may be a name joined to its value: then the part after the
+    name is tested too.
+    """
     found, seen = [], set()
     for word in SENSITIVE.finditer(text):
-        candidate = CANDIDATE.search(text, word.end(), word.end() + reach)
-        if candidate is None:
-            continue
-        start, end = candidate.start(), candidate.end()
-        if end == word.end() + reach:
-            end = CANDIDATE.match(text, start).end()
-        if start in seen:
-            continue
-        seen.add(start)
-        added = marginal_bytes(text[max(0, start - surroundings) : start], text[start:end], text[end : end + surroundings])
-        if added >= novelty * (end - start):
-            found.append(("novel", start, end))
+        named = NAME_REST.match(text, word.end()).end()
+        begin = named if PLAIN_NAME.fullmatch(text, word.end(), named) else word.end()
+        for candidate in CANDIDATE.finditer(text, begin, named + reach + SHORTEST - 1):
+            if candidate.start() in seen:
+                continue
+            end = CANDIDATE.match(text, candidate.start()).end()
+            for start in (candidate.start(), named, text.find("=", candidate.start(), end) + 1):
+                if start < candidate.start() or end - start < SHORTEST or start in seen:
+                    continue
+                seen.add(start)
+                added = marginal_bytes(text[max(0, start - surroundings) : start], text[start:end], text[end : end + surroundings])
+                if added >= novelty * (end - start):
+                    found.append(("novel", start, end))
+                    break
     return found
 
 
