@@ -77,6 +77,18 @@ def test_leaks_survive_changed_words(spark):
     assert find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_whichever_fifth_of_their_words_changes(spark):
+    items = {size: [f"w{size}x{i}" for i in range(size)] for size in range(1, 16)}
+    benchmark = spark.createDataFrame([(size, " ".join(words)) for size, words in items.items()], "item_id long, text string")
+    texts, expected = [], set()
+    for size, words in items.items():
+        for changed in combinations(range(size), size // 5):
+            expected.add((len(texts), size, 3))
+            texts.append(" ".join(["before"] * 3 + ["other" if i in changed else word for i, word in enumerate(words)] + ["after"] * 9))
+    found = find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in found} == expected
+
+
 def test_odd_and_empty_tables(spark):
     odd, none = odd_documents(spark), documents(spark, [])
     assert remove_repeats(odd).count() == link_documents(odd).count() == len(ODD_TEXTS)

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.lineage import written
 
-#: Places of the words that each seed looks at. Both still fit between changes to every fifth word.
-MASKS = ((0, 1, 3, 5, 6), (0, 1, 2, 5, 7))
+#: Places of the words that each seed looks at. In 16 words or more, one of the first two still fits between changes to a fifth of them.
+MASKS = ((0, 1, 3, 5, 6), (0, 1, 2, 5, 7), (0, 1, 2, 4, 5), (0, 1, 2, 4), (0, 1, 2), (0, 1), (0,))
+LONG_MASKS = (0, 1)
+
+#: The mask that items of 1, 2, ... 15 words need besides, so that one seed stays whole whichever fifth of the words changes.
+SHORT_MASKS = (6, 5, 4, 4, 5, 4, 3, 2, 2, 2, 2, 2, 2, 2, 2)
 
 #: Rows of hits or seeds up to which a join sends them to every task; larger ones join by shuffle.
 BROADCAST_ROWS = 500_000
@@ -23,9 +27,9 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def seeds(rows: DataFrame, id_col: str, words_col: str) -> DataFrame:
-    """(id, at, seed): one row per word and mask; places past the last word count as empty."""
-    masked = lambda i: F.array(*[F.xxhash64(F.lit(number), *[F.get(words_col, i + place) for place in mask]) for number, mask in enumerate(MASKS)])
+def seeds(rows: DataFrame, id_col: str, words_col: str, masks: tuple[int, ...]) -> DataFrame:
+    """(id, at, seed): one row per word and mask, given by its number; places past the last word count as empty."""
+    masked = lambda i: F.array(*[F.xxhash64(F.lit(number), *[F.get(words_col, i + place) for place in MASKS[number]]) for number in masks])
     each = F.when(F.size(words_col) > 0, F.transform(F.sequence(F.lit(0), F.size(words_col) - 1), masked))
     return rows.select(id_col, F.posexplode(each).alias("at", "seeds")).select(id_col, "at", F.explode("seeds").alias("seed"))
 
@@ -54,9 +58,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     nothing. Repeated rows give one row per item and id.
     """
     items = written(benchmark.select(F.col(item_col).alias("item_"), words_of(F.col("text")).alias("item_words_")).where(F.size("item_words_") > 0).distinct())
-    wanted = seeds(items, "item_", "item_words_").select("item_", F.col("at").alias("item_at_"), "seed").distinct()
+    short_mask = F.get(F.array(*map(F.lit, SHORT_MASKS)), F.least(F.size("item_words_"), F.lit(window)) - 1)
+    further = tuple(row[0] for row in items.select(short_mask).distinct().collect() if row[0] is not None)
+    wanted = seeds(items, "item_", "item_words_", LONG_MASKS)
+    for mask in further:
+        wanted = wanted.unionByName(seeds(items.where(short_mask == mask), "item_", "item_words_", (mask,)))
+    wanted = wanted.select("item_", F.col("at").alias("item_at_"), "seed").distinct()
     texts = docs.select(F.col(id_col).alias("doc_"), words_of(F.col(text_col)).alias("words_"))
-    hits = seeds(texts, "doc_", "words_").join(small(written(wanted)), "seed").select("doc_", "item_", (F.col("at") - F.col("item_at_")).alias("offset_"))
+    hits = seeds(texts, "doc_", "words_", LONG_MASKS + further).join(small(written(wanted)), "seed").select("doc_", "item_", (F.col("at") - F.col("item_at_")).alias("offset_"))
     hits = written(hits.distinct())
     laid = texts.join(small(hits), "doc_").join(small(items), "item_")
     checked = laid.select("doc_", "item_", "offset_", agreement(F.col("words_"), F.col("item_words_"), F.col("offset_"), window).alias("agreement"))
