@@ -55,6 +55,17 @@ def test_toxic_sentences_are_found(spark):
     assert len(odd) == len(ODD_TEXTS) and all(0 <= r["score"] < 0.7 for r in odd)
 
 
+def test_toxicity_scores_do_not_rise_when_clean_labels_are_thinned(spark):
+    # Made-up texts: "blunt" stands in all 50 toxic ones and in 150 of the 950 clean ones.
+    own = random.Random(8)
+    rows = [(i, " ".join(own.choices(["one", "two", "three", "four"], k=8)) + (" blunt." if i < 200 else "."), int(i < 50)) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, labels = table.select("doc_id", "text"), table.select("doc_id", "toxic")
+    score = lambda per_class: score_toxicity(documents(spark, ["one blunt."]), learn_toxicity(docs, labels, per_class=per_class)).first()["score"]
+    whole, thinned = score(4000), score(300)
+    assert 0.2 < whole < 0.3 and abs(whole - thinned) < 0.1
+
+
 def test_noisy_texts_are_rejected(spark):
     docs, labels = corpus(spark, lambda lines, own: [line.replace(" ", "### ") for line in lines])
     judged = filter_quality(docs, labels.where("doc_id % 3 <> 1")).join(labels, "doc_id")

@@ -61,8 +61,11 @@ def _model(words: bytes, weights: bytes, bias: float) -> SentenceModel:
     return SentenceModel(words, weights, bias)
 
 
-def fit_sentences(texts: list, labels: np.ndarray, steps: int = 400, penalty: float = 0.02, features: int = 5000) -> tuple[bytes, bytes, float]:
-    """Word hashes, weights and bias that maximise the documents' likelihood under noisy-or."""
+def fit_sentences(texts: list, labels: np.ndarray, counts_for: np.ndarray, steps: int = 400, penalty: float = 0.02, features: int = 5000) -> tuple[bytes, bytes, float]:
+    """Word hashes, weights and bias that maximise the documents' likelihood under noisy-or.
+
+    Each document stands for ``counts_for`` documents of its class.
+    """
     blocks, base = [], 0
     for low, high in text_blocks(texts):
         words, sentence, first, text = sentence_words(texts[low:high])
@@ -95,10 +98,10 @@ def fit_sentences(texts: list, labels: np.ndarray, steps: int = 400, penalty: fl
     for step in range(1, steps + 1):
         odds = value[-1] + np.bincount(row, value[column], len(held))
         clean = np.bincount(doc, np.logaddexp(0, odds), len(texts)) + plain * np.logaddexp(0, value[-1])
-        pull = np.where(labels > 0, -1 / np.maximum(np.expm1(clean), 1e-9), 1.0)
+        pull = counts_for * np.where(labels > 0, -1 / np.maximum(np.expm1(clean), 1e-9), 1.0)
         by_sentence = pull[doc] * sigmoid(odds)
         slope = np.append(np.bincount(column, by_sentence[row], size), by_sentence.sum() + (pull * plain).sum() * sigmoid(value[-1]))
-        slope[:-1] += penalty * len(texts) / 1000 * value[:-1]
+        slope[:-1] += penalty * counts_for.sum() / 1000 * value[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         value -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
     hashes = vocabulary[chosen] if len(chosen) else np.zeros(1, np.uint64)
@@ -108,7 +111,8 @@ def fit_sentences(texts: list, labels: np.ndarray, steps: int = 400, penalty: fl
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_class: int = 4000) -> tuple[bytes, bytes, float]:
     """Fits the model on at most ``per_class`` labelled documents of each class, chosen by a hash of their id.
 
-    Without any labelled document, the model finds nothing toxic.
+    Documents of a class with more labels count for those left out, so scores don't
+    depend on how many labels there are. Without any labelled document, the model finds nothing toxic.
     """
     marked = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col), F.col(label_col).cast("int").alias("label_"))
     some = lambda label: marked.where(F.col("label_") == label).orderBy(F.xxhash64(id_col), id_col).limit(per_class)
@@ -116,7 +120,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     rows = docs.select(id_col, F.col(text_col).alias("text_")).join(chosen, id_col).select("text_", "label_").toPandas()
     if rows.empty:
         return bytes(8), bytes(8), NEVER
-    return fit_sentences(rows["text_"].tolist(), rows["label_"].to_numpy(np.float64))
+    counts_for = {row["label_"]: max(row["count"] / per_class, 1.0) for row in marked.groupBy("label_").count().collect()}
+    return fit_sentences(rows["text_"].tolist(), rows["label_"].to_numpy(np.float64), rows["label_"].map(counts_for).to_numpy(np.float64))
 
 
 def toxicity_column(model: tuple[bytes, bytes, float], text: Column, threshold: float = 0.5) -> Column:
