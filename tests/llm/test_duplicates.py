@@ -60,6 +60,14 @@ def test_links_equal_brute_force(spark):
     assert found == {i: (len(sets[i]), root(i)) for i in range(len(texts))}
 
 
+def test_texts_that_share_an_id_keep_their_own_links(spark):
+    first, second = prose(60, 20), prose(60, 21)
+    rows = [(5, first), (5, second), (1, [*first, "more"]), (7, [*second, "more"]), (None, [*second, "other"])]
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    found = {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in link_documents(table).collect()}
+    assert found == {(5, 56, 1), (5, 56, 5), (1, 57, 1), (7, 57, 5), (None, 57, 5)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     pairs = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7), (200, 200)]
     found = connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()

@@ -134,13 +134,13 @@ def link_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     Documents link when their sets of ``width``-word shingles, with A-Z lowered,
     are ``percent`` similar by Jaccard; the component is the smallest id
     reachable. Null texts and texts without words have no shingles and stay
-    alone. Rows that repeat an id share its component. Other columns don't matter.
+    alone. Different texts under one id are linked each on their own. Other columns don't matter.
     """
-    texts = docs.select(F.col(id_col).alias("id_"), F.col(text_col).alias("text_"))
+    texts = docs.select(F.col(id_col).alias("own_"), F.xxhash64(id_col, text_col).alias("id_"), F.col(text_col).alias("text_"))
     counts = docs.sparkSession.sparkContext.broadcast(count_shingles(texts.select("text_"), width))
-    signed = written(texts.select("id_", prefix_column(counts, F.col("text_"), percent, width).alias("s")).select("id_", "s.*").withColumn("group_print", F.xxhash64("prefix")))
+    signed = written(texts.select("own_", "id_", prefix_column(counts, F.col("text_"), percent, width).alias("s")).select("own_", "id_", "s.*").withColumn("group_print", F.xxhash64("prefix")))
 
-    sets = signed.where("n > 0").groupBy("n", "print", "group_print").agg(F.min("id_").alias("member"))
+    sets = signed.where("n > 0").groupBy("n", "print", "group_print").agg(F.min("id_").alias("member"), F.min("own_").alias("first"))
     sets = written(sets)
     groups = sets.groupBy("n", "group_print").agg(F.min("member").alias("group"), F.count("*").alias("members"))
     others = sets.join(groups, ["n", "group_print"]).where("member <> group").select("member", F.col("group").alias("id"))
@@ -164,10 +164,12 @@ def link_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     untested = across.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
     links = links.unionByName(similar(untested, texts, percent, width))
 
-    classes = connected_components(links)
-    of_member = sets.join(classes.withColumnRenamed("node", "member"), "member", "left").select("n", "print", "group_print", F.coalesce("component", "member").alias("component_id"))
-    alone = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id_"))
-    return signed.drop("prefix").join(of_member, ["n", "print", "group_print"], "left").select(F.col("id_").alias(id_col), F.col("n").cast("long").alias("n_shingles"), alone.alias("component_id"))
+    classes = connected_components(links).withColumnRenamed("node", "member")
+    smallest = classes.join(sets, "member").groupBy("component").agg(F.min("first").alias("smallest"))
+    named = classes.join(smallest, "component").select("member", "smallest")
+    of_member = sets.join(named, "member", "left").select("n", "print", "group_print", F.coalesce("smallest", "first").alias("component_id"))
+    alone = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("own_"))
+    return signed.drop("prefix").join(of_member, ["n", "print", "group_print"], "left").select(F.col("own_").alias(id_col), F.col("n").cast("long").alias("n_shingles"), alone.alias("component_id"))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
