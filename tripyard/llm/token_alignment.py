@@ -13,31 +13,30 @@ at least a millionth of all links, at most a million, are sent to every task;
 links of the other pairs meet their counts in a join.
 """
 
-import base64
 import hashlib
 import json
 from functools import lru_cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tripyard.llm.byte_bpe import ByteBpe
+from tripyard.llm.byte_bpe import SPLIT_PATTERN
 from tripyard.llm.lineage import written
 from tripyard.llm.word_arrays import text_blocks
 
 #: Pairs with a smaller share of all links aren't sent to every task. So at most this many are.
 FREQUENT_PAIRS = 1 << 20
 #: Tokens of the first vocabulary after which a document's next stretch begins.
-STRETCH = 256
+STRETCH = 128
 #: Tokens aligned, and links counted, at once.
-BLOCK_TOKENS = 1 << 19
-COUNTED_LINKS = 1 << 22
+BLOCK_TOKENS = 1 << 18
+COUNTED_LINKS = 1 << 20
 B_BITS = np.int64(24)
 
 
@@ -74,7 +73,7 @@ class TokenizerPair:
 
     def __init__(self, a_file: bytes, b_file: bytes):
         ranks = byte_level_tokens(json.loads(a_file))
-        self.a = ByteBpe(b"\n".join(base64.b64encode(token) + b" %d" % number for token, number in ranks.items()))
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=b_file)
         of_id = {number: token for token, number in ranks.items()}
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
@@ -83,7 +82,7 @@ class TokenizerPair:
 
     def encode(self, texts: list) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Each text's ids in A (with a space before it) and B; none where either doesn't spell the text."""
-        a = [np.frombuffer(ids, np.int32) for ids in self.a.encode([f" {text}" if text else None for text in texts])]
+        a = [np.array(self.a.encode_ordinary(f" {text}") if text else [], np.int32) for text in texts]
         b = [np.array(ids, np.int32) for ids in self.b.encode([text or "" for text in texts], num_threads=1)]
         none = np.empty(0, np.int32)
         for i, text in enumerate(texts):
