@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,7 @@ class TokenizerPair:
         of_id = {number: token for token, number in ranks.items()}
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.a_spelling = spelling([of_id.get(i, b"") for i in range(max(of_id) + 1)])
+        self.a_kind, self.b_kind = np.min_scalar_type(max(of_id)), np.min_scalar_type(len(pieces))
         self.b_spelling = spelling([bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in pieces])
 
     def encode(self, texts: list) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -132,31 +134,30 @@ def merge(a_lengths: np.ndarray, b_lengths: np.ndarray, bounds: np.ndarray) -> L
     return Links(a, b, np.sort(a[both]) + 1, np.sort(b[both]) + 1)
 
 
-def token_blocks(a: pa.Array, b: pa.Array):
-    """(first, last, a ids, b ids, bounds in a, bounds in b) of consecutive documents, of about BLOCK_TOKENS tokens together."""
-    a_bounds, b_bounds = ([*np.append(0, np.cumsum(column.value_lengths().to_numpy()))] for column in (a, b))
-    a_ids, b_ids, first = a.flatten().to_numpy(), b.flatten().to_numpy(), 0
+def token_blocks(pair: TokenizerPair, a: pa.Array, b: pa.Array):
+    """(first, last, a ids, b ids, bounds in a, bounds in b) of consecutive documents, of about BLOCK_TOKENS tokens of A together."""
+    a_bounds, b_bounds = (np.append(0, np.cumsum(pc.binary_length(ids).to_numpy() // kind.itemsize)) for ids, kind in ((a, pair.a_kind), (b, pair.b_kind)))
+    unpacked = lambda ids, kind: np.frombuffer(b"".join(ids.to_pylist()), kind)
+    first = 0
     while first < len(a):
         last = max(first + 1, int(np.searchsorted(a_bounds, a_bounds[first] + BLOCK_TOKENS, side="right")) - 1)
-        own = np.array(a_bounds[first : last + 1]), np.array(b_bounds[first : last + 1])
-        yield first, last, a_ids[own[0][0] : own[0][-1]], b_ids[own[1][0] : own[1][-1]], own[0] - own[0][0], own[1] - own[1][0]
+        own = [bounds[first : last + 1] - bounds[first] for bounds in (a_bounds, b_bounds)]
+        yield first, last, unpacked(a[first:last], pair.a_kind), unpacked(b[first:last], pair.b_kind), *own
         first = last
 
 
 def encode_both(docs: DataFrame, files: Broadcast) -> DataFrame:
-    """(id_, a, b) for every row of ``docs`` (id_, text_): its ids in both vocabularies, empty where they don't spell the text."""
+    """(id_, a, b) for every row of ``docs`` (id_, text_): its ids in both vocabularies as packed integers, empty where they don't spell the text."""
 
     def encode(batches):
         for batch in batches:
             pair, texts = loaded(*files.value), batch.column(1).to_pylist()
             for first, last in text_blocks(texts):
-                columns = [batch.column(0).slice(first, last - first)]
-                for ids in pair.encode(texts[first:last]):
-                    offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                    columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids))))
-                yield pa.RecordBatch.from_arrays(columns, names=["id_", "a", "b"])
+                a, b = pair.encode(texts[first:last])
+                packed = [pa.array([ids.astype(kind).tobytes() for ids in side], pa.binary()) for side, kind in ((a, pair.a_kind), (b, pair.b_kind))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), *packed], names=["id_", "a", "b"])
 
-    return docs.mapInArrow(encode, f"id_ {docs.schema['id_'].dataType.simpleString()}, a array<int>, b array<int>")
+    return docs.mapInArrow(encode, f"id_ {docs.schema['id_'].dataType.simpleString()}, a binary, b binary")
 
 
 def count_links(tokens: DataFrame, files: Broadcast) -> DataFrame:
@@ -171,7 +172,7 @@ def count_links(tokens: DataFrame, files: Broadcast) -> DataFrame:
 
         for batch in batches:
             pair = loaded(*files.value)
-            for _, _, a, b, bounds, _ in token_blocks(*batch.columns):
+            for _, _, a, b, bounds, _ in token_blocks(pair, *batch.columns):
                 links = merge(pair.a_spelling.lengths[a], pair.b_spelling.lengths[b], bounds)
                 held.append(pair_codes(a[links.a], b[links.b]))
                 size += len(links.a)
@@ -187,7 +188,7 @@ def count_links(tokens: DataFrame, files: Broadcast) -> DataFrame:
 
 
 def pair_codes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return a.astype(np.int64) << B_BITS | b
+    return a.astype(np.int64) << B_BITS | b.astype(np.int64)
 
 
 def group_texts(a: np.ndarray, b: np.ndarray, links: Links, bounds: np.ndarray, names: list[str]) -> list[str]:
@@ -238,7 +239,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
         for batch in batches:
             pair, (pairs, often, best) = loaded(*files.value), known.value
             names = names or [f"{i}{mark}" for i in range(max(len(pair.a_spelling.lengths), len(pair.b_spelling.lengths))) for mark in ",|,;"]
-            for first, last, a, b, a_bounds, b_bounds in token_blocks(batch.column(2), batch.column(3)):
+            for first, last, a, b, a_bounds, b_bounds in token_blocks(pair, batch.column(2), batch.column(3)):
                 links = merge(pair.a_spelling.lengths[a], pair.b_spelling.lengths[b], a_bounds)
                 texts = group_texts(a, b, links, a_bounds + b_bounds, names)
                 if digests:
