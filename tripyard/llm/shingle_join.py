@@ -12,19 +12,28 @@ the fewest rare shingles, which is closest to all others), and the links
 found join members into classes. Then only members of different classes that
 still share a prefix shingle are compared with each other. A pair that is never
 compared is thus always in one class already, and no link is lost.
+
+Comparing takes two steps as well. Each set has a sketch: how many of its
+shingles fall in each of some buckets. Two sets can't have more in common than
+the smaller count in every bucket, so most unrelated pairs end there, and only
+the others meet their whole sets.
 """
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
+from tripyard.llm.keys import document_key
 from tripyard.llm.lineage import written
 from tripyard.llm.word_arrays import FOLDED, hash_runs, hash_words, joined_bytes, mix, text_blocks
 
-CELLS = 1 << 20
+#: Shingles are counted in as many cells as the texts have characters over CELL_CHARACTERS, within these powers of two.
+CELL_CHARACTERS = 128
+CELL_BITS = (16, 24)
 SLICES = 16
 
 
@@ -44,46 +53,78 @@ def shingle_sets(texts: list, width: int) -> list[np.ndarray]:
     return sets
 
 
+def cell_bits(texts: DataFrame) -> int:
+    """How many bits number the cells for these ``texts``: more text has more different shingles to tell apart."""
+    total = texts.agg(F.sum(F.length("text_"))).first()[0] or 0
+    return min(max(int(total // CELL_CHARACTERS).bit_length(), CELL_BITS[0]), CELL_BITS[1])
+
+
 def count_shingles(texts: DataFrame, width: int) -> bytes:
-    """How many documents hold shingles of each hash cell: CELLS 32-bit counts over all documents."""
+    """How many documents hold shingles of each hash cell: one 32-bit count per cell over all documents."""
+    bits = cell_bits(texts)
+    shift, size = np.uint64(64 - bits), 1 << bits
 
     def count(batches):
-        cells = np.zeros(CELLS, np.uint32)
+        cells = np.zeros(size, np.uint32)
         for batch in batches:
             values = batch.column(0).to_pylist()
             for low, high in text_blocks(values):
                 every = np.concatenate([*shingle_sets(values[low:high], width), np.empty(0, np.uint64)])
-                cells += np.bincount((every >> np.uint64(44)).astype(np.int64), minlength=CELLS).astype(np.uint32)
+                cells += np.bincount((every >> shift).astype(np.int64), minlength=size).astype(np.uint32)
         parts = [part.tobytes() for part in np.split(cells, SLICES)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "counts"])
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(CELLS // SLICES, np.uint32)
+        total = np.zeros(size // SLICES, np.uint32)
         for part in rows["counts"]:
             total += np.frombuffer(part, np.uint32)
         return pd.DataFrame({"slice": rows["slice"][:1], "counts": [total.tobytes()]})
 
     schema = "slice int, counts binary"
     summed = texts.mapInArrow(count, schema).groupBy("slice").applyInPandas(add, schema).toPandas()
-    return b"".join(summed.sort_values("slice")["counts"]) or bytes(4 * CELLS)
+    return b"".join(summed.sort_values("slice")["counts"]) or bytes(4 * size)
+
+
+def sketch(own: np.ndarray) -> bytes:
+    """How many shingles of a set fall in each bucket, a byte each, with four to eight a bucket; empty if a count needs more than a byte."""
+    size = 1 << max(0, len(own).bit_length() - 3)
+    counts = np.bincount((own & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
+
+
+def most_in_common(left: Column, right: Column) -> Column:
+    """At most so many shingles two sets share, by their sketches; null if either sketch is empty."""
+
+    @F.arrow_udf("int")
+    def most(a: pa.Array, b: pa.Array) -> pa.Array:
+        sizes = np.stack([pc.binary_length(side).to_numpy() for side in (a, b)], axis=1)
+        found = np.zeros(len(a), np.int32)
+        for pair in np.unique(sizes, axis=0):
+            rows, width = np.flatnonzero((sizes == pair).all(axis=1)), int(pair.min())
+            if width:
+                sides = [np.frombuffer(b"".join(side.take(pa.array(rows)).to_pylist()), np.uint8).reshape(len(rows), -1, width).sum(axis=1, dtype=np.int32) for side in (a, b)]
+                found[rows] = np.minimum(*sides).sum(axis=1)
+        return pa.array(found, mask=sizes.min(axis=1) == 0)
+
+    return most(left, right)
 
 
 def prefix_column(counts, text: Column, percent: int, width: int) -> Column:
-    """(n, rare, print, prefix) of ``text``: how many shingles, how many of them rare, a fingerprint of the set, its first shingles.
+    """(n, rare, print, sketch, prefix) of ``text``: how many shingles, how many of them rare, a fingerprint of the set, its sketch, its first shingles.
 
     A shingle's place in the order is its cell's count in steps of a half power
     of two over the mean, then its hash. Any order gives exact results; this one
     keeps frequent shingles out of the prefixes.
     """
 
-    @F.arrow_udf("n int, rare int, print long, prefix array<long>")
+    @F.arrow_udf("n int, rare int, print long, sketch binary, prefix array<long>")
     def prefixes(batch: pa.Array) -> pa.Array:
         cells = np.frombuffer(counts.value, np.uint32)
-        mean = max(cells.mean(), 1.0)
-        values, sizes, rare, prints, firsts = batch.to_pylist(), [], [], [], []
+        mean, shift = max(cells.mean(), 1.0), np.uint64(65 - len(cells).bit_length())
+        values, sizes, rare, prints, sketches, firsts = batch.to_pylist(), [], [], [], [], []
         for low, high in text_blocks(values):
             for own in shingle_sets(values[low:high], width):
-                often = cells[(own >> np.uint64(44)).astype(np.int64)] / mean
+                often = cells[(own >> shift).astype(np.int64)] / mean
                 step = np.clip(np.ceil(2 * np.log2(np.maximum(often, 1) / 1.5)), 0, 255).astype(np.uint64)
                 keys = (step << np.uint64(55)) | (own >> np.uint64(9))
                 size = len(own)
@@ -92,9 +133,11 @@ def prefix_column(counts, text: Column, percent: int, width: int) -> Column:
                 sizes.append(size)
                 rare.append(int((step == 0).sum()))
                 prints.append(mix(own).sum(dtype=np.uint64))
+                sketches.append(sketch(own))
         offsets = np.cumsum([0] + [len(f) for f in firsts]).astype(np.int32)
         prefix = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*firsts, np.empty(0, np.int64)])))
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.array(rare, pa.int32()), pa.array(np.array(prints, np.uint64).astype(np.int64)), prefix], names=["n", "rare", "print", "prefix"])
+        columns = [pa.array(sizes, pa.int32()), pa.array(rare, pa.int32()), pa.array(np.array(prints, np.uint64).astype(np.int64)), pa.array(sketches, pa.binary()), prefix]
+        return pa.StructArray.from_arrays(columns, names=["n", "rare", "print", "sketch", "prefix"])
 
     return prefixes(text)
 
@@ -112,12 +155,16 @@ def set_column(text: Column, width: int) -> Column:
     return sets(text)
 
 
-def similar(candidates: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
+def similar(candidates: DataFrame, signed: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """Those of the distinct pairs (a, b) whose sets are ``percent`` similar."""
-    named = written(candidates)
-    used = named.select(F.col("a").alias("id_")).unionByName(named.select(F.col("b").alias("id_"))).distinct()
-    sets = written(texts.join(used, "id_", "left_semi").dropDuplicates(["id_"]).select("id_", set_column(F.col("text_"), width).alias("set_")))
-    both = named.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+    sketches = signed.select("id_", "n", "sketch")
+    near = candidates.join(sketches.toDF("a", "a_n", "a_sketch"), "a").join(sketches.toDF("b", "b_n", "b_sketch"), "b")
+    most = F.coalesce(most_in_common(F.col("a_sketch"), F.col("b_sketch")), F.least("a_n", "b_n"))
+    near = written(near.select("a", "b", "a_n", "b_n", most.alias("most")).where((100 + percent) * F.col("most") >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b"))
+    used = near.select(F.col("a").alias("id_")).unionByName(near.select(F.col("b").alias("id_"))).distinct()
+    wanted = written(signed.join(used, "id_", "left_semi").select("id_", "key_"))
+    sets = written(texts.join(wanted, "key_").dropDuplicates(["id_"]).select("id_", set_column(F.col("text_"), width).alias("set_")))
+    both = near.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
     common = F.size(F.array_intersect("a_set", "b_set"))
     return both.withColumn("common", common).where(100 * F.col("common") >= percent * (F.size("a_set") + F.size("b_set") - F.col("common"))).select("a", "b")
 
@@ -136,9 +183,10 @@ def link_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     reachable. Null texts and texts without words have no shingles and stay
     alone. Different texts under one id are linked each on their own. Other columns don't matter.
     """
-    texts = docs.select(F.col(id_col).alias("own_"), F.xxhash64(id_col, text_col).alias("id_"), F.col(text_col).alias("text_"))
+    texts = docs.select(F.col(id_col).alias("own_"), document_key(F.col(id_col), F.col(text_col)).alias("key_"), F.col(text_col).alias("text_"))
     counts = docs.sparkSession.sparkContext.broadcast(count_shingles(texts.select("text_"), width))
-    signed = written(texts.select("own_", "id_", prefix_column(counts, F.col("text_"), percent, width).alias("s")).select("own_", "id_", "s.*").withColumn("group_print", F.xxhash64("prefix")))
+    signatures = texts.select("own_", "key_", prefix_column(counts, F.col("text_"), percent, width).alias("s")).select("own_", "key_", "s.*")
+    signed = written(signatures.withColumn("group_print", F.xxhash64("prefix")).withColumn("id_", F.monotonically_increasing_id()))
 
     sets = signed.where("n > 0").groupBy("n", "print", "group_print").agg(F.min("id_").alias("member"), F.min("own_").alias("first"))
     sets = written(sets)
@@ -146,14 +194,14 @@ def link_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     others = sets.join(groups, ["n", "group_print"]).where("member <> group").select("member", F.col("group").alias("id"))
 
     leaders = groups.select(F.col("group").alias("id_"), "members")
-    postings = signed.where("n > 0").dropDuplicates(["id_"]).join(leaders, "id_").select(F.col("id_").alias("id"), "n", "rare", "members", F.posexplode("prefix").alias("at", "shingle"))
+    postings = signed.where("n > 0").join(leaders, "id_").select(F.col("id_").alias("id"), "n", "rare", "members", F.posexplode("prefix").alias("at", "shingle"))
     heads = postings.groupBy("shingle").agg(F.min(F.struct("rare", "id", "n", "at")).alias("head"), F.sum("members").alias("size")).where("size > 1")
     by_group = written(postings.join(heads, "shingle").select("shingle", "id", "n", "at", F.col("head.id").alias("head"), F.col("head.n").alias("head_n"), F.col("head.at").alias("head_at")))
     by_member = by_group.join(others, "id").select("shingle", F.col("member").alias("id"), "n", "at", "head", "head_n", "head_at")
     shared = by_group.unionByName(by_member)
     led = shared.where((F.col("id") != F.col("head")) & may_be_similar("n", "at", "head_n", "head_at", percent))
     star = led.select(F.least("head", "id").alias("a"), F.greatest("head", "id").alias("b")).distinct()
-    links = written(similar(star, texts, percent, width))
+    links = written(similar(star, signed, texts, percent, width))
 
     classes = connected_components(links).select(F.col("node").alias("id"), "component")
     placed = shared.join(classes, "id", "left").select("shingle", "id", "n", "at", F.coalesce("component", "id").alias("class"))
@@ -162,14 +210,14 @@ def link_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     other = rest.select("shingle", F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("at").alias("b_at"), F.col("class").alias("b_class"))
     across = rest.join(other, "shingle").where((F.col("class") < F.col("b_class")) & may_be_similar("n", "at", "b_n", "b_at", percent))
     untested = across.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
-    links = links.unionByName(similar(untested, texts, percent, width))
+    links = links.unionByName(similar(untested, signed, texts, percent, width))
 
     classes = connected_components(links).withColumnRenamed("node", "member")
     smallest = classes.join(sets, "member").groupBy("component").agg(F.min("first").alias("smallest"))
     named = classes.join(smallest, "component").select("member", "smallest")
     of_member = sets.join(named, "member", "left").select("n", "print", "group_print", F.coalesce("smallest", "first").alias("component_id"))
     alone = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("own_"))
-    return signed.drop("prefix").join(of_member, ["n", "print", "group_print"], "left").select(F.col("own_").alias(id_col), F.col("n").cast("long").alias("n_shingles"), alone.alias("component_id"))
+    return signed.drop("prefix", "sketch").join(of_member, ["n", "print", "group_print"], "left").select(F.col("own_").alias(id_col), F.col("n").cast("long").alias("n_shingles"), alone.alias("component_id"))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
