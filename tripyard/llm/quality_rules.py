@@ -103,7 +103,8 @@ def learn_rules(rows: DataFrame, max_rules: int = 8, max_conditions: int = 3, bi
         return []
     cuts = {name: sorted(set(marks[name])) for name in names}
     bin_of = lambda name: F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts[name]]), lambda c: F.col(name) >= c))
-    binned = F.explode(F.array(*[F.struct(F.lit(name).alias("feature"), bin_of(name).alias("bin")) for name in names]))
+    rows = written(rows.select("*", *[bin_of(name).alias(f"{name}_bin") for name in names]))
+    bins_of = [F.col(f"{name}_bin") for name in names]
 
     both = lambda conditions: reduce(lambda a, b: a & b, [c.column() for c in conditions], F.lit(True))
     left, rules = rows, []
@@ -111,7 +112,8 @@ def learn_rules(rows: DataFrame, max_rules: int = 8, max_conditions: int = 3, bi
         rule: list[Condition] = []
         best = (0.0, 0)
         while len(rule) < max_conditions:
-            counts = left.where(~F.col("prune") & both(rule)).select("bad", binned.alias("at")).groupBy("at.feature", "at.bin").agg(F.sum("bad").alias("bad"), F.count("*").alias("n")).collect()
+            open_ = left.where(~F.col("prune") & both(rule))
+            counts = open_.groupingSets([[own] for own in bins_of], *bins_of).agg(F.sum("bad").alias("bad"), F.count("*").alias("n")).collect()
             found = max(_splits(counts, cuts, min_cover), default=None)
             if found is None or found[0] <= best[0]:
                 break
@@ -134,7 +136,7 @@ def learn_rules(rows: DataFrame, max_rules: int = 8, max_conditions: int = 3, bi
 def _splits(counts: list, cuts: dict, min_cover: int):
     """Every threshold with its precision (smoothed), cover and direction, from the counts per bin."""
     for feature, values in cuts.items():
-        own = {row["bin"]: (row["bad"], row["n"]) for row in counts if row["feature"] == feature}
+        own = {row[f"{feature}_bin"]: (row["bad"], row["n"]) for row in counts if row[f"{feature}_bin"] is not None}
         total = [sum(pair[i] for pair in own.values()) for i in (0, 1)]
         bad = n = 0
         for i, value in enumerate(values):
@@ -158,7 +160,7 @@ def filter_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     stats = stats.select("*", *[column().alias(name) for name, column in FEATURES.items()])
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col), (1 - F.col(label_col)).alias("bad"))
     rows = stats.where("not base_failed").join(known, id_col).select(*FEATURES, "bad", (F.pmod(F.xxhash64(id_col), F.lit(3)) == 0).alias("prune"))
-    rules = learn_rules(written(rows))
+    rules = learn_rules(rows)
     judged = stats.withColumn("rule", rejected(rules)).drop(*FEATURES)
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
