@@ -124,7 +124,8 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     grams, found = (length * 4 // 25, length * 23 // 25, length), []
     for gram in grams:
         runs = written(runs_of(pieces, gram, length))
-        buckets = runs.groupBy("bucket").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1")
+        # Written, so that the join can split the rows of a bucket that many texts share.
+        buckets = written(runs.groupBy("bucket").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1"))
         again = written(runs.join(buckets.drop("n"), "bucket"))
         mixed = again.where("low < high")
         wholes = written(mixed.groupBy("bucket", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "base", "start", "end")).alias("run")))
@@ -176,7 +177,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
 
 def repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document repeats elsewhere in passages of 400 bytes, and a digest of what is left."""
+    """How much of every document repeats elsewhere in passages of 400 bytes, a digest of what is left, and the removed byte spans."""
     done = remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     return done.select(
         "doc_id",
@@ -184,4 +185,5 @@ def repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "removed",
     )
