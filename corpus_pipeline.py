@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.byte_bpe import encode_column, ship_ranks
 from tripyard.llm.decontamination import find_leaks
+from tripyard.llm.keys import document_key
 from tripyard.llm.language import UNKNOWN, language_column, learn_languages
 from tripyard.llm.lineage import written
 from tripyard.llm.secret_scan import mask_secrets
@@ -26,9 +27,9 @@ def new_name(docs: DataFrame, name: str) -> str:
 
 
 def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a hash of id and text as key, and its name: ids may be null, or stand for several texts."""
+    """``docs`` with a key of id and text, and its name: ids may be null, or stand for several texts."""
     key = new_name(docs, "document_key")
-    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
+    return docs.withColumn(key, document_key(F.col("doc_id"), F.col("text"))), key
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
