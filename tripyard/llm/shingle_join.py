@@ -31,9 +31,9 @@ from tripyard.llm.keys import document_key
 from tripyard.llm.lineage import written
 from tripyard.llm.word_arrays import FOLDED, hash_runs, hash_words, joined_bytes, mix, text_blocks
 
-#: Shingles are counted in as many cells as the texts have characters over CELL_CHARACTERS, within these powers of two.
-CELL_CHARACTERS = 128
-CELL_BITS = (16, 24)
+#: Cells in which shingles are counted. Every task sends all of them, so more cells for more text would make shuffles grow with its square.
+CELLS = 1 << 21
+CELL_SHIFT = np.uint64(43)
 SLICES = 16
 
 
@@ -53,36 +53,28 @@ def shingle_sets(texts: list, width: int) -> list[np.ndarray]:
     return sets
 
 
-def cell_bits(texts: DataFrame) -> int:
-    """How many bits number the cells for these ``texts``: more text has more different shingles to tell apart."""
-    total = texts.agg(F.sum(F.length("text_"))).first()[0] or 0
-    return min(max(int(total // CELL_CHARACTERS).bit_length(), CELL_BITS[0]), CELL_BITS[1])
-
-
 def count_shingles(texts: DataFrame, width: int) -> bytes:
-    """How many documents hold shingles of each hash cell: one 32-bit count per cell over all documents."""
-    bits = cell_bits(texts)
-    shift, size = np.uint64(64 - bits), 1 << bits
+    """How many documents hold shingles of each hash cell: CELLS 32-bit counts over all documents."""
 
     def count(batches):
-        cells = np.zeros(size, np.uint32)
+        cells = np.zeros(CELLS, np.uint32)
         for batch in batches:
             values = batch.column(0).to_pylist()
             for low, high in text_blocks(values):
                 every = np.concatenate([*shingle_sets(values[low:high], width), np.empty(0, np.uint64)])
-                cells += np.bincount((every >> shift).astype(np.int64), minlength=size).astype(np.uint32)
+                cells += np.bincount((every >> CELL_SHIFT).astype(np.int64), minlength=CELLS).astype(np.uint32)
         parts = [part.tobytes() for part in np.split(cells, SLICES)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "counts"])
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(size // SLICES, np.uint32)
+        total = np.zeros(CELLS // SLICES, np.uint32)
         for part in rows["counts"]:
             total += np.frombuffer(part, np.uint32)
         return pd.DataFrame({"slice": rows["slice"][:1], "counts": [total.tobytes()]})
 
     schema = "slice int, counts binary"
     summed = texts.mapInArrow(count, schema).groupBy("slice").applyInPandas(add, schema).toPandas()
-    return b"".join(summed.sort_values("slice")["counts"]) or bytes(4 * size)
+    return b"".join(summed.sort_values("slice")["counts"]) or bytes(4 * CELLS)
 
 
 def sketch(own: np.ndarray) -> bytes:
@@ -120,11 +112,11 @@ def prefix_column(counts, text: Column, percent: int, width: int) -> Column:
     @F.arrow_udf("n int, rare int, print long, sketch binary, prefix array<long>")
     def prefixes(batch: pa.Array) -> pa.Array:
         cells = np.frombuffer(counts.value, np.uint32)
-        mean, shift = max(cells.mean(), 1.0), np.uint64(65 - len(cells).bit_length())
+        mean = max(cells.mean(), 1.0)
         values, sizes, rare, prints, sketches, firsts = batch.to_pylist(), [], [], [], [], []
         for low, high in text_blocks(values):
             for own in shingle_sets(values[low:high], width):
-                often = cells[(own >> shift).astype(np.int64)] / mean
+                often = cells[(own >> CELL_SHIFT).astype(np.int64)] / mean
                 step = np.clip(np.ceil(2 * np.log2(np.maximum(often, 1) / 1.5)), 0, 255).astype(np.uint64)
                 keys = (step << np.uint64(55)) | (own >> np.uint64(9))
                 size = len(own)
