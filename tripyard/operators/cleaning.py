@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.dates import day_start, duration_seconds, within_date_column, within_dates
@@ -58,6 +58,32 @@ def clean_trips(
     )
 
 
+def rejection_reason(
+    start: str = CLEAN_START,
+    end: str = CLEAN_END,
+    max_fare: float = MAX_FARE,
+    max_distance: float = MAX_DISTANCE,
+) -> Column:
+    """The first test of ``clean_trips`` that a trip fails, null for a clean trip.
+
+    In this order: ``pickup_time``, ``fare``, ``distance``, ``pickup_zone``,
+    ``dropoff_zone``. A null or NaN fails its test.
+    """
+
+    def within(name: str, limit: float) -> Column:
+        c = F.col(name)
+        return F.coalesce((c > 0) & (c < limit) & ~F.isnan(c), F.lit(False))
+
+    in_range = (F.col(PICKUP) >= day_start(start)) & (F.col(PICKUP) < day_start(end))
+    return (
+        F.when(~F.coalesce(in_range, F.lit(False)), "pickup_time")
+        .when(~within(FARE, max_fare), "fare")
+        .when(~within(DISTANCE, max_distance), "distance")
+        .when(F.col(PICKUP_ZONE).isNull(), "pickup_zone")
+        .when(F.col(DROPOFF_ZONE).isNull(), "dropoff_zone")
+    )
+
+
 def trip_metrics(trips: DataFrame) -> DataFrame:
     """Adds the per-trip measures the marts aggregate.
 

@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators import cleaning, insights, marts, model, quality, quantiles, reports
+from tripyard.operators import cleaning, forecast, insights, marts, model, quality, quantiles, reports
 from tripyard.operators.features import fare_features
 from tripyard.operators.joins import materialize
-from tripyard.plans import ingest, jobs, pages
+from tripyard.plans import curation, daily, ingest, jobs, pages
 from tripyard.schema import PICKUP
 from tripyard.session import output_root, prepare_session
 from tripyard.sources import export, landing
@@ -24,7 +24,7 @@ from tripyard.sources import zones as zone_source
 from tripyard.sources.text import read_text_lines
 from tripyard.sources.store import new_run_id, read_snapshot
 from tripyard.sources.trips import scan_trips
-from tripyard.streaming import events, live
+from tripyard.streaming import events, live, replay
 from tripyard.streaming import publish as publish_events
 
 # The report range used by the dashboard queries: the whole of 2024.
@@ -376,6 +376,30 @@ def live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.read_feed(spark, _run_live(spark, tables_dir, "upsert", feed=True) + "/feed")
 
 
+def _replay(spark: SparkSession, tables_dir: str, feed: bool = False) -> str:
+    """Replays the topic one partition per micro-batch; returns the folder with the live ``table`` and the ``feed``."""
+    base = dataset_path(prepare_session(spark), f"live_partitions/run={new_run_id()}")
+    options = {"feed_target": f"{base}/feed", "zones": zones(spark, tables_dir)} if feed else {}
+    replay.replay_live_demand(trip_events(spark, tables_dir), F.col("partition"), base, **options)
+    return base
+
+
+def live_zone_demand_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live table after the topic arrived one partition at a time, late events left out."""
+    return live.read_live_table(spark, _replay(spark, tables_dir) + "/table")
+
+
+def live_feed_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monitor feed as it stood after each partition of the topic."""
+    return live.read_feeds(spark, _replay(spark, tables_dir, feed=True) + "/feed")
+
+
+def reconcile_live_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per zone and window that a stream delivered day by day counts, and those it misses."""
+    base = dataset_path(prepare_session(spark), f"live_reconciled/run={new_run_id()}")
+    return replay.reconcile_live_demand(trip_events(spark, tables_dir), base)
+
+
 # Landing, ingest and refresh ---------------------------------------------------
 
 
@@ -426,6 +450,27 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.refresh_marts(trips(spark, tables_dir), out)
 
 
+def update_daily_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the daily mart of the files landed earlier, then adds the new and changed ones; the dates they change."""
+    target = dataset_path(prepare_session(spark), f"daily_by_file/run={new_run_id()}")
+    actions = materialize(landing.landing_actions(read_table(spark, tables_dir, "trip_files"), read_table(spark, tables_dir, "landing_log")))
+    rows = trips(spark, tables_dir)
+    daily.update_daily_mart(rows, actions.where(F.col("action") == "skip"), target)
+    return daily.update_daily_mart(rows, actions.where(F.col("action").isin("new", "replace")), target)
+
+
+def curate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Splits all trips into curated and quarantined ones; how many of each file went where."""
+    target = dataset_path(prepare_session(spark), "curated_trips")
+    curation.curate_trips(trips(spark, tables_dir), target)
+    return curation.tally_outcomes(spark, target)
+
+
+def forecast_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly trips per zone in the first week of December 2024, forecast from the trips before it."""
+    return forecast.forecast_zone_demand(materialize(hourly_mart(spark, tables_dir)), "2024-12-01")
+
+
 # Fare model ----------------------------------------------------------------------
 
 

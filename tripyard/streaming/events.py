@@ -31,6 +31,9 @@ WINDOW_SIZE = "15 minutes"
 WINDOW_SLIDE = "5 minutes"
 LATENESS = "10 minutes"
 
+# What identifies a message in its topic, and when it was sent.
+MESSAGE_COLUMNS = ("partition", "offset", "timestamp")
+
 # Only what the JSON standard allows: no NaN or infinite numbers, no single quotes.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
@@ -102,6 +105,11 @@ def decode_events(
     return out
 
 
+def is_impossible() -> Column:
+    """Whether an event happened after its own message was sent; an event without a time did not."""
+    return F.coalesce(F.col("event_time") > F.col("timestamp"), F.lit(False))
+
+
 def bound_lateness(events: DataFrame, delay: str = LATENESS) -> DataFrame:
     """Event-time watermark ``delay`` behind the latest event seen.
 

@@ -23,9 +23,11 @@ from tripyard.sources.store import latest_run, publish
 from tripyard.streaming.events import (
     LATENESS,
     WINDOW_SIZE,
+    MESSAGE_COLUMNS,
     WINDOW_SLIDE,
     bound_lateness,
     decode_events,
+    is_impossible,
     sliding_zone_demand,
 )
 
@@ -45,6 +47,10 @@ MODES = ("upsert", "replace")
 COMPACT_EVERY = 100
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+PROMPT_LATENESS = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -75,13 +81,17 @@ def live_windows(
     size: str = WINDOW_SIZE,
     slide: str = WINDOW_SLIDE,
     time_bounds: tuple[str | None, str | None] = (None, None),
+    drop_impossible: bool = False,
 ) -> DataFrame:
     """Decoded events, lateness-bounded, aggregated into sliding zone windows.
 
     ``time_bounds`` optionally drops events outside a plausible event-time range
-    before they can move the watermark.
+    before they can move the watermark, and ``drop_impossible`` those that
+    happened after their own message was sent.
     """
-    events = decode_events(raw, time_from=time_bounds[0], time_to=time_bounds[1])
+    events = decode_events(raw, MESSAGE_COLUMNS, time_bounds[0], time_bounds[1])
+    if drop_impossible:
+        events = events.where(~is_impossible())
     return sliding_zone_demand(bound_lateness(events, delay), size, slide)
 
 
@@ -89,27 +99,27 @@ def live_batch_writer(target: str, feed_target: str | None = None, zones: DataFr
     """A ``foreachBatch`` function appending each batch's changed windows.
 
     Empty batches and rows without a zone are skipped. With ``feed_target``, the
-    live feed is recomputed from the table after every written batch; the table
-    is compacted every COMPACT_EVERY batches, so that this doesn't reread its
-    whole history.
+    live feed is recomputed from the table after every batch, also one that
+    changed no window; the table is compacted every COMPACT_EVERY batches, so
+    that this doesn't reread its whole history. A replayed batch appends its
+    feed once more; ``read_feeds`` returns one per batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("zone_id").isNotNull()).select(*LIVE_COLUMNS).persist()
         try:
-            if rows.isEmpty():
-                return
-            (
-                rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                .write.mode("append")
-                .partitionBy("batch_id")
-                .parquet(target)
-            )
+            if not rows.isEmpty():
+                (
+                    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                    .write.mode("append")
+                    .partitionBy("batch_id")
+                    .parquet(target)
+                )
         finally:
             rows.unpersist()
         if feed_target is not None and zones is not None:
             spark = batch.sparkSession
-            if batch_id and batch_id % COMPACT_EVERY == 0:
+            if batch_id and batch_id % COMPACT_EVERY == 0 and not read_live_table(spark, target).isEmpty():
                 compact_live_table(spark, target, batch_id - 1)
             feed = live_feed(read_live_table(spark, target, "upsert", compacted=True), zones)
             feed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
@@ -131,6 +141,8 @@ def run_live_demand(
     state_partitions: int | None = None,
     rocksdb_state: bool = False,
     time_bounds: tuple[str | None, str | None] = (None, None),
+    drop_impossible: bool = False,
+    prompt_lateness: bool = False,
 ) -> StreamingQuery:
     """Starts the restartable live demand stream.
 
@@ -141,13 +153,18 @@ def run_live_demand(
     window state; a stream keeps the number it first started with.
     ``rocksdb_state`` keeps the window state in RocksDB instead of executor
     memory, for streams with many open windows. ``time_bounds`` keeps events
-    outside a plausible time range from closing all windows (see ``live_windows``).
+    outside a plausible time range from closing all windows, ``drop_impossible``
+    those from the future (see ``live_windows``).
+
+    Spark normally judges lateness by the watermark before last, and runs extra
+    batches without data to close windows. With ``prompt_lateness`` a batch is
+    judged by all batches before it, and only batches with data run.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     spark = raw_stream.sparkSession
     writer = (
-        live_windows(raw_stream, time_bounds=time_bounds)
+        live_windows(raw_stream, time_bounds=time_bounds, drop_impossible=drop_impossible)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(live_batch_writer(target, feed_target, zones))
@@ -161,6 +178,8 @@ def run_live_demand(
         settings[SHUFFLE_PARTITIONS] = str(state_partitions)
     if rocksdb_state:
         settings[STATE_STORE_PROVIDER] = ROCKSDB_PROVIDER
+    if prompt_lateness:
+        settings |= PROMPT_LATENESS
     # The started query keeps its own copy of the session settings.
     previous = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
@@ -249,6 +268,16 @@ def read_feed(spark: SparkSession, feed_target: str) -> DataFrame:
     return written.orderBy(F.col("batch_id").desc()).limit(1).select("feed", "entries")
 
 
+def read_feeds(spark: SparkSession, feed_target: str) -> DataFrame:
+    """Every feed that the stream wrote: one row per batch (``batch_id``, ``feed``, ``entries``)."""
+    try:
+        return spark.read.parquet(feed_target).dropDuplicates(["batch_id"]).select("batch_id", "feed", "entries")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "batch_id bigint, feed string, entries int")
+
+
 def live_demand(live: DataFrame, zones: DataFrame, lookback: str = "1 hour", limit: int = 500) -> DataFrame:
     """Recent live windows with zone names, newest first, then by zone.
 
