@@ -3,6 +3,7 @@
 import pytest
 
 from helpers import rows
+from tripyard.operators import marts
 from tripyard.operators.cleaning import label_payments
 from tripyard.operators.quality import validate_event_keys
 from tripyard.sources import listing
@@ -51,3 +52,31 @@ def test_unreachable_files_are_no_broken_files():
 
 def test_no_feed_yet(spark, tmp_path):
     assert rows(read_feed(spark, str(tmp_path / "none"))) == [{"feed": "[]", "entries": 0}]
+
+
+def test_numbers_and_flags_are_no_text(spark):
+    values = ['20240101', '"20240101"', "true", '"true"', '{"a": 1}', '["x"]', '"2024-06-03 10:00:00"', "null"]
+    raw = messages(spark, [f'{{"tpep_pickup_datetime": {v}, "PULocationID": 7, "fare_amount": 1}}' for v in values])
+    found = [r["tpep_pickup_datetime"] for r in events.decode_events(raw).orderBy("offset").collect()]
+    assert found == [None, "20240101", None, "true", None, None, "2024-06-03 10:00:00", None]
+
+
+def test_an_object_followed_by_junk_is_no_json(spark):
+    good = "{" + KEYS + "1}"
+    values = [good, f" {good} ", f"{good} junk", f"{good},", f"{good}, {good}", f"{good}]", f'{good}, "a": {{}}', ""]
+    flags = [r["valid"] for r in validate_event_keys(messages(spark, values)).orderBy("offset").collect()]
+    assert flags == [True, True, False, False, False, False, False, False]
+
+
+def test_hadoop_names_of_s3_reach_the_file_library():
+    assert listing.library_uri("s3a://bucket/trips.parquet") == "s3://bucket/trips.parquet"
+    assert listing.library_uri("s3n://bucket/a b") == "s3://bucket/a b"
+    assert listing.library_uri("hdfs://node/s3a://x") == "hdfs://node/s3a://x"
+
+
+def test_means_of_immense_numbers_in_text(spark):
+    line = "1,2024-03-05T08:15:00.000Z,,1,{0},1,N,161,5,1,{0},0,0,{0}"
+    lines = spark.createDataFrame([(line.format(v),) for v in ("2e18", "10")], "line string")
+    (zone,), (payment,) = rows(marts.zone_hour_stats_from_text(lines)), rows(marts.payment_fare_stats_from_text(lines))
+    assert zone["trip_count"] == payment["trip_count"] == 2
+    assert zone["avg_fare"] == zone["avg_distance"] == payment["avg_fare"] == payment["avg_tip"] == 1e18

@@ -176,7 +176,10 @@ def payment_fare_stats(trips: DataFrame) -> DataFrame:
 
 
 def _mean4(ok, value: str) -> F.Column:
-    return _round4(F.try_divide(F.sum(F.when(ok, F.col(value))), F.count_if(ok)))
+    """Exact mean of the accepted values, or their mean as doubles where one is too large for the exact type."""
+    exact = _round4(F.try_divide(F.sum(F.when(ok, F.col(value))), F.count_if(ok)))
+    too_large = F.count_if(ok & F.col(value).isNull()) > 0
+    return F.when(too_large, F.round(F.avg(F.when(ok, F.col(f"{value}_double"))), 4)).otherwise(exact)
 
 
 def zone_hour_stats_from_text(lines: DataFrame) -> DataFrame:

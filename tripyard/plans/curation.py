@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripyard.operators.cleaning import rejection_reason
-from tripyard.schema import SOURCE_FILE
+from tripyard.schema import SOURCE_FILE, TRIP_TABLE_SCHEMA
 from tripyard.sources.store import Published, publish, read_latest
 
 CURATED = "curated"
+OUTCOME_SCHEMA = T.StructType([*TRIP_TABLE_SCHEMA.fields, T.StructField("outcome", T.StringType())])
 
 
 def curate_trips(trips: DataFrame, target: str) -> Published:
@@ -23,14 +25,14 @@ def curate_trips(trips: DataFrame, target: str) -> Published:
 
 
 def read_curated(spark: SparkSession, target: str) -> DataFrame:
-    return read_latest(spark, target).where(F.col("outcome") == CURATED).drop("outcome")
+    return read_latest(spark, target, OUTCOME_SCHEMA).where(F.col("outcome") == CURATED).drop("outcome")
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """The rejected trips, with the failed test as ``reason``."""
-    return read_latest(spark, target).where(F.col("outcome") != CURATED).withColumnRenamed("outcome", "reason")
+    return read_latest(spark, target, OUTCOME_SCHEMA).where(F.col("outcome") != CURATED).withColumnRenamed("outcome", "reason")
 
 
 def tally_outcomes(spark: SparkSession, target: str) -> DataFrame:
     """Trips per source file and outcome; only the file names are read."""
-    return read_latest(spark, target).groupBy(SOURCE_FILE, "outcome").agg(F.count(F.lit(1)).alias("trip_count"))
+    return read_latest(spark, target, OUTCOME_SCHEMA).groupBy(SOURCE_FILE, "outcome").agg(F.count(F.lit(1)).alias("trip_count"))

@@ -39,6 +39,12 @@ LISTING_SCHEMA = T.StructType(
 )
 
 
+def library_uri(uri: str) -> str:
+    """``uri`` under the scheme that the file library knows: Hadoop names S3 ``s3a`` or ``s3n``."""
+    scheme, mark, rest = uri.partition("://")
+    return f"s3{mark}{rest}" if scheme in ("s3a", "s3n") else uri
+
+
 def read_footer(uri: str) -> pa.Schema | None:
     """The schema in a Parquet file's footer; None for a file that is not valid Parquet.
 
@@ -49,7 +55,7 @@ def read_footer(uri: str) -> pa.Schema | None:
     if uri.startswith("file:") or "://" not in uri:
         filesystem, path = fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
     else:
-        filesystem, path = fs.FileSystem.from_uri(quote(uri, safe=":/"))
+        filesystem, path = fs.FileSystem.from_uri(quote(library_uri(uri), safe=":/"))
         path = unquote(path)
     with filesystem.open_input_file(path) as file:
         try:

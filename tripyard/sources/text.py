@@ -82,10 +82,11 @@ def field(i: int) -> Column:
     return F.col(f"_f{i}")
 
 
-def number_or_fail(c: Column) -> tuple[Column, Column]:
-    """(value, ok) for a field that must be a finite decimal number."""
+def number_or_fail(c: Column) -> tuple[Column, Column, Column]:
+    """(value, double, ok) for a field that must be a finite decimal number; ``value`` is null from 1e18 up."""
     number = F.when(c.rlike(NUMBER_PATTERN), c)
-    return number.try_cast(TEXT_NUMBER_TYPE), number.isNotNull() & is_finite(number.try_cast("double"))
+    double = number.try_cast("double")
+    return number.try_cast(TEXT_NUMBER_TYPE), double, number.isNotNull() & is_finite(double)
 
 
 def is_positive(c: Column) -> Column:
@@ -104,33 +105,37 @@ def zone_hour_columns() -> dict[str, Column]:
     """Expressions of the zone-hour profile over ``fields``.
 
     ``zone_id``, ``hour`` (pickup text with spaces turned to ``T``, first 13
-    characters), ``fare``, ``distance``, ``positive`` (both above zero) and ``parsed`` (all required fields are
+    characters), ``fare``, ``distance``, both again as doubles, ``positive`` (both above zero) and ``parsed`` (all required fields are
     present and well formed).
     """
     pickup = F.regexp_replace(field(PICKUP_FIELD), " ", "T")
     hour_ok = pickup.isNotNull() & (F.length(pickup) >= 13)
-    fare, fare_ok = number_or_fail(field(FARE_FIELD))
-    dist, dist_ok = number_or_fail(field(DISTANCE_FIELD))
+    fare, fare_double, fare_ok = number_or_fail(field(FARE_FIELD))
+    dist, dist_double, dist_ok = number_or_fail(field(DISTANCE_FIELD))
     zone, zone_ok = key_or_fail(field(ZONE_FIELD), "int")
     return {
         "zone_id": zone,
         "hour": F.substring(pickup, 1, 13),
         "fare": fare,
         "distance": dist,
+        "fare_double": fare_double,
+        "distance_double": dist_double,
         "positive": is_positive(field(FARE_FIELD)) & is_positive(field(DISTANCE_FIELD)),
         "parsed": F.coalesce(hour_ok & fare_ok & dist_ok & zone_ok, F.lit(False)),
     }
 
 
 def payment_columns() -> dict[str, Column]:
-    """Expressions of the payment profile over ``fields``: ``payment_type, fare, tip, positive, parsed``."""
-    fare, fare_ok = number_or_fail(field(FARE_FIELD))
-    tip, tip_ok = number_or_fail(field(TIP_FIELD))
+    """Expressions of the payment profile over ``fields``: ``payment_type, fare, tip``, the last two again as doubles, ``positive, parsed``."""
+    fare, fare_double, fare_ok = number_or_fail(field(FARE_FIELD))
+    tip, tip_double, tip_ok = number_or_fail(field(TIP_FIELD))
     pay, pay_ok = key_or_fail(field(PAYMENT_FIELD), "bigint")
     return {
         "payment_type": pay,
         "fare": fare,
         "tip": tip,
+        "fare_double": fare_double,
+        "tip_double": tip_double,
         "positive": is_positive(field(FARE_FIELD)),
         "parsed": F.coalesce(fare_ok & tip_ok & pay_ok, F.lit(False)),
     }

@@ -75,6 +75,16 @@ def encode_events(trips: DataFrame) -> DataFrame:
     )
 
 
+def _text_or_null(field: Column, value: Column, name: str) -> Column:
+    """``field``, or null if ``value`` holds another JSON type there, which the parser turned into text.
+
+    Only text that could be such a value (a number, a flag, an object or a list)
+    is looked up again.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), f"$.{name}", "variant"))
+    return F.when(~field.rlike(r"^(-?[0-9][0-9.eE+-]*|true|false|[\[{].*)$") | (kind == "STRING"), field)
+
+
 def decode_events(
     raw: DataFrame,
     keep: tuple[str, ...] = ("partition", "offset"),
@@ -95,8 +105,15 @@ def decode_events(
     events outside [time_from, time_to): one far-future pickup would otherwise
     move a stream's watermark past every real window and close them all.
     """
-    parsed = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA, JSON_OPTIONS)
-    flat = raw.select(*keep, F.inline(F.array(parsed)))
+    text = F.col("value").cast("string")
+    parsed = F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS)
+
+    def only_text(event: Column) -> Column:
+        for name in (PICKUP, DROPOFF):
+            event = event.withField(name, _text_or_null(event[name], text, name))
+        return event
+
+    flat = raw.select(*keep, F.inline(F.transform(F.array(parsed), only_text)))
     out = flat.withColumn("event_time", parse_event_time(PICKUP)).where((F.col(FARE) > 0) & is_finite(FARE))
     if time_from is not None:
         out = out.where(F.col("event_time") >= F.lit(time_from).cast("timestamp"))

@@ -27,7 +27,7 @@ def replay_live_demand(messages: DataFrame, step: Column, base: str, **options)
     spark = messages.sparkSession
     names = RAW_EVENT_SCHEMA.names
     dealt = messages.select(*names, step.alias("step")).hint("rebalance", "step")
-    staged = spark.read.parquet(publish(dealt, f"{base}/staged", partition_by=["step"]).path)
+    staged = spark.read.schema(dealt.schema).parquet(publish(dealt, f"{base}/staged", partition_by=["step"]).path)
     # One row per step: a topic has few partitions, and few days.
     for (value,) in staged.select("step").distinct().orderBy("step").collect():
         staged.where(F.col("step") == value).select(*names).write.mode("append").parquet(f"{base}/topic")
