@@ -39,6 +39,7 @@ STRETCH = 128
 BLOCK_TOKENS = 1 << 18
 COUNTED_LINKS = 1 << 20
 B_BITS = np.int64(24)
+NO_TOKENS = np.empty(0, np.int32)
 
 
 class Spelling(NamedTuple):
@@ -83,14 +84,14 @@ class TokenizerPair:
         self.b_spelling = spelling([bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in pieces])
 
     def encode(self, texts: list) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Each text's ids in A (with a space before it) and B; none where either doesn't spell the text."""
+        """Each text's ids in A (with a space before it) and B; none where B doesn't spell the text. A has a token for every byte, so it always does."""
         a = [np.array(self.a.encode_ordinary(f" {text}") if text else [], np.int32) for text in texts]
         b = [np.array(ids, np.int32) for ids in self.b.encode([text or "" for text in texts], num_threads=1)]
-        none = np.empty(0, np.int32)
-        for i, text in enumerate(texts):
-            wanted = np.frombuffer(f" {text}".encode(), np.uint8)
-            if not text or not np.array_equal(self.b_spelling.of(b[i]), wanted) or not np.array_equal(self.a_spelling.of(a[i]), wanted):
-                a[i] = b[i] = none
+        wanted = [f" {text}".encode() if text else b"" for text in texts]
+        if self.b_spelling.of(np.concatenate([*b, NO_TOKENS])).tobytes() != b"".join(wanted):
+            for i, spelt in enumerate(wanted):
+                if self.b_spelling.of(b[i]).tobytes() != spelt:
+                    a[i] = b[i] = NO_TOKENS
         return a, b
 
 
