@@ -123,6 +123,31 @@ def daily_summary(trips: DataFrame, cleaned: bool = False) -> DataFrame:
     )
 
 
+def monthly_revenue_statement(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Clean trips and revenue per month, by pickup zone, by borough and in total.
+
+    ``level`` is ``zone``, ``borough`` or ``total``; ``borough`` and ``zone_id`` are
+    null above their level. Zones missing from ``zones`` share a null borough.
+    Trips are first added up per month and zone, so the levels are built from a
+    few rows and add up exactly.
+    """
+    by_zone = (
+        clean_trips(trips)
+        .groupBy(F.month(PICKUP).alias("month"), F.col(PICKUP_ZONE).alias("zone_id"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.coalesce(F.sum(cents(TOTAL)), F.lit(0)).alias("cents"))
+    )
+    boroughs = zones.select(F.col("location_id").alias("zone_id"), "borough")
+    # Grouping numbers: 0 for a zone, 1 without the zone, 3 without the borough, 7 without the month.
+    level = F.when(F.col("grouping") == 0, "zone").when(F.col("grouping") == 1, "borough").otherwise("total")
+    return (
+        by_zone.join(boroughs, "zone_id", "left")
+        .rollup("month", "borough", "zone_id")
+        .agg(F.grouping_id().alias("grouping"), F.sum("trips").alias("trip_count"), sum_of_cents(F.col("cents")).alias("total_revenue"))
+        .where(F.col("grouping") < 7)
+        .select("month", level.alias("level"), "borough", "zone_id", "trip_count", "total_revenue")
+    )
+
+
 def zone_pair_avg_fare(trips: DataFrame, cleaned: bool = False) -> DataFrame:
     """Unrounded mean fare and trip count per directed route over clean trips."""
     base = trips if cleaned else clean_trips(trips)

@@ -459,6 +459,11 @@ def update_daily_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.update_daily_mart(rows, actions.where(F.col("action").isin("new", "replace")), target)
 
 
+def monthly_revenue_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's trips and revenue by pickup zone, by borough and in total."""
+    return marts.monthly_revenue_statement(trips(spark, tables_dir), zones(spark, tables_dir))
+
+
 def curate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Splits all trips into curated and quarantined ones; how many of each file went where."""
     target = dataset_path(prepare_session(spark), "curated_trips")
