@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.operators.features import fare_features
+from tripyard.operators.features import fare_features, fare_features_at_pickup
 from tripyard.operators.marts import (
     daily_summary,
     hourly_zone_demand,
@@ -39,6 +39,11 @@ def fare_features_job(spark: SparkSession, trips_path: str, target: str) -> Publ
     )
 
 
+def fare_features_at_pickup_job(spark: SparkSession, trips_path: str, target: str) -> Published:
+    """Write the feature rows that hold only what was known at pickup, as Snappy Parquet."""
+    return publish(fare_features_at_pickup(scan_trips(spark, trips_path)), target, options={"compression": "snappy"})
+
+
 def zone_hour_stats_job(lines: DataFrame, target: str) -> Published:
     """Zone-hour statistics from exported CSV lines, published as a new output folder."""
     return publish(zone_hour_stats_from_text(lines), target)

@@ -6,6 +6,7 @@ clean AS (
          DOLocationID AS dropoff_zone_id,
          CAST(tpep_pickup_datetime AT TIME ZONE 'UTC' AS TIMESTAMP) AS pickup_utc,
          tpep_pickup_datetime AS pickup_ts,
+         tpep_dropoff_datetime AS dropoff_ts,
          trip_distance, fare_amount, passenger_count, payment_type,
          CAST(round(fare_amount * 100) AS HUGEINT) AS fare_c,
          CAST(round(trip_distance * 100) AS HUGEINT) AS dist_c,

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators import cleaning, forecast, insights, marts, model, quality, quantiles, reports
+from tripyard.operators import cleaning, flow, forecast, insights, marts, model, profile, quality, quantiles, reports
 from tripyard.operators.features import fare_features
 from tripyard.operators.joins import materialize
 from tripyard.plans import curation, daily, ingest, jobs, pages
@@ -22,9 +22,9 @@ from tripyard.session import output_root, prepare_session
 from tripyard.sources import export, landing
 from tripyard.sources import zones as zone_source
 from tripyard.sources.text import read_text_lines
-from tripyard.sources.store import new_run_id, read_snapshot
+from tripyard.sources.store import new_run_id, publish, read_snapshot
 from tripyard.sources.trips import scan_trips
-from tripyard.streaming import events, live, replay
+from tripyard.streaming import events, live, replay, sessions, trip_table
 from tripyard.streaming import publish as publish_events
 
 # The report range used by the dashboard queries: the whole of 2024.
@@ -94,6 +94,24 @@ def fare_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_snapshot(spark, snap)
 
 
+def fare_features_at_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare-model features as known at each pickup, published and read back."""
+    prepare_session(spark)
+    snap = jobs.fare_features_at_pickup_job(spark, table_path(tables_dir, "trips"), dataset_path(spark, "fare_features_at_pickup"))
+    return read_snapshot(spark, snap)
+
+
+def zone_flow_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures and arrivals per zone and hour, and the cabs gathered since midnight."""
+    return flow.zone_flow_balance(trips(spark, tables_dir), zones(spark, tables_dir))
+
+
+def profile_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column statistics per monthly file, published so that validation need not read the trips, and read back."""
+    found = profile.profile_columns(trips(spark, tables_dir))
+    return read_snapshot(spark, publish(found, dataset_path(spark, "trip_file_profile")))
+
+
 def route_avg_fare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean fare and trip count per directed route over clean trips."""
     return marts.zone_pair_avg_fare(trips(spark, tables_dir))
@@ -331,6 +349,24 @@ def sliding_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.sliding_zone_demand(decode_trip_events(spark, tables_dir))
 
 
+def zone_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup zone, the stretches of trip events without a pause of more than 15 minutes."""
+    return sessions.zone_activity_sessions(decode_trip_events(spark, tables_dir))
+
+
+def event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored messages as a stream. The pattern matches the table alone, be it one file or a folder of files."""
+    return live.read_event_stream(spark, table_path(tables_dir, "trip_events")[:-1] + "[t]", fmt="parquet")
+
+
+def land_trip_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip table after a stream landed all messages, each event once."""
+    base = dataset_path(prepare_session(spark), f"landed_events/run={new_run_id()}")
+    stream = event_stream(spark, tables_dir)
+    trip_table.land_trip_events(stream, f"{base}/table", f"{base}/checkpoint", spark.sparkContext.defaultParallelism).awaitTermination()
+    return trip_table.read_trip_table(spark, f"{base}/table")
+
+
 def _run_live(spark: SparkSession, tables_dir: str, mode: str, feed: bool = False) -> str:
     """Runs the live stream over the raw messages until they are consumed.
 
@@ -341,10 +377,8 @@ def _run_live(spark: SparkSession, tables_dir: str, mode: str, feed: bool = Fals
     prepare_session(spark)
     run = new_run_id()
     base = dataset_path(spark, f"live_{mode}/run={run}")
-    # The pattern makes the stream read the table as one file or as a folder of files.
-    raw = live.read_event_stream(spark, table_path(tables_dir, "trip_events") + "*", fmt="parquet")
     q = live.run_live_demand(
-        raw,
+        event_stream(spark, tables_dir),
         f"{base}/table",
         f"{base}/checkpoint",
         mode=mode,

@@ -8,6 +8,9 @@ else Spark's warehouse directory) and lineage is cut in the folder named by
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.tripyard.output.dir"
@@ -51,3 +54,19 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if d:
         return d
     return spark.conf.get(CHECKPOINT_DIR_CONF, None) or None
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Changes settings for a while. A stream started meanwhile keeps its own copy of them."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

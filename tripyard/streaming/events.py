@@ -85,6 +85,20 @@ def _text_or_null(field: Column, value: Column, name: str) -> Column:
     return F.when(~field.rlike(r"^(-?[0-9][0-9.eE+-]*|true|false|[\[{].*)$") | (kind == "STRING"), field)
 
 
+def parse_events(raw: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Every message with its fields and ``event_time``, unusable ones with nulls; see ``decode_events``."""
+    text = F.col("value").cast("string")
+    parsed = F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS)
+
+    def only_text(event: Column) -> Column:
+        for name in (PICKUP, DROPOFF):
+            event = event.withField(name, _text_or_null(event[name], text, name))
+        return event
+
+    flat = raw.select(*keep, F.inline(F.transform(F.array(parsed), only_text)))
+    return flat.withColumn("event_time", parse_event_time(PICKUP))
+
+
 def decode_events(
     raw: DataFrame,
     keep: tuple[str, ...] = ("partition", "offset"),
@@ -105,16 +119,7 @@ def decode_events(
     events outside [time_from, time_to): one far-future pickup would otherwise
     move a stream's watermark past every real window and close them all.
     """
-    text = F.col("value").cast("string")
-    parsed = F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS)
-
-    def only_text(event: Column) -> Column:
-        for name in (PICKUP, DROPOFF):
-            event = event.withField(name, _text_or_null(event[name], text, name))
-        return event
-
-    flat = raw.select(*keep, F.inline(F.transform(F.array(parsed), only_text)))
-    out = flat.withColumn("event_time", parse_event_time(PICKUP)).where((F.col(FARE) > 0) & is_finite(FARE))
+    out = parse_events(raw, keep).where((F.col(FARE) > 0) & is_finite(FARE))
     if time_from is not None:
         out = out.where(F.col("event_time") >= F.lit(time_from).cast("timestamp"))
     if time_to is not None:

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.operators.joins import enrich_zones
 from tripyard.schema import RAW_EVENT_SCHEMA
+from tripyard.session import session_settings
 from tripyard.sources.store import latest_run, publish
 from tripyard.streaming.events import (
     LATENESS,
@@ -180,18 +181,8 @@ def run_live_demand(
         settings[STATE_STORE_PROVIDER] = ROCKSDB_PROVIDER
     if prompt_lateness:
         settings |= PROMPT_LATENESS
-    # The started query keeps its own copy of the session settings.
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
+    with session_settings(spark, settings):
         return writer.start()
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
 
 
 def read_live_table(spark: SparkSession, target: str, mode: str = "upsert", compacted: bool = False) -> DataFrame:
