@@ -8,6 +8,7 @@ surroundings and the dictionary hold, while random keys add almost their length.
 """
 
 import re
+import string
 from functools import lru_cache
 
 import pyarrow as pa
@@ -27,7 +28,6 @@ SHORTEST = 16
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % SHORTEST)
 #: What follows a sensitive word in the same identifier.
 NAME_REST = re.compile(r"[A-Za-z0-9_]*")
-PLAIN_NAME = re.compile(r"[a-z_]*|[A-Z_]*")
 
 #: Identifiers and words that code and configuration around credentials use; they prime the compressor.
 IDENTIFIERS = (
@@ -69,9 +69,17 @@ def novel_spans(text: str, reach: int, surroundings: int, novelty: float) -> lis
     name is tested too.
     """
     found, seen = [], set()
+    named = plain = searched = -1
     for word in SENSITIVE.finditer(text):
-        named = NAME_REST.match(text, word.end()).end()
-        begin = named if PLAIN_NAME.fullmatch(text, word.end(), named) else word.end()
+        if word.end() > named:
+            # A new identifier: where it ends, and from where on it is letters of one case.
+            rest = NAME_REST.match(text, word.end())
+            named = rest.end()
+            plain = word.end() + min(len(rest[0].rstrip(letters + "_")) for letters in (string.ascii_lowercase, string.ascii_uppercase))
+        begin = named if word.end() >= plain else word.end()
+        if begin == searched:
+            continue
+        searched = begin
         for candidate in CANDIDATE.finditer(text, begin, named + reach + SHORTEST - 1):
             if candidate.start() in seen:
                 continue
