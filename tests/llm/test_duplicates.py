@@ -102,3 +102,10 @@ def test_odd_and_empty_tables(spark):
     assert remove_repeats(odd).count() == link_documents(odd).count() == len(ODD_TEXTS)
     assert remove_repeats(none).count() == link_documents(none).count() == 0
     assert find_leaks(odd, spark.createDataFrame([(1, "same text here " * 5)], "item_id long, text string")).count() == 2
+
+
+def test_copies_without_an_id_are_reported(spark):
+    item = "which river runs past the old mill and under the stone bridge before it meets the sea"
+    docs = spark.createDataFrame([(None, f"asked again: {item}"), (None, "nothing of the kind"), (3, item)], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in found} == {(None, 7, 2), (3, 7, 0)}

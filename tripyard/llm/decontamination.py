@@ -9,7 +9,7 @@ laid over the document, and the overlap is confirmed where most words agree.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.lineage import written
+from tripyard.llm.lineage import small, written
 
 #: Places of the words that each seed looks at. In 16 words or more, one of the first two still fits between changes to a fifth of them.
 MASKS = ((0, 1, 3, 5, 6), (0, 1, 2, 5, 7), (0, 1, 2, 4, 5), (0, 1, 2, 4), (0, 1, 2), (0, 1), (0,))
@@ -18,9 +18,6 @@ LONG_MASKS = (0, 1)
 #: The mask that items of 1, 2, ... 15 words need besides, so that one seed stays whole whichever fifth of the words changes.
 SHORT_MASKS = (6, 5, 4, 4, 5, 4, 3, 2, 2, 2, 2, 2, 2, 2, 2)
 
-#: Rows of hits or seeds up to which a join sends them to every task; larger ones join by shuffle.
-BROADCAST_ROWS = 500_000
-
 
 def words_of(text: Column) -> Column:
     """Lower-case runs of letters and digits; none for null text."""
@@ -34,11 +31,6 @@ def seeds(rows: DataFrame, id_col: str, words_col: str, masks: tuple[int, ...])
     return rows.select(id_col, F.posexplode(each).alias("at", "seeds")).select(id_col, "at", F.explode("seeds").alias("seed"))
 
 
-def small(frame: DataFrame) -> DataFrame:
-    """``frame``, marked for broadcast if it has at most BROADCAST_ROWS rows."""
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
-
-
 def agreement(words: Column, item: Column, offset: Column, window: int) -> Column:
     """Largest share of equal words in any ``window`` words (or all, if fewer) of ``item`` laid over ``words`` at ``offset``."""
     width = F.least(F.size(item), F.lit(window))
@@ -55,7 +47,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     A passage counts when ``similarity`` of the words in some stretch of
     ``window`` words of an item (the whole item, if shorter) stand in the
     document in the same places. Null texts and texts without words match
-    nothing. Repeated rows give one row per item and id.
+    nothing. Repeated rows give one row per item and id; documents without an id
+    are reported under a null id.
     """
     items = written(benchmark.select(F.col(item_col).alias("item_"), words_of(F.col("text")).alias("item_words_")).where(F.size("item_words_") > 0).distinct())
     short_mask = F.get(F.array(*map(F.lit, SHORT_MASKS)), F.least(F.size("item_words_"), F.lit(window)) - 1)
@@ -67,7 +60,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("doc_"), words_of(F.col(text_col)).alias("words_"))
     hits = seeds(texts, "doc_", "words_", LONG_MASKS + further).join(small(written(wanted)), "seed").select("doc_", "item_", (F.col("at") - F.col("item_at_")).alias("offset_"))
     hits = written(hits.distinct())
-    laid = texts.join(small(hits), "doc_").join(small(items), "item_")
+    near = small(hits.withColumnRenamed("doc_", "hit_"))
+    laid = texts.join(near, F.col("doc_").eqNullSafe(F.col("hit_"))).join(small(items), "item_")
     checked = laid.select("doc_", "item_", "offset_", agreement(F.col("words_"), F.col("item_words_"), F.col("offset_"), window).alias("agreement"))
     best = checked.where(F.col("agreement") >= similarity).groupBy("doc_", "item_").agg(F.max(F.struct("agreement", "offset_")).alias("best_"))
     return best.select(

@@ -3,6 +3,10 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows up to which a join sends a written table of narrow rows to every task; larger ones join by shuffle.
+BROADCAST_ROWS = 500_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -22,3 +26,8 @@ def written(frame: DataFrame, name: str = "step") -> DataFrame:
     path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def small(frame: DataFrame) -> DataFrame:
+    """``frame``, marked for broadcast if it has at most BROADCAST_ROWS rows."""
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame

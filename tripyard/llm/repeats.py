@@ -21,16 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.lineage import written
+from tripyard.llm.lineage import small, written
 from tripyard.llm.word_arrays import FINISHER, MULTIPLIER
 
 #: Bytes per piece of a very long text, and the bits that number places in a block of pieces.
 PIECE_BYTES = 1 << 20
 PLACE_BITS = np.uint64((1 << 22) - 1)
 
-#: Rows up to which a join sends runs to every task; larger ones join by shuffle.
-BROADCAST_ROWS = 500_000
-
 RUNS = "key binary, base long, start int, end int, bucket long, whole long"
 
 
@@ -111,11 +108,6 @@ def runs_of(pieces: DataFrame, gram: int, length: int) -> DataFrame:
     return pieces.select("key", "base", "body").mapInArrow(find, RUNS)
 
 
-def small(frame: DataFrame) -> DataFrame:
-    """``frame``, marked for broadcast if it has at most BROADCAST_ROWS rows."""
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
-
-
 def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     """(key, first, last): starts of passages of ``length`` bytes that start elsewhere too, from ``texts`` (key, body)."""
     cuts = F.sequence(F.lit(0), F.length("body") - length, F.lit(PIECE_BYTES))

@@ -23,12 +23,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
 from tripyard.llm.keys import document_key
-from tripyard.llm.lineage import written
+from tripyard.llm.lineage import small, written
 from tripyard.llm.word_arrays import FOLDED, hash_runs, hash_words, joined_bytes, mix, text_blocks
 
 #: Cells in which shingles are counted. Every task sends all of them, so more cells for more text would make shuffles grow with its square.
@@ -53,6 +54,15 @@ def shingle_sets(texts: list, width: int) -> list[np.ndarray]:
     return sets
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """32-bit counts as compressed bytes: all lowest bytes first, since most counts need no more."""
+    return zstandard.compress(counts.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked_counts(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+
+
 def count_shingles(texts: DataFrame, width: int) -> bytes:
     """How many documents hold shingles of each hash cell: CELLS 32-bit counts over all documents."""
 
@@ -63,13 +73,13 @@ def count_shingles(texts: DataFrame, width: int) -> bytes:
             for low, high in text_blocks(values):
                 every = np.concatenate([*shingle_sets(values[low:high], width), np.empty(0, np.uint64)])
                 cells += np.bincount((every >> CELL_SHIFT).astype(np.int64), minlength=CELLS).astype(np.uint32)
-        parts = [part.tobytes() for part in np.split(cells, SLICES)]
+        parts = [packed_counts(part) for part in np.split(cells, SLICES)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "counts"])
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(CELLS // SLICES, np.uint32)
         for part in rows["counts"]:
-            total += np.frombuffer(part, np.uint32)
+            total += unpacked_counts(part)
         return pd.DataFrame({"slice": rows["slice"][:1], "counts": [total.tobytes()]})
 
     schema = "slice int, counts binary"
@@ -155,7 +165,7 @@ def similar(candidates: DataFrame, signed: DataFrame, texts: DataFrame, percent:
     near = written(near.select("a", "b", "a_n", "b_n", most.alias("most")).where((100 + percent) * F.col("most") >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b"))
     used = near.select(F.col("a").alias("id_")).unionByName(near.select(F.col("b").alias("id_"))).distinct()
     wanted = written(signed.join(used, "id_", "left_semi").select("id_", "key_"))
-    sets = written(texts.join(wanted, "key_").dropDuplicates(["id_"]).select("id_", set_column(F.col("text_"), width).alias("set_")))
+    sets = written(texts.join(small(wanted), "key_").dropDuplicates(["id_"]).select("id_", set_column(F.col("text_"), width).alias("set_")))
     both = near.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
     common = F.size(F.array_intersect("a_set", "b_set"))
     return both.withColumn("common", common).where(100 * F.col("common") >= percent * (F.size("a_set") + F.size("b_set") - F.col("common"))).select("a", "b")
@@ -187,7 +197,10 @@ def link_documents(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
 
     leaders = groups.select(F.col("group").alias("id_"), "members")
     postings = signed.where("n > 0").join(leaders, "id_").select(F.col("id_").alias("id"), "n", "rare", "members", F.posexplode("prefix").alias("at", "shingle"))
-    heads = postings.groupBy("shingle").agg(F.min(F.struct("rare", "id", "n", "at")).alias("head"), F.sum("members").alias("size")).where("size > 1")
+    # Most shingles stand in one set only. The others are written first, so that the join with them can split a frequent one.
+    repeated = written(postings.groupBy("shingle").agg(F.sum("members").alias("size")).where("size > 1").select("shingle"))
+    postings = written(postings.drop("members").join(repeated, "shingle"))
+    heads = written(postings.groupBy("shingle").agg(F.min(F.struct("rare", "id", "n", "at")).alias("head")))
     by_group = written(postings.join(heads, "shingle").select("shingle", "id", "n", "at", F.col("head.id").alias("head"), F.col("head.n").alias("head_n"), F.col("head.at").alias("head_at")))
     by_member = by_group.join(others, "id").select("shingle", F.col("member").alias("id"), "n", "at", "head", "head_n", "head_at")
     shared = by_group.unionByName(by_member)
