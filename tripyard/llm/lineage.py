@@ -25,7 +25,7 @@ def written(frame: DataFrame, name: str = "step") -> DataFrame:
     spark = frame.sparkSession
     path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
     frame.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def small(frame: DataFrame) -> DataFrame:
