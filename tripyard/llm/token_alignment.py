@@ -85,13 +85,14 @@ class TokenizerPair:
 
     def encode(self, texts: list) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Each text's ids in A (with a space before it) and B; none where B doesn't spell the text. A has a token for every byte, so it always does."""
-        a = [np.array(self.a.encode_ordinary(f" {text}") if text else [], np.int32) for text in texts]
+        a = [self.a.encode_to_numpy(f" {text}").astype(np.int32) if text else NO_TOKENS for text in texts]
         b = [np.array(ids, np.int32) for ids in self.b.encode([text or "" for text in texts], num_threads=1)]
-        wanted = [f" {text}".encode() if text else b"" for text in texts]
-        if self.b_spelling.of(np.concatenate([*b, NO_TOKENS])).tobytes() != b"".join(wanted):
-            for i, spelt in enumerate(wanted):
-                if self.b_spelling.of(b[i]).tobytes() != spelt:
-                    a[i] = b[i] = NO_TOKENS
+        every = np.concatenate([*b, NO_TOKENS])
+        spelt = self.b_spelling.of(every).tobytes()
+        ends = np.append(0, np.cumsum(self.b_spelling.lengths[every]))[np.append(0, np.cumsum([len(ids) for ids in b])).astype(np.int64)].tolist()
+        for i, text in enumerate(texts):
+            if spelt[ends[i] : ends[i + 1]] != (f" {text}".encode() if text else b""):
+                a[i] = b[i] = NO_TOKENS
         return a, b
 
 
@@ -192,7 +193,7 @@ def pair_codes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a.astype(np.int64) << B_BITS | b.astype(np.int64)
 
 
-def group_texts(a: np.ndarray, b: np.ndarray, links: Links, bounds: np.ndarray, names: list[str]) -> list[str]:
+def group_texts(a: np.ndarray, b: np.ndarray, links: Links, bounds: np.ndarray, names: Spelling) -> list[bytes]:
     """Each document's groups as ``a1,a2|b1;a3|b2,b3``; ``bounds`` are where its tokens begin, both sides together.
 
     ``names`` holds every id as it is written inside and at the end of a group, first for A and then for B.
@@ -204,8 +205,8 @@ def group_texts(a: np.ndarray, b: np.ndarray, links: Links, bounds: np.ndarray,
     b_codes[links.b_cuts - 1] += 1
     codes[np.arange(len(a)) + np.repeat(links.b_cuts - b_sizes, a_sizes)] = a_codes
     codes[np.arange(len(b)) + np.repeat(links.a_cuts, b_sizes)] = b_codes
-    written_ids = list(map(names.__getitem__, codes.tolist()))
-    return ["".join(written_ids[low:high])[:-1] for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+    text, ends = names.of(codes).tobytes(), np.append(0, np.cumsum(names.lengths[codes]))[bounds].tolist()
+    return [text[low:high][:-1] for low, high in zip(ends[:-1], ends[1:], strict=True)]
 
 
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
@@ -239,12 +240,12 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
         names = None
         for batch in batches:
             pair, (pairs, often, best) = loaded(*files.value), known.value
-            names = names or [f"{i}{mark}" for i in range(max(len(pair.a_spelling.lengths), len(pair.b_spelling.lengths))) for mark in ",|,;"]
+            names = names or spelling([f"{i}{mark}".encode() for i in range(max(len(pair.a_spelling.lengths), len(pair.b_spelling.lengths))) for mark in ",|,;"])
             for first, last, a, b, a_bounds, b_bounds in token_blocks(pair, batch.column(2), batch.column(3)):
                 links = merge(pair.a_spelling.lengths[a], pair.b_spelling.lengths[b], a_bounds)
                 texts = group_texts(a, b, links, a_bounds + b_bounds, names)
                 if digests:
-                    texts = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in texts]
+                    texts = [hashlib.sha256(text).hexdigest().encode() if text else b"" for text in texts]
                 doc = np.repeat(np.arange(last - first), np.diff(a_bounds))
                 linked, codes = doc[links.a], pair_codes(a[links.a], b[links.b])
                 at = np.minimum(np.searchsorted(pairs, codes), max(len(pairs) - 1, 0))
@@ -255,7 +256,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
                 rare = np.argsort(linked[~here], kind="stable")
                 offsets = np.append(0, np.cumsum(per_doc(linked[~here]))).astype(np.int32)
                 numbers = [np.diff(a_bounds), np.diff(b_bounds), per_doc(doc[links.a_cuts - 1]), per_doc(linked), per_doc(linked[here][best[at[here]]]), counted]
-                columns = [batch.column(0).slice(first, last - first), batch.column(1).slice(first, last - first), *map(pa.array, numbers), pa.array(texts, pa.string())]
+                columns = [batch.column(0).slice(first, last - first), batch.column(1).slice(first, last - first), *map(pa.array, numbers), pa.array(texts, pa.binary()).cast(pa.string())]
                 columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes[~here][rare])))
                 yield pa.RecordBatch.from_arrays(columns, names=[*names_of_output])
 
