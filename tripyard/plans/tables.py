@@ -24,7 +24,7 @@ from tripyard.sources import zones as zone_source
 from tripyard.sources.text import read_text_lines
 from tripyard.sources.store import new_run_id, publish, read_snapshot
 from tripyard.sources.trips import scan_trips
-from tripyard.streaming import events, live, replay, sessions, trip_table
+from tripyard.streaming import events, lateness, live, replay, sessions, trip_table
 from tripyard.streaming import publish as publish_events
 
 # The report range used by the dashboard queries: the whole of 2024.
@@ -354,6 +354,12 @@ def zone_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.zone_activity_sessions(decode_trip_events(spark, tables_dir))
 
 
+def streaming_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition, how many trip events some watermark delays would miss."""
+    raw = trip_events(spark, tables_dir)
+    return lateness.lateness_by_partition(events.decode_events(raw, keep=("partition", "offset", "timestamp")))
+
+
 def event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored messages as a stream. The pattern matches the table alone, be it one file or a folder of files."""
     return live.read_event_stream(spark, table_path(tables_dir, "trip_events")[:-1] + "[t]", fmt="parquet")
