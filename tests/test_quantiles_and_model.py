@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from conftest import sf_dir
 from tripyard.operators import model
 from tripyard.operators.cleaning import clean_trips
@@ -38,6 +40,19 @@ def test_fare_model_beats_distance_bucket_baseline(spark):
     assert mae <= 0.6 * base
 
 
+def test_no_training_task_gets_more_than_its_rows(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(model, "ROWS_PER_TASK", 50, raising=False)
+    monkeypatch.setattr(model.Pipeline, "fit", lambda self, rows: given.extend(rows.groupBy(F.spark_partition_id()).count().collect()))
+    train = spark.range(0, 1000, 1, 1).selectExpr(
+        "1 AS pickup_zone_id", "id % 7 AS dropoff_zone_id", "'short' AS distance_bucket", "id % 24 AS hour_of_day",
+        "id % 7 AS day_of_week", "id / 100D AS trip_distance", "3D + id / 50D AS fare_amount",
+    )
+    model.train_fare_model(train)
+    assert sum(row["count"] for row in given) == 1000
+    assert max(row["count"] for row in given) <= 50
+
+
 def test_exact_quantiles_equal_sorted_fares(spark):
     fares: dict[int, list] = {}
     trips = tables.trips(spark, sf_dir("sf0.001"))
