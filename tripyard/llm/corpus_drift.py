@@ -80,8 +80,8 @@ def compare_deliveries(earlier: DataFrame, later: DataFrame) -> DataFrame:
         docs.groupBy(F.col(name).cast("string").alias("item")).agg(*counts).select(F.lit(measure).alias("measure"), "item", "earlier_docs", "later_docs")
         for measure, name in (("language", "lang"), ("quality", "quality"))
     ]
-    doubles = [with_a_double(docs.where(part)).first()["doubles"] for part in ("earlier", "NOT earlier")]
-    before = delivered_before(docs).first()["before"]
+    doubles = [written(with_a_double(docs.where(part))).first()["doubles"] for part in ("earlier", "NOT earlier")]
+    before = written(delivered_before(docs)).first()["before"]
     near = [("near_duplicate", "same_delivery", *doubles), ("near_duplicate", "earlier_delivery", None, before)]
     rows.append(docs.sparkSession.createDataFrame(near, "measure string, item string, earlier_docs long, later_docs long"))
 
