@@ -16,6 +16,7 @@ from tripyard.llm.language import UNKNOWN, language_column, learn_languages
 from tripyard.llm.lineage import written
 from tripyard.llm.secret_scan import mask_secrets
 from tripyard.llm.shingle_join import link_documents
+from tripyard.session import limit_batches
 
 
 def new_name(docs: DataFrame, name: str) -> str:
@@ -37,6 +38,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     If no document states its language, none can be predicted and all of them go.
     """
+    limit_batches(spark)
     found = new_name(docs, "found")
     judged = docs.withColumn(found, language_column(learn_languages(docs), F.col("text")))
     return judged.where(F.col(found).lang_pred != UNKNOWN).withColumn("lang", F.col(found).lang_pred).select(docs.columns)
@@ -61,12 +63,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces every secret in the texts, and counts the characters anew."""
+    limit_batches(spark)
     hidden = docs.withColumn("text", mask_secrets(F.col("text")))
     return hidden.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, by the byte-level vocabulary in TOKENIZER_DIR."""
+    limit_batches(spark)
     ranks = ship_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return docs.select("doc_id", "lang", "source", encode_column(ranks, F.col("text")).alias("ids"))
 

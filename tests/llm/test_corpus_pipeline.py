@@ -7,6 +7,7 @@ from odd_rows import ODD_TEXTS
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tripyard.session import BATCH_CONF
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, found string, document_key string"
 
@@ -63,3 +64,15 @@ def test_odd_and_empty_tables(spark, folder):
 def test_languages_are_predicted_once_a_document(spark, folder):
     docs = corpus_pipeline.keep_languages(spark, table(spark, [(1, prose(50, 6))]), folder)
     assert docs._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_stages_bound_the_texts_a_python_function_gets_at_a_time(spark, folder):
+    docs = table(spark, [(1, prose(50, 6))])
+    for stage in (corpus_pipeline.keep_languages, corpus_pipeline.hide_secrets, corpus_pipeline.encode):
+        spark.conf.unset(BATCH_CONF)
+        stage(spark, docs, folder)
+        assert spark.conf.get(BATCH_CONF, None) == "4m"
+    spark.conf.set(BATCH_CONF, "1m")
+    corpus_pipeline.encode(spark, docs, folder)
+    assert spark.conf.get(BATCH_CONF) == "1m"
+    spark.conf.unset(BATCH_CONF)

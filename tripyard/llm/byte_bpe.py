@@ -12,7 +12,6 @@ import base64
 import heapq
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.llm.models import kept_model
 from tripyard.llm.word_arrays import text_blocks
 
 #: Contractions, words, numbers, other symbols and white space, as the rank files expect.
@@ -207,11 +207,6 @@ class ByteBpe:
         return [i for i in ids if i >= 0]
 
 
-@lru_cache(maxsize=1)
-def _loaded(rank_lines: bytes, pattern: str) -> ByteBpe:
-    return ByteBpe(rank_lines, pattern)
-
-
 def ship_ranks(spark: SparkSession, rank_file: str) -> Broadcast:
     """The rank file's content for the workers: a vocabulary, so its size doesn't follow the data."""
     with open(rank_file, "rb") as file:
@@ -223,7 +218,7 @@ def encode_column(ranks: Broadcast, text: Column, pattern: str = SPLIT_PATTERN)
 
     @F.arrow_udf("array<int>")
     def encode(batch: pa.Array) -> pa.Array:
-        bpe, texts, ids = _loaded(ranks.value, pattern), batch.to_pylist(), []
+        bpe, texts, ids = kept_model(ByteBpe, ranks.value, pattern), batch.to_pylist(), []
         for first, last in text_blocks(texts):
             ids += bpe.encode(texts[first:last])
         offsets = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
@@ -239,7 +234,7 @@ def decode_column(ranks: Broadcast, ids: Column, pattern: str = SPLIT_PATTERN) -
 
     @F.arrow_udf("binary")
     def decode(batch: pa.Array) -> pa.Array:
-        bpe, decoded = _loaded(ranks.value, pattern), []
+        bpe, decoded = kept_model(ByteBpe, ranks.value, pattern), []
         values, bounds = batch.flatten().to_numpy(), np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(batch), 0).to_numpy()))
         low = 0
         while low < len(batch):

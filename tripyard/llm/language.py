@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.llm.models import kept_model
 from tripyard.llm.word_arrays import text_blocks
 
 DIMENSIONS = 2048
@@ -98,11 +99,6 @@ class LanguageProfiles:
         return self.languages[best], scores
 
 
-@lru_cache(maxsize=1)
-def _profiles(languages: tuple, prototypes: bytes) -> LanguageProfiles:
-    return LanguageProfiles(languages, prototypes)
-
-
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 3000) -> tuple[tuple, bytes]:
     """Languages and their prototypes, from about ``per_language`` texts of each.
 
@@ -153,7 +149,7 @@ def language_column(model: tuple[tuple, bytes], text: Column) -> Column:
     def classify(batch: pa.Array) -> pa.Array:
         texts, names, scores = batch.to_pylist(), [], []
         for first, last in text_blocks(texts):
-            found = _profiles(*model).classify(texts[first:last])
+            found = kept_model(LanguageProfiles, *model).classify(texts[first:last])
             names += found[0].tolist()
             scores.append(found[1])
         return pa.StructArray.from_arrays(

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tripyard.llm.components import connected_components
 from tripyard.llm.keys import document_key
 from tripyard.llm.lineage import small, written
+from tripyard.llm.models import drop_idle_models
 from tripyard.llm.word_arrays import FOLDED, hash_runs, hash_words, joined_bytes, mix, text_blocks
 
 #: Cells in which shingles are counted. Every task sends all of them, so more cells for more text would make shuffles grow with its square.
@@ -67,6 +68,7 @@ def count_shingles(texts: DataFrame, width: int) -> bytes:
     """How many documents hold shingles of each hash cell: CELLS 32-bit counts over all documents."""
 
     def count(batches):
+        drop_idle_models()
         cells = np.zeros(CELLS, np.uint32)
         for batch in batches:
             values = batch.column(0).to_pylist()
