@@ -2,11 +2,13 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
 
 from odd_rows import ODD_TEXTS, documents, odd_documents
 
 from tripyard.llm.components import connected_components
 from tripyard.llm.decontamination import find_leaks
+from tripyard.llm.lineage import checkpoint_dir
 from tripyard.llm.repeats import remove_repeats
 from tripyard.llm.shingle_join import link_documents
 
@@ -32,6 +34,16 @@ def test_repeats_equal_brute_force(spark):
         assert sum(s["end"] - s["start"] for s in found[i]["removed"]) == len(gone)
 
 
+def test_repeats_leave_no_copies_of_texts(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("step-*"))
+    passage = " ".join(prose(40, 0))
+    found = remove_repeats(documents(spark, [f"{passage} {' '.join(prose(20, i))}" for i in range(1, 5)]), 100).collect()
+    left = [spark.read.parquet(str(step)).columns for step in set(folder.glob("step-*")) - before]
+    assert all(row["removed"] for row in found)
+    assert left and not any("body" in columns for columns in left)
+
+
 def test_links_equal_brute_force(spark):
     base, texts = prose(120, 1), [None, "", "two words", "Two Words", "two  words other"]
     for i in range(40):
