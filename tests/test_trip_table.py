@@ -68,3 +68,31 @@ def test_profile_of_odd_columns(spark):
     assert found["a", "text"] == (3, 1, 0, 2, None, None, None, None, None)
     assert found["a", "at"] == (3, 2, 0, 1, None, None, None, ts("2024-01-01"), ts("2024-01-01"))
     assert found["a ", "real"] == (1, 1, 0, 0, None, None, None, None, None)
+
+
+def test_profile_of_times_keeps_seconds_and_fractions_apart(spark):
+    times = ["1969-12-31 23:59:59.5", "1969-12-31 23:59:59", "1969-12-31 23:59:00", "2024-01-01 08:00:59", "2024-01-01 08:00:59.000001", "2024-01-01 08:00:59", None]
+    rows = spark.createDataFrame([("a", at and ts(at)) for at in times], "source_file string, at timestamp")
+    assert tuple(profile_columns(rows).first()) == ("a", "at", 7, 1, 0, 5, None, None, None, ts(times[2]), ts(times[4]))
+    assert tuple(profile_columns(rows.where("at is null")).first()) == ("a", "at", 1, 1, 0, 0, None, None, None, None, None)
+    assert profile_columns(rows.limit(0)).count() == 0
+
+
+def test_profile_holds_a_row_per_minute_for_times(spark):
+    rows = spark.range(0, 7200, numPartitions=2).selectExpr("'a' source_file", "timestamp_seconds(1704067200 + id) at")
+    found = profile_columns(rows)
+    assert found.select("distinct_count", "max_time").first() == (7200, ts("2024-01-01 01:59:59"))
+    found.collect()
+    assert max(written_rows(found)) == 120
+
+
+def written_rows(df) -> list[int]:
+    """Rows that each shuffle of a collected table took in."""
+    steps, counts = [df._jdf.queryExecution().executedPlan().executedPlan()], []
+    while steps:
+        step = steps.pop()
+        kind = step.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        steps += [step.plan()] if kind.endswith("QueryStageExec") else [step.children().apply(i) for i in range(step.children().size())]
+    return counts

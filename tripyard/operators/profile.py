profile_trip_files: count trip times by the minute instead of one by one

Symptom: profile_trip_files spilled to disk: 954 MB for 0.7 GB of trips (27 million rows, two tasks in a 1.8 GB heap).
Evidence: nine tenths of the counted values were pickup and dropoff times, which hardly repeat, so each task held nearly a row for every time.
Fix: a minute is now one row with a bit for each second that occurs, from which the exact number of times and the first and last one follow. Times with fractions of a second stay apart.
Effect: at 1 GB of input CPU 742 -> 342 s, shuffle 0.54 -> 0.49 GB, spill 0.50 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 738 -> 268 MB; at 6 GB of input CPU 3864 -> 1878 s, shuffle 3.14 -> 2.20 GB, spill 2.85 -> 0.00 GB, read 4.17 -> 4.17 GB, longest task 102 -> 45 s, peak JVM execution memory of a task 1107 -> 302 MB; with hot keys, at 1 GB of input CPU 662 -> 489 s, shuffle 0.54 -> 0.49 GB, spill 0.50 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 48 -> 35 s, peak JVM execution memory of a task 738 -> 268 MB.

@@ -16,6 +16,9 @@ def profile_columns(rows: DataFrame, file_col: str = "source_file") -> DataFrame
 
     Equal values are counted before anything else, so a column with few values
     costs a few rows per task, and one with many is spread over all tasks.
+    Almost every trip has times of its own, so times are counted by the minute,
+    with one bit for each second that occurs. Seconds with different fractions
+    stay apart.
     """
 
     def cell(field: T.StructField) -> Column:
@@ -23,28 +26,35 @@ def profile_columns(rows: DataFrame, file_col: str = "source_file") -> DataFrame
         is_real, is_time = isinstance(kind, (T.DoubleType, T.FloatType)), isinstance(kind, T.TimestampType)
         is_whole = isinstance(kind, T.IntegralType)
         none = F.lit(None)
+        second = F.pmod(F.unix_seconds(c), F.lit(60)) if is_time else none
+        minute = F.unix_micros(c) - second * 1_000_000 if is_time else none
         return F.struct(
             F.lit(field.name).alias("column_name"),
             (c if is_real else none).cast("double").alias("real"),
-            (c if is_whole else none).cast("bigint").alias("whole"),
-            (c if is_time else none).cast("timestamp").alias("time"),
+            (c if is_whole else minute).cast("bigint").alias("whole"),
             (none if is_real or is_whole or is_time else c).cast("string").alias("text"),
+            second.cast("int").alias("second"),
         )
 
     cells = rows.select(file_col, F.inline(F.array(*[cell(f) for f in rows.schema.fields if f.name != file_col])))
-    values = cells.groupBy(file_col, "column_name", "real", "whole", "time", "text").agg(F.count(F.lit(1)).alias("n"))
+    second_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("second"))
+    values = cells.groupBy(file_col, "column_name", "real", "whole", "text").agg(F.count(F.lit(1)).alias("n"), F.bit_or(second_bit).alias("seconds"))
+    seconds = F.col("seconds")
+    first_second = F.bit_count(seconds.bitwiseAND(-seconds) - 1)
+    last_second = F.length(F.bin(seconds)) - 1
+    time_at = lambda second: F.when(seconds.isNotNull(), F.timestamp_micros(F.col("whole") + second * F.lit(1_000_000).cast("bigint")))
     is_nan = F.coalesce(F.isnan("real"), F.lit(False)) & F.col("real").isNotNull()
-    is_null = F.coalesce(F.col("real").isNull() & F.col("whole").isNull() & F.col("time").isNull() & F.col("text").isNull(), F.lit(False))
-    number = F.when(~is_nan, F.coalesce("real", F.col("whole").cast("double")))
-    count = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    is_null = F.col("real").isNull() & F.col("whole").isNull() & F.col("text").isNull()
+    number = F.when(~is_nan & seconds.isNull(), F.coalesce("real", F.col("whole").cast("double")))
+    count = lambda condition, n: F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
     return values.groupBy(file_col, "column_name").agg(
         F.sum("n").alias("row_count"),
-        count(is_null).alias("null_count"),
-        count(is_nan).alias("nan_count"),
-        F.count_if(~is_null & ~is_nan).alias("distinct_count"),
+        count(is_null, F.col("n")).alias("null_count"),
+        count(is_nan, F.col("n")).alias("nan_count"),
+        count(~is_null & ~is_nan, F.coalesce(F.bit_count(seconds), F.lit(1))).alias("distinct_count"),
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),
         F.try_divide(F.sum(number * F.col("n")), F.sum(F.when(number.isNotNull(), F.col("n")))).alias("mean_value"),
-        F.min("time").alias("min_time"),
-        F.max("time").alias("max_time"),
+        F.min(time_at(first_second)).alias("min_time"),
+        F.max(time_at(last_second)).alias("max_time"),
     )
