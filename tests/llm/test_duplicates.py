@@ -1,11 +1,13 @@
 """Repeated passages, near duplicates, components and benchmark leaks against brute force on small made-up texts."""
 
 import random
+import re
 from itertools import combinations
 from pathlib import Path
 
 from odd_rows import ODD_TEXTS, documents, odd_documents
 
+from tripyard.llm import decontamination, lineage
 from tripyard.llm.components import connected_components
 from tripyard.llm.decontamination import find_leaks
 from tripyard.llm.lineage import checkpoint_dir
@@ -109,6 +111,24 @@ def test_short_items_are_found_whichever_fifth_of_their_words_changes(spark):
     assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in found} == expected
 
 
+def test_large_benchmarks_are_joined_by_shuffle(spark, monkeypatch):
+    for module in (decontamination, lineage):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", 0)
+    test_leaks_survive_changed_words(spark)
+
+
+def test_only_places_that_begin_like_an_item_get_seeds(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(decontamination, "written", lambda frame: steps.append(frame) or lineage.written(frame))
+    item = prose(20, 16)
+    find_leaks(documents(spark, [" ".join(prose(100, 17) + item)]), spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    steps[-1].collect()
+    plan = steps[-1]._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    kinds = re.findall(r"(\*\(\d+\) )?(Generate (?:pos)?explode|BroadcastHashJoin .*LeftSemi)", plan)
+    assert [kind.split()[0] for _, kind in kinds] == ["Generate", "BroadcastHashJoin", "Generate"]
+    assert all(compiled for compiled, _ in kinds)
+
+
 def test_odd_and_empty_tables(spark):
     odd, none = odd_documents(spark), documents(spark, [])
     assert remove_repeats(odd).count() == link_documents(odd).count() == len(ODD_TEXTS)

op2_decontamination: hash only places whose first words occur in the benchmark

Symptom: op2_decontamination took 457 CPU seconds per GB of documents, nearly nine tenths of them in the step that hashes words.
Evidence: that step made three hashes for every word of every document in interpreted code, though only one word in fifteen (of 27 million) begins a pair that occurs in the benchmark.
Fix: the first words that all hashes share are looked up in a small table of the benchmark first, and hashes are made only for places found there. Both now run in generated code. A benchmark too large to broadcast skips the lookup, as before.
Effect: at 0.6 GB of input CPU 853 -> 457 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 52 -> 20 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 5328 -> 2394 s, shuffle 14.68 -> 14.68 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 136 -> 37 s, peak JVM execution memory of a task 236 -> 236 MB; with hot keys, at 0.6 GB of input CPU 568 -> 325 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -9,7 +9,7 @@ laid over the document, and the overlap is confirmed where most words agree.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.lineage import small, written
+from tripyard.llm.lineage import BROADCAST_ROWS, small, written
 
 #: Places of the words that each seed looks at. In 16 words or more, one of the first two still fits between changes to a fifth of them.
 MASKS = ((0, 1, 3, 5, 6), (0, 1, 2, 5, 7), (0, 1, 2, 4, 5), (0, 1, 2, 4), (0, 1, 2), (0, 1), (0,))
@@ -24,11 +24,17 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def seeds(rows: DataFrame, id_col: str, words_col: str, masks: tuple[int, ...]) -> DataFrame:
-    """(id, at, seed): one row per word and mask, given by its number; places past the last word count as empty."""
-    masked = lambda i: F.array(*[F.xxhash64(F.lit(number), *[F.get(words_col, i + place) for place in MASKS[number]]) for number in masks])
-    each = F.when(F.size(words_col) > 0, F.transform(F.sequence(F.lit(0), F.size(words_col) - 1), masked))
-    return rows.select(id_col, F.posexplode(each).alias("at", "seeds")).select(id_col, "at", F.explode("seeds").alias("seed"))
+def places(rows: DataFrame, id_col: str, words_col: str, masks: tuple[int, ...]) -> DataFrame:
+    """(id, words, at, start): one row per word; ``start`` hashes the words from there on that each of ``masks`` looks at."""
+    shared = [place for place in MASKS[masks[0]] if all(place in MASKS[number] for number in masks)]
+    each = rows.select(id_col, words_col, F.posexplode(words_col).alias("at", "word_"))
+    return each.select(id_col, words_col, "at", F.xxhash64(*[F.get(words_col, F.col("at") + place) for place in shared]).alias("start"))
+
+
+def seeds(found: DataFrame, id_col: str, words_col: str, masks: tuple[int, ...]) -> DataFrame:
+    """(id, at, seed): one row per place and mask, given by its number; places past the last word count as empty."""
+    seed = lambda number: F.xxhash64(F.lit(number), *[F.get(words_col, F.col("at") + place) for place in MASKS[number]])
+    return found.select(id_col, "at", F.explode(F.array(*map(seed, masks))).alias("seed"))
 
 
 def agreement(words: Column, item: Column, offset: Column, window: int) -> Column:
@@ -53,12 +59,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     items = written(benchmark.select(F.col(item_col).alias("item_"), words_of(F.col("text")).alias("item_words_")).where(F.size("item_words_") > 0).distinct())
     short_mask = F.get(F.array(*map(F.lit, SHORT_MASKS)), F.least(F.size("item_words_"), F.lit(window)) - 1)
     further = tuple(row[0] for row in items.select(short_mask).distinct().collect() if row[0] is not None)
-    wanted = seeds(items, "item_", "item_words_", LONG_MASKS)
+    masks = LONG_MASKS + further
+    item_places = places(items, "item_", "item_words_", masks)
+    wanted = seeds(item_places, "item_", "item_words_", LONG_MASKS)
     for mask in further:
-        wanted = wanted.unionByName(seeds(items.where(short_mask == mask), "item_", "item_words_", (mask,)))
+        wanted = wanted.unionByName(seeds(item_places.where(short_mask == mask), "item_", "item_words_", (mask,)))
     wanted = wanted.select("item_", F.col("at").alias("item_at_"), "seed").distinct()
     texts = docs.select(F.col(id_col).alias("doc_"), words_of(F.col(text_col)).alias("words_"))
-    hits = seeds(texts, "doc_", "words_", LONG_MASKS + further).join(small(written(wanted)), "seed").select("doc_", "item_", (F.col("at") - F.col("item_at_")).alias("offset_"))
+    text_places = places(texts, "doc_", "words_", masks)
+    starts = written(item_places.select("start").distinct())
+    if starts.count() <= BROADCAST_ROWS:  # a shuffle would move the whole text once for each of its words
+        text_places = text_places.join(F.broadcast(starts), "start", "left_semi")
+    hits = seeds(text_places, "doc_", "words_", masks).join(small(written(wanted)), "seed").select("doc_", "item_", (F.col("at") - F.col("item_at_")).alias("offset_"))
     hits = written(hits.distinct())
     near = small(hits.withColumnRenamed("doc_", "hit_"))
     laid = texts.join(near, F.col("doc_").eqNullSafe(F.col("hit_"))).join(small(items), "item_")
